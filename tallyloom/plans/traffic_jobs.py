@@ -195,3 +195,94 @@ def approx_uv_by_hour(spark: SparkSession, data_dir: str, rsd: float = 0.01) ->
         F.approx_count_distinct("ip", rsd).cast("bigint").alias("ip"),
         F.approx_count_distinct("uid", rsd).cast("bigint").alias("uv"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over the
+# raw ``access_log`` table.  ``parsed`` applies the String.split rules.
+PARSED_LOG_SQL = """
+WITH parsed AS (
+  SELECT line_id, file_name, line, substr(file_name, 1, 10) AS day, substr(file_name, 12, 2) AS hour,
+         CASE WHEN line = '' THEN ['']
+              WHEN rtrim(line, chr(9)) = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(line, chr(9)), chr(9)) END AS f
+  FROM access_log),
+visits AS (
+  SELECT line_id, file_name, day, hour, f[2] AS ip, f[3] AS uid FROM parsed WHERE len(f) >= 3)
+"""
+
+TRAFFIC_STATS_SQL = PARSED_LOG_SQL + """
+SELECT count(*) AS pv, count(DISTINCT ip) AS ip, count(DISTINCT uid) AS uv FROM visits"""
+
+TRAFFIC_STATS_BY_HOUR_SQL = PARSED_LOG_SQL + """
+, hours AS (SELECT lpad(CAST(h AS VARCHAR), 2, '0') AS hour FROM range(24) t(h))
+SELECT h.hour, count(v.line_id) AS pv, count(DISTINCT v.ip) AS ip, count(DISTINCT v.uid) AS uv
+FROM hours h LEFT JOIN visits v ON v.hour = h.hour GROUP BY h.hour"""
+
+TRAFFIC_STATS_BY_DAY_SQL = PARSED_LOG_SQL + """
+SELECT p.day, count(v.line_id) AS pv, count(DISTINCT v.ip) AS ip, count(DISTINCT v.uid) AS uv
+FROM (SELECT DISTINCT day FROM parsed) p LEFT JOIN visits v ON v.day = p.day GROUP BY p.day"""
+
+TRAFFIC_STATS_BY_FILE_SQL = PARSED_LOG_SQL + """
+SELECT p.day, p.hour, count(v.line_id) AS pv, count(DISTINCT v.ip) AS ip, count(DISTINCT v.uid) AS uv
+FROM (SELECT DISTINCT file_name, day, hour FROM parsed) p
+LEFT JOIN visits v ON v.file_name = p.file_name GROUP BY p.file_name, p.day, p.hour"""
+
+PAGE_VIEWS_PER_IP_SQL = PARSED_LOG_SQL + """
+SELECT ip, count(*) AS pv FROM visits GROUP BY ip"""
+
+DISTINCT_COUNT_SQL = PARSED_LOG_SQL + """
+SELECT 'ip' AS "column", count(DISTINCT ip) AS n FROM visits
+UNION ALL SELECT 'uid', count(DISTINCT uid) FROM visits"""
+
+VISITORS_PER_IP_SQL = PARSED_LOG_SQL + """
+SELECT ip, count(*) AS pv, count(DISTINCT uid) AS uv FROM visits GROUP BY ip"""
+
+IPS_PER_VISITOR_SQL = PARSED_LOG_SQL + """
+SELECT uid, count(*) AS pv, count(DISTINCT ip) AS ips, count(DISTINCT file_name) AS hours
+FROM visits GROUP BY uid"""
+
+TOP_IPS_PER_HOUR_SQL = PARSED_LOG_SQL + """
+SELECT hour, CAST(rank AS INTEGER) AS rank, ip, pv FROM (
+  SELECT hour, ip, pv, row_number() OVER (PARTITION BY hour ORDER BY pv DESC, ip ASC) AS rank
+  FROM (SELECT hour, ip, count(*) AS pv FROM visits GROUP BY hour, ip)) WHERE rank <= 10"""
+
+NEW_VISITORS_PER_DAY_SQL = PARSED_LOG_SQL + """
+, firsts AS (SELECT uid, min(day) AS first_day FROM visits GROUP BY uid)
+SELECT d.day, d.uv, coalesce(n.new_uv, 0) AS new_uv
+FROM (SELECT day, count(DISTINCT uid) AS uv FROM visits GROUP BY day) d
+LEFT JOIN (SELECT first_day AS day, count(*) AS new_uv FROM firsts GROUP BY first_day) n USING (day)"""
+
+REJECTED_LOG_LINES_SQL = PARSED_LOG_SQL + """
+SELECT line_id, file_name, line, CAST(len(f) AS INTEGER) AS fields FROM parsed WHERE len(f) < 3"""
+
+REJECTED_LINE_RATE_BY_FILE_SQL = PARSED_LOG_SQL + """
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE len(f) < 3) AS rejected,
+       count(*) FILTER (WHERE line = '') AS blank,
+       CAST(count(*) FILTER (WHERE len(f) < 3) AS DOUBLE) / count(*) AS rate
+FROM parsed GROUP BY file_name"""
+
+DUPLICATE_LOG_LINES_SQL = """
+SELECT file_name, line, count(*) AS copies FROM access_log GROUP BY file_name, line HAVING count(*) >= 2"""
+
+LATE_LOG_LINES_SQL = PARSED_LOG_SQL + """
+, timed AS (
+  SELECT line_id, file_name, day, hour,
+         CASE WHEN regexp_full_match(f[1], '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+              THEN try_strptime(f[1], '%Y-%m-%d %H:%M:%S') END AS event_time
+  FROM parsed WHERE len(f) >= 3)
+SELECT line_id, file_name, event_time,
+       CAST(epoch(strptime(day || ' ' || hour, '%Y-%m-%d %H')) - epoch(event_time) AS BIGINT) AS late_s
+FROM timed WHERE event_time < strptime(day || ' ' || hour, '%Y-%m-%d %H')"""
+
+HOURLY_TRAFFIC_SQL = PARSED_LOG_SQL + """
+SELECT '20' AS hour, count(*) AS pv, count(DISTINCT ip) AS ip, count(DISTINCT uid) AS uv
+FROM visits WHERE file_name = '2025-06-15/20.txt'"""
+
+DAY_TRAFFIC_ALL_HOURS_SQL = PARSED_LOG_SQL + """
+, hours AS (SELECT lpad(CAST(h AS VARCHAR), 2, '0') AS hour FROM range(24) t(h))
+SELECT h.hour, count(v.line_id) AS pv, count(DISTINCT v.ip) AS ip, count(DISTINCT v.uid) AS uv
+FROM hours h LEFT JOIN (SELECT * FROM visits WHERE day = '2025-06-15') v ON v.hour = h.hour
+GROUP BY h.hour"""
+
+ACCESS_LOG_INGEST_SQL = PARSED_LOG_SQL + """
+SELECT line_id, day, hour, ip, uid FROM visits"""
