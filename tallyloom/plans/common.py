@@ -29,7 +29,7 @@ def policies(spark: SparkSession, data_dir: str):
 
 def scratch_database(spark: SparkSession, label: str) -> str:
     """A new catalog database whose tables live below the checkpoint folder."""
-    name = f"tl_{label}_{uuid.uuid4().hex[:10]}"
+    name = "tl_" + "".join(ch if ch.isalnum() else "_" for ch in label) + "_" + uuid.uuid4().hex[:10]
     spark.sql(f"CREATE DATABASE {name} LOCATION '{scratch_path(spark, label)}'")
     return name
 

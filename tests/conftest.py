@@ -12,7 +12,7 @@ import tempfile
 
 import duckdb
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 
 @pytest.fixture(scope="session")
@@ -53,10 +53,10 @@ def _norm(v):
         return round(v, 9)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex().upper()
-    if isinstance(v, list):
+    if isinstance(v, (list, Row)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())
     return v
 
 
