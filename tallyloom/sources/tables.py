@@ -27,7 +27,7 @@ def epoch_millis(df: DataFrame, column: str) -> Column:
     for TIMESTAMP_NTZ and UTC-based for TIMESTAMP."""
     c = F.col(column)
     if isinstance(df.schema[column].dataType, TimestampNTZType):
-        micros = F.timestampdiff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+        micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
     else:
         micros = F.unix_micros(c)
     return F.floor(micros / F.lit(1000)).cast("bigint")
