@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators import text as X
+from tallyloom.operators.sketches import frequent_items
 from tallyloom.plans.common import text_lines
 from tallyloom.session import scratch_path
 from tallyloom.sources.textfiles import read_word_count_text, write_word_count_text
@@ -57,14 +58,12 @@ def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.01)
     )
 
 
-def approx_top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """``word, cnt_est`` for the ``k`` most frequent tokens.
-
-    The counts come from the map-side-combined word count, so they are
-    exact (well inside any allowed error) and memory per task stays bounded
-    by the words of that task.
-    """
-    top = X.top_words(X.word_count(text_lines(spark, data_dir)), k)
+def approx_top_words(spark: SparkSession, data_dir: str, k: int = 20, error: float = 0.0002) -> DataFrame:
+    """``word, cnt_est`` for the ``k`` most frequent tokens, from one pass of
+    per-task Misra-Gries summaries with ``1/error`` counters (each estimate at
+    most ``error * N`` below the true count of ``N`` tokens)."""
+    summary, _ = frequent_items(X.words(text_lines(spark, data_dir)), "word", int(1 / error))
+    top = X.top_words(summary.select(F.col("item").alias("word"), F.col("est").alias("cnt")), k)
     return top.select("word", F.col("cnt").alias("cnt_est"))
 
 

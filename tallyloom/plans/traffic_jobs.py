@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators import traffic as T
+from tallyloom.operators.sketches import frequent_items
 from tallyloom.plans.common import access_log
 from tallyloom.session import scratch_path
 
@@ -197,6 +198,24 @@ def approx_uv_by_hour(spark: SparkSession, data_dir: str, rsd: float = 0.01) ->
     )
 
 
+def heavy_hitter_ips(
+    spark: SparkSession, data_dir: str, share: float = 0.01, error: float = 0.0005
+) -> DataFrame:
+    """``ip, pv_est`` for addresses with at least ``share`` of all visits.
+
+    One pass of per-task Misra-Gries summaries with ``1/error`` counters: each
+    estimate is at most ``error * N`` below the true count, so reporting
+    estimates from ``(share - error) * N`` finds every heavy address and none
+    below ``(share - 2 * error) * N``.
+    """
+    k = int(1 / error)
+    summary, n = frequent_items(_visits(spark, data_dir), "ip", k)
+    cut = (share - 1.0 / (k + 1)) * n
+    return summary.where(F.col("est") >= F.lit(cut)).select(
+        F.col("item").alias("ip"), F.col("est").alias("pv_est")
+    )
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return, over the
 # raw ``access_log`` table.  ``parsed`` applies the String.split rules.
 PARSED_LOG_SQL = """

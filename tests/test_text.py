@@ -83,3 +83,17 @@ def test_approx_distinct_within_bound(spark, sf_dir):
 def test_plan_has_partial_aggregate(spark, sf_dir):
     plan = XJ.word_count(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan and "PythonUDF" not in plan
+
+
+def test_approx_top_words_within_bounds(spark, sf_dir):
+    exact = sorted((r["cnt"] for r in XJ.word_count(spark, sf_dir).collect()), reverse=True)
+    counts = {r["word"]: r["cnt"] for r in XJ.word_count(spark, sf_dir).collect()}
+    n = sum(exact)
+    c20 = exact[19]
+    got = {r["word"]: r["cnt_est"] for r in XJ.approx_top_words(spark, sf_dir).collect()}
+    assert len(got) == 20
+    for w, c in counts.items():
+        if c > c20 + 0.001 * n:
+            assert w in got
+    for w, est in got.items():
+        assert counts[w] >= c20 - 0.001 * n and abs(est - counts[w]) <= 0.001 * n

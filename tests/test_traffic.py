@@ -111,3 +111,38 @@ def test_ingest_rerun_replaces(spark, sf_dir, tmp_path):
 def test_scan_reads_two_columns_only(spark, sf_dir):
     plan = TJ.traffic_stats_by_hour(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "line_id" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_heavy_hitters_within_bounds(spark, sf_dir):
+    exact = {r["ip"]: r["pv"] for r in TJ.page_views_per_ip(spark, sf_dir).collect()}
+    n = sum(exact.values())
+    got = {r["ip"]: r["pv_est"] for r in TJ.heavy_hitter_ips(spark, sf_dir).collect()}
+    for ip, pv in exact.items():
+        if pv >= 0.01 * n:
+            assert ip in got
+        if pv < 0.009 * n:
+            assert ip not in got
+    for ip, est in got.items():
+        assert abs(est - exact[ip]) <= 0.001 * n
+
+
+def test_heavy_hitters_small_summary(spark):
+    # Few counters on a skewed column: the hot value survives every merge.
+    rows = [("hot",)] * 400 + [(f"v{i}",) for i in range(600)]
+    df = spark.createDataFrame(rows, "ip string").repartition(4)
+    from tallyloom.operators.sketches import frequent_items
+    summary, n = frequent_items(df, "ip", 9)
+    est = {r["item"]: r["est"] for r in summary.collect()}
+    assert n == 1000 and 400 - 100 <= est["hot"] <= 400
+
+
+def test_approx_traffic_within_bounds(spark, sf_dir):
+    exact = TJ.traffic_stats(spark, sf_dir).first()
+    est = TJ.approx_traffic_stats(spark, sf_dir).first()
+    assert est["pv"] == exact["pv"]
+    assert abs(est["ip"] - exact["ip"]) <= 0.05 * exact["ip"]
+    assert abs(est["uv"] - exact["uv"]) <= 0.05 * exact["uv"]
+    by_hour = {r["hour"]: r for r in TJ.traffic_stats_by_hour(spark, sf_dir).collect()}
+    for r in TJ.approx_uv_by_hour(spark, sf_dir).collect():
+        e = by_hour[r["hour"]]
+        assert r["pv"] == e["pv"] and abs(r["uv"] - e["uv"]) <= 0.05 * e["uv"]
