@@ -67,6 +67,41 @@ def approx_top_words(spark: SparkSession, data_dir: str, k: int = 20, error: flo
     return top.select("word", F.col("cnt").alias("cnt_est"))
 
 
+def create_word_count_tables(spark: SparkSession, counts_table: str, files_table: str) -> None:
+    """Create the stored word-count table and its log of merged files."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {counts_table} (word STRING, cnt BIGINT) USING parquet")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {files_table} (file_name STRING) USING parquet")
+
+
+def merge_word_counts(spark: SparkSession, counts_table: str, files_table: str, lines: DataFrame) -> int:
+    """Add the counts of newly arrived files to the stored counts.
+
+    Lines of files already in ``files_table`` are skipped, so merging the
+    same batch again adds nothing.  The merged counts are staged in a table
+    of their own and the stored table is overwritten from it (never from
+    itself); then the new file names are recorded.  Returns the number of
+    files merged.
+    """
+    done = spark.table(files_table)
+    fresh = lines.join(done, "file_name", "left_anti")
+    new_files = fresh.select("file_name").distinct()
+    staged_files = f"{counts_table}__files_staged"
+    staged_counts = f"{counts_table}__staged"
+    for t in (staged_files, staged_counts):
+        spark.sql(f"DROP TABLE IF EXISTS {t}")
+    new_files.write.format("parquet").saveAsTable(staged_files)
+    n_files = spark.table(staged_files).count()
+    if n_files:
+        fresh_lines = lines.join(spark.table(staged_files), "file_name", "left_semi")
+        merged = X.merge_counts(spark.table(counts_table), X.word_count(fresh_lines))
+        merged.write.format("parquet").saveAsTable(staged_counts)
+        spark.sql(f"INSERT OVERWRITE TABLE {counts_table} SELECT word, cnt FROM {staged_counts}")
+        spark.sql(f"INSERT INTO {files_table} SELECT file_name FROM {staged_files}")
+        spark.sql(f"DROP TABLE {staged_counts}")
+    spark.sql(f"DROP TABLE {staged_files}")
+    return n_files
+
+
 # Reference SQL (DuckDB dialect) over the raw ``text_lines`` table.
 TOKENS_SQL = """
 WITH l AS (

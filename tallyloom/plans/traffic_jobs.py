@@ -178,6 +178,25 @@ def access_log_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
 
 
+def append_hourly_traffic(spark: SparkSession, log: DataFrame, out_dir: str) -> None:
+    """Upsert ``day, hour, pv, ip, uv`` of the files in ``log`` into the
+    folder ``out_dir`` (partitioned by day and hour).  A file processed again
+    replaces its row; files not in ``log`` keep theirs."""
+    (
+        T.traffic_stats_by_file(log)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day", "hour")
+        .parquet(out_dir)
+    )
+
+
+def read_hourly_traffic(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema("pv BIGINT, ip BIGINT, uv BIGINT, day STRING, hour STRING").parquet(
+        out_dir
+    ).select("day", "hour", "pv", "ip", "uv")
+
+
 def approx_traffic_stats(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """``pv`` exact; ``ip`` and ``uv`` HyperLogLog++ estimates (rsd 1 %)."""
     v = _visits(spark, data_dir)
