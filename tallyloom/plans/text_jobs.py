@@ -32,6 +32,13 @@ def word_count_job(
     return read_word_count_text(spark, out_dir)
 
 
+def word_count_text_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the counts as ``word,cnt`` text lines; returns the written lines."""
+    out_dir = out_dir or scratch_path(spark, "word-count-text")
+    write_word_count_text(X.word_count(text_lines(spark, data_dir)), out_dir)
+    return spark.read.text(out_dir).select(F.col("value").alias("line"))
+
+
 def top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """``rank, word, cnt`` of the ``k`` most frequent tokens."""
     return X.top_words(X.word_count(text_lines(spark, data_dir)), k)
@@ -123,6 +130,9 @@ TOKENIZE_WORDS_SQL = TOKENS_SQL + "SELECT line_id, pos, word FROM words"
 
 WORD_COUNT_SQL = TOKENS_SQL + "SELECT word, count(*) AS cnt FROM words GROUP BY word"
 
+WORD_COUNT_TEXT_SINK_SQL = TOKENS_SQL + """
+SELECT word || ',' || CAST(count(*) AS VARCHAR) AS line FROM words GROUP BY word"""
+
 TOP_WORDS_SQL = TOKENS_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY cnt DESC, word ASC) AS INTEGER) AS rank, word, cnt
 FROM (SELECT word, count(*) AS cnt FROM words GROUP BY word)

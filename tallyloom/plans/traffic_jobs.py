@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators import traffic as T
+from tallyloom.operators.graph import connected_components, visit_edges
 from tallyloom.operators.sketches import frequent_items
 from tallyloom.plans.common import access_log
 from tallyloom.session import scratch_path
@@ -178,6 +179,11 @@ def access_log_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
 
 
+def visitor_address_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``uid, component, size``: visitors linked through shared addresses."""
+    return connected_components(visit_edges(_visits(spark, data_dir)))
+
+
 def append_hourly_traffic(spark: SparkSession, log: DataFrame, out_dir: str) -> None:
     """Upsert ``day, hour, pv, ip, uv`` of the files in ``log`` into the
     folder ``out_dir`` (partitioned by day and hour).  A file processed again

@@ -13,6 +13,7 @@ CASES = [
     ("tokenize_words", XJ.tokenize_words, XJ.TOKENIZE_WORDS_SQL),
     ("word_count", XJ.word_count, XJ.WORD_COUNT_SQL),
     ("word_count_job", XJ.word_count_job, XJ.WORD_COUNT_SQL),
+    ("word_count_text_sink", XJ.word_count_text_sink, XJ.WORD_COUNT_TEXT_SINK_SQL),
     ("top_words", XJ.top_words, XJ.TOP_WORDS_SQL),
     ("word_count_by_file", XJ.word_count_by_file, XJ.WORD_COUNT_BY_FILE_SQL),
     ("word_document_frequency", XJ.word_document_frequency, XJ.WORD_DOCUMENT_FREQUENCY_SQL),
