@@ -41,6 +41,14 @@ def hour_of(file_name="file_name") -> Column:
     return F.substring(c, 12, 2)
 
 
+def is_visit(line="line") -> Column:
+    """True when a line has at least three fields: two tabs remain once the
+    trailing tabs are trimmed.  A plain ``LIKE`` needs no array, and keeping
+    the split out of the filter stops Catalyst from computing it twice."""
+    c = F.col(line) if isinstance(line, str) else line
+    return F.rtrim(c, F.lit("\t")).like("%\t%\t%")
+
+
 def with_fields(log: DataFrame) -> DataFrame:
     """Add ``fields`` (capped array) and ``n_fields`` to raw log rows."""
     f = fields_of(F.col("line"))
@@ -55,8 +63,8 @@ def parse_access_log(log: DataFrame, keep: Iterable[str] = ("line_id", "file_nam
     f = fields_of(F.col("line"))
     keep = [k for k in keep if k in log.columns]
     return (
-        log.select(*keep, f.alias("_f"))
-        .where(F.size("_f") >= 3)
+        log.where(is_visit())
+        .select(*keep, f.alias("_f"))
         .select(*keep, F.get("_f", 1).alias("ip"), F.get("_f", 2).alias("uid"))
     )
 
@@ -64,9 +72,8 @@ def parse_access_log(log: DataFrame, keep: Iterable[str] = ("line_id", "file_nam
 def rejected_lines(log: DataFrame) -> DataFrame:
     """Raw rows that are not visits, with their exact field count ``fields``."""
     f = fields_of(F.col("line"))
-    return (
-        log.select("line_id", "file_name", "line", F.size(f).cast("int").alias("fields"))
-        .where(F.col("fields") < 3)
+    return log.where(~is_visit()).select(
+        "line_id", "file_name", "line", F.size(f).cast("int").alias("fields")
     )
 
 
@@ -123,15 +130,12 @@ def hour_frame(spark: SparkSession) -> DataFrame:
 
 
 def fill_hours(spark: SparkSession, per_hour: DataFrame) -> DataFrame:
-    """Complete a per-hour result to all 24 hours, zeros for missing ones."""
-    hours = hour_frame(spark)
-    return (
-        F.broadcast(hours)
-        .join(per_hour, "hour", "left")
-        .select(
-            "hour",
-            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("pv", "ip", "uv")],
-        )
+    """Complete a per-hour result to the 24 hours ``00``-``23``, zeros for
+    missing ones (a union with a row of zeros per hour, no join)."""
+    zeros = hour_frame(spark).select("hour", *[F.lit(0).cast("bigint").alias(c) for c in ("pv", "ip", "uv")])
+    known = per_hour.where(F.col("hour").isin(HOURS)).select("hour", "pv", "ip", "uv")
+    return known.unionByName(zeros).groupBy("hour").agg(
+        *[F.max(c).cast("bigint").alias(c) for c in ("pv", "ip", "uv")]
     )
 
 
