@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators import cells as C
+from tallyloom.operators import preference_model as PM
 from tallyloom.plans import AS_OF
 from tallyloom.plans.common import (
     cell_store,
@@ -142,6 +143,28 @@ def approx_weight_quantiles(spark: SparkSession, data_dir: str, as_of: int = AS_
     return C.weight_quantiles(_visible(spark, data_dir, as_of, ("favor",)))
 
 
+def preference_weight_model(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
+    """``row_key, label, weight, predicted`` for the held-out cells (row keys
+    ending in ``0``), predicted by a model fit on all other visible favor
+    cells; the shrinkage is chosen on training keys ending in ``1``."""
+    cells = PM.training_cells(_visible(spark, data_dir, as_of, ("favor",)))
+    hold = F.col("row_key").endswith("0")
+    train, holdout = cells.where(~hold), cells.where(hold)
+    lam = PM.choose_lambda(train, F.col("row_key").endswith("1"))
+    model = PM.fit(train, lam)
+    return model.predict(holdout).select("row_key", "label", "weight", "predicted")
+
+
+def label_recommendations(spark: SparkSession, data_dir: str, as_of: int = AS_OF, k: int = 5) -> DataFrame:
+    """``row_key, rank, label, score``: per user, the ``k`` labels not yet held
+    that the fitted preference model rates highest."""
+    cells = PM.training_cells(_visible(spark, data_dir, as_of, ("favor",)))
+    lam = PM.choose_lambda(cells, F.col("row_key").endswith("1"))
+    model = PM.fit(cells, lam)
+    held = _visible(spark, data_dir, as_of, ("favor",)).select("row_key", F.col("qualifier").alias("label"))
+    return PM.recommend(model, held, k)
+
+
 def encode_cell_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest stored cells as raw byte cells."""
     return C.encode_cells(C.latest_versions(cell_store(spark, data_dir)))
