@@ -41,8 +41,3 @@ def split_like_java(text, sep: str, limit: int = -1) -> Column:
         .when(trimmed == "", F.array().cast("array<string>"))
         .otherwise(F.split(trimmed, pattern, limit))
     )
-
-
-def field_count(fields: Column) -> Column:
-    """Number of fields in an array made by :func:`split_like_java`."""
-    return F.size(fields)

@@ -49,12 +49,6 @@ def is_visit(line="line") -> Column:
     return F.rtrim(c, F.lit("\t")).like("%\t%\t%")
 
 
-def with_fields(log: DataFrame) -> DataFrame:
-    """Add ``fields`` (capped array) and ``n_fields`` to raw log rows."""
-    f = fields_of(F.col("line"))
-    return log.withColumn("_f", f).withColumn("n_fields", F.size("_f"))
-
-
 def parse_access_log(log: DataFrame, keep: Iterable[str] = ("line_id", "file_name")) -> DataFrame:
     """Visits of raw log rows: the given ``keep`` columns plus ``ip`` and ``uid``.
 
@@ -77,7 +71,7 @@ def rejected_lines(log: DataFrame) -> DataFrame:
     )
 
 
-def _figures(visits_cols=("ip", "uid")) -> list[Column]:
+def _figures() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("pv"),
         F.count_distinct(F.col("ip")).alias("ip"),

@@ -166,3 +166,13 @@ def test_expiry_reaches_scan(spark, sf_dir):
     plan = CJ.visible_cells(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [Or(" in plan or "GreaterThanOrEqual(ts" in plan
     assert "WindowGroupLimit" in plan
+
+
+def test_decode_job_sets_rows_aside(spark, sf_dir, tmp_path):
+    out = str(tmp_path / "decoded")
+    cells = CJ.decode_cell_table_job(spark, sf_dir, out)
+    rejected = spark.read.parquet(f"{out}/rejected")
+    raw = spark.read.parquet(f"{sf_dir}/raw_cells.parquet")
+    assert cells.count() + rejected.count() == raw.count()
+    assert rejected.where(F.col("reason").isNull()).count() == 0
+    assert rows_of(cells) == rows_of(CJ.decode_cell_table(spark, sf_dir))
