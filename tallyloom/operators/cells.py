@@ -247,8 +247,9 @@ def family_stats(
     vis = visible_cells(cells, policies, as_of).groupBy("family").agg(
         F.count(F.lit(1)).alias("visible"), F.count_distinct("row_key").alias("rows")
     )
-    fams = F.broadcast(family_frame(spark, policies).select("family"))
-    out = fams.join(base, "family", "left").join(vis, "family", "left")
+    # Both sides hold one row per declared family (bounded by the policy check).
+    fams = family_frame(spark, policies).select("family")
+    out = fams.join(F.broadcast(base), "family", "left").join(F.broadcast(vis), "family", "left")
     def z(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
 
