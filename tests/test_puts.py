@@ -133,3 +133,42 @@ def test_rebuild_with_no_puts_is_empty(spark):
     db = scratch_database(spark, "empty")
     table = PJ.rebuild_from_puts(spark, f"{db}.prefs", FAVOR, _puts(spark, []))
     assert table.visible(T_MS).count() == 0
+
+
+def test_import_undeclared_family_writes_nothing(spark, tmp_path):
+    table = _sample_table(spark)
+    path = str(tmp_path / "foreign")
+    spark.createDataFrame([("u9", "q", 1, 1.0, "other")],
+                          "row_key string, qualifier string, ts bigint, value double, family string").write.partitionBy(
+        "family").parquet(path)
+    before = rows_of(table.stored())
+    with pytest.raises(Exception, match="not declared"):
+        table.import_backup(path)
+    assert rows_of(table.stored()) == before
+
+
+def test_empty_export_then_import(spark, tmp_path):
+    db = scratch_database(spark, "empty_export")
+    empty = WideTable.create(spark, f"{db}.prefs", FAVOR)
+    path = str(tmp_path / "empty_backup")
+    empty.export(path, T_MS)
+    table = _sample_table(spark)
+    before = rows_of(table.visible(T_MS))
+    table.import_backup(path)
+    assert rows_of(table.visible(T_MS)) == before
+
+
+def test_export_files_sorted_within_family(spark, tmp_path):
+    table = _sample_table(spark)
+    path = str(tmp_path / "sorted_backup")
+    table.export(path, T_MS)
+    df = spark.read.schema("row_key string, qualifier string, ts bigint, value double, family string").parquet(path)
+    rows = df.select(F.input_file_name().alias("f"), "row_key", "qualifier").collect()
+    files = {}
+    for r in rows:
+        files.setdefault(r["f"], []).append((r["row_key"].encode(), r["qualifier"].encode()))
+    for keys in files.values():
+        assert keys == sorted(keys)
+    ranges = sorted((min(k), max(k)) for k in files.values())
+    for (_, hi), (lo, _) in zip(ranges, ranges[1:]):
+        assert hi < lo
