@@ -24,15 +24,24 @@ def text_lines_scan(spark: SparkSession, paths: str | Iterable[str]) -> DataFram
     )
 
 
-def hourly_log_scan(spark: SparkSession, log_dir: str, hours: Iterable[str]) -> DataFrame:
-    """Lines of the hourly log files ``<log_dir>/<HH>.txt`` for the given hours.
+def hourly_log_scan(
+    spark: SparkSession, log_dirs: str | Iterable[str], hours: Iterable[str]
+) -> DataFrame:
+    """Lines of the hourly log files ``<log_dir>/<HH>.txt`` for the given
+    hours of every given folder: ``day, hour, line``.
 
-    Only the named files are read; a missing file is an error.  The hour comes
-    from the file name, never from the time written inside a line.
+    Only the named files are read; a missing file is an error.  The hour
+    comes from the file name and the day from its folder name, never from
+    the time written inside a line.
     """
-    paths = [f"{log_dir.rstrip('/')}/{h}.txt" for h in hours]
+    if isinstance(log_dirs, str):
+        log_dirs = [log_dirs]
+    hours = list(hours)
+    paths = [f"{d.rstrip('/')}/{h}.txt" for d in log_dirs for h in hours]
     raw = spark.read.format("text").load(paths)
+    path = F.col("_metadata.file_path")
     return raw.select(
+        F.regexp_extract(path, r"([^/]*)/[^/]*$", 1).alias("day"),
         F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.txt$", 1).alias("hour"),
         F.make_valid_utf8(F.col("value")).alias("line"),
     )

@@ -146,3 +146,18 @@ def test_approx_traffic_within_bounds(spark, sf_dir):
     for r in TJ.approx_uv_by_hour(spark, sf_dir).collect():
         e = by_hour[r["hour"]]
         assert r["pv"] == e["pv"] and abs(r["uv"] - e["uv"]) <= 0.05 * e["uv"]
+
+
+def test_hourly_log_scan_reads_named_files(spark, tmp_path):
+    from tallyloom.sources.textfiles import hourly_log_scan
+
+    day = tmp_path / "2025-06-01"
+    day.mkdir()
+    # Made-up log lines for the test.
+    (day / "07.txt").write_bytes(b"2025-06-01 07:00:00\t1.1.1.1\tu1\r\n\r\nt\t2.2.2.2\tu\xff2\n")
+    (day / "08.txt").write_text("t\t3.3.3.3\tu3\n")
+    rows = hourly_log_scan(spark, str(day), ["07"]).collect()
+    assert [(r["day"], r["hour"]) for r in rows] == [("2025-06-01", "07")] * 3
+    assert rows[1]["line"] == "" and rows[2]["line"] == "t\t2.2.2.2\tu�2"
+    with pytest.raises(Exception):
+        hourly_log_scan(spark, str(day), ["09"]).collect()
