@@ -85,7 +85,7 @@ class WideTable:
         """Create a table holding existing stored versions (with their ``seq``)."""
         t = cls.create(spark, name, policies)
         checked = C.check_families(stored.select(*C.STORED_COLS), policies)
-        checked.select(*TABLE_COLUMNS).write.insertInto(name)
+        t._in_table_order(checked).write.insertInto(name)
         top = spark.table(name).agg(F.max("seq")).first()[0]
         t._set_next_seq(0 if top is None else top + 1)
         return t
@@ -104,6 +104,11 @@ class WideTable:
         )
         return cls(spark, name)
 
+    def _in_table_order(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the table's own column order (``insertInto`` matches
+        columns by position, and partition columns come last)."""
+        return rows.select(*self.spark.table(self.name).columns)
+
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
@@ -170,7 +175,7 @@ class WideTable:
         rows = C.check_families(cells.select(*C.CELL_COLS), policies).withColumn(
             "seq", F.lit(seq).cast("bigint")
         )
-        rows.select(*TABLE_COLUMNS).write.insertInto(self.name)
+        self._in_table_order(rows).write.insertInto(self.name)
         self._set_next_seq(seq + 1)
         return seq
 
@@ -207,5 +212,6 @@ class WideTable:
         self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
         kept = self.visible(as_of)
         kept.select(*TABLE_COLUMNS).write.format("parquet").partitionBy("family").saveAsTable(staging)
-        self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} SELECT {', '.join(TABLE_COLUMNS)} FROM {staging}")
+        columns = ", ".join(f"`{c}`" for c in self.spark.table(self.name).columns)
+        self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} SELECT {columns} FROM {staging}")
         self.spark.sql(f"DROP TABLE {staging}")

@@ -172,3 +172,17 @@ def test_export_files_sorted_within_family(spark, tmp_path):
     ranges = sorted((min(k), max(k)) for k in files.values())
     for (_, hi), (lo, _) in zip(ranges, ranges[1:]):
         assert hi < lo
+
+
+def test_append_to_registered_table_keeps_columns(spark, sf_dir, tmp_path):
+    # A copy of the stored versions in their own (unpartitioned) column order.
+    path = str(tmp_path / "cells")
+    spark.read.parquet(f"{sf_dir}/cell_store.parquet").write.parquet(path)
+    db = scratch_database(spark, "registered")
+    pol = {"favor": FamilyPolicy("favor", 2_160_000, 1), "meta": FamilyPolicy("meta", None, 1),
+           "hist": FamilyPolicy("hist", 7_776_000, 3)}
+    table = WideTable.register(spark, f"{db}.cells", path, pol)
+    put = _puts(spark, [(1, "uidNEW", [("jazz", 2.5)], T0)])
+    PJ.save_puts(table, put)
+    got = table.stored().where(F.col("row_key") == "uidNEW").select("family", "qualifier", "value").collect()
+    assert [tuple(r) for r in got] == [("favor", "jazz", 2.5)]
