@@ -7,7 +7,8 @@ appends with a larger ``seq``, and reads resolve versions with the rules of
 or an import is a plain append and a failed write commits nothing.
 
 The family policy (TTL and version limit per family) lives in the table
-properties, as does the next write number, so a write needs no scan.
+properties, as does the next write number, so a write needs no scan.  One
+writer per table is assumed (as with any table without a transaction log).
 Managed tables are used so that ``DROP TABLE`` removes the data with the
 table; choose the folder by creating the database with a location.
 """
@@ -172,11 +173,12 @@ class WideTable:
         self.require()
         policies = self.policies
         seq = self._next_seq()
+        # Reserve the number first: a failed write leaves a gap, never a reuse.
+        self._set_next_seq(seq + 1)
         rows = C.check_families(cells.select(*C.CELL_COLS), policies).withColumn(
             "seq", F.lit(seq).cast("bigint")
         )
         self._in_table_order(rows).write.insertInto(self.name)
-        self._set_next_seq(seq + 1)
         return seq
 
     def export(self, path: str, as_of: int, mode: str = "errorifexists") -> None:
