@@ -90,7 +90,7 @@ def family_stats(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> Data
 
 def wide_row_sizes(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
     pol = policies(spark, data_dir)
-    return C.wide_row_sizes(C.visible_cells(cell_store(spark, data_dir), pol, as_of), sorted(pol))
+    return C.wide_row_sizes(C.visible_cells(cell_store(spark, data_dir), pol, as_of), list(pol))
 
 
 def wide_table_range_scan(
@@ -285,8 +285,8 @@ FROM column_families f LEFT JOIN base b USING (family) LEFT JOIN vis v USING (fa
 
 WIDE_ROW_SIZES_SQL = VISIBLE_SQL + """
 SELECT row_key, count(*) FILTER (WHERE family = 'favor') AS favor_cells,
-       count(*) FILTER (WHERE family = 'hist') AS hist_cells,
-       count(*) FILTER (WHERE family = 'meta') AS meta_cells, count(*) AS total
+       count(*) FILTER (WHERE family = 'meta') AS meta_cells,
+       count(*) FILTER (WHERE family = 'hist') AS hist_cells, count(*) AS total
 FROM visible GROUP BY row_key"""
 
 WIDE_TABLE_RANGE_SCAN_SQL = VISIBLE_SQL + """
