@@ -88,9 +88,14 @@ def family_stats(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> Data
     return C.family_stats(spark, cell_store(spark, data_dir), policies(spark, data_dir), as_of)
 
 
-def wide_row_sizes(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
+def wide_row_sizes(
+    spark: SparkSession, data_dir: str, as_of: int = AS_OF, order=("favor", "meta", "hist")
+) -> DataFrame:
+    """``row_key, <family>_cells..., total``; family columns follow ``order``,
+    then any other declared family in name order."""
     pol = policies(spark, data_dir)
-    return C.wide_row_sizes(C.visible_cells(cell_store(spark, data_dir), pol, as_of), list(pol))
+    families = [f for f in order if f in pol] + sorted(f for f in pol if f not in order)
+    return C.wide_row_sizes(C.visible_cells(cell_store(spark, data_dir), pol, as_of), families)
 
 
 def wide_table_range_scan(
