@@ -186,3 +186,11 @@ def test_append_to_registered_table_keeps_columns(spark, sf_dir, tmp_path):
     PJ.save_puts(table, put)
     got = table.stored().where(F.col("row_key") == "uidNEW").select("family", "qualifier", "value").collect()
     assert [tuple(r) for r in got] == [("favor", "jazz", 2.5)]
+
+
+def test_same_preferences_under_suffixed_keys(spark):
+    table = _sample_table(spark)
+    again = _puts(spark, [(10 + i, u + "S", f, T0) for i, (u, f) in enumerate(SAMPLE)])
+    PJ.save_puts(table, again)
+    assert table.row_count(T_MS).first()[0] == 8
+    assert table.visible(T_MS).count() == 24
