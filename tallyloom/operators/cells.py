@@ -234,22 +234,40 @@ def family_frame(spark: SparkSession, policies: Mapping[str, FamilyPolicy]) -> D
 def family_stats(
     spark: SparkSession, cells: DataFrame, policies: Mapping[str, FamilyPolicy], as_of: int
 ) -> DataFrame:
-    """Per declared family: versions, cells, expired, visible, rows, min_ts, max_ts."""
-    stored = _distinct_versions(check_families(cells, policies))
+    """Per declared family: versions, cells, expired, visible, rows, min_ts, max_ts.
+
+    One scan and one shuffle on the cell key.  A single window ordered by
+    ``ts`` then ``seq`` (both descending) marks, with ``lag`` and a running
+    sum, the first row of each version (copies are adjacent), the first row
+    of each timestamp (the collapsed version) and the timestamp's rank; the
+    per-family figures are then plain conditional counts.
+    """
     live = live_predicate(policies, as_of)
-    base = stored.groupBy("family").agg(
-        F.count(F.lit(1)).alias("versions"),
-        F.count_distinct("row_key", "qualifier").alias("cells"),
-        F.count(F.when(~live, F.lit(1))).alias("expired"),
+    w = Window.partitionBy(*CELL_KEY).orderBy(F.desc("ts"), F.desc("seq"))
+    prev_ts, prev_seq = F.lag("ts").over(w), F.lag("seq").over(w)
+    first_of_ts = prev_ts.isNull() | (prev_ts != F.col("ts"))
+    marked = (
+        check_families(cells.select(*CELL_KEY, "ts", "seq"), policies)
+        .withColumn("_new_version", first_of_ts | (prev_seq != F.col("seq")))
+        .withColumn("_first_of_ts", first_of_ts)
+        .withColumn("_first_of_cell", prev_ts.isNull())
+        .withColumn("_ts_rank", F.sum(first_of_ts.cast("int")).over(
+            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    )
+    visible = live & F.col("_first_of_ts") & (F.col("_ts_rank") <= _max_versions_expr(policies))
+    stats = marked.groupBy("family").agg(
+        F.count(F.when(F.col("_new_version"), F.lit(1))).alias("versions"),
+        F.count(F.when(F.col("_first_of_cell"), F.lit(1))).alias("cells"),
+        F.count(F.when(F.col("_new_version") & ~live, F.lit(1))).alias("expired"),
+        F.count(F.when(visible, F.lit(1))).alias("visible"),
+        F.count_distinct(F.when(visible, F.col("row_key"))).alias("rows"),
         F.min("ts").alias("min_ts"),
         F.max("ts").alias("max_ts"),
     )
-    vis = visible_cells(cells, policies, as_of).groupBy("family").agg(
-        F.count(F.lit(1)).alias("visible"), F.count_distinct("row_key").alias("rows")
-    )
     # Both sides hold one row per declared family (bounded by the policy check).
     fams = family_frame(spark, policies).select("family")
-    out = fams.join(F.broadcast(base), "family", "left").join(F.broadcast(vis), "family", "left")
+    out = fams.join(F.broadcast(stats), "family", "left")
+
     def z(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
 
