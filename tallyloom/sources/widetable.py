@@ -186,9 +186,9 @@ class WideTable:
         partitioned by family; files within a family hold disjoint, sorted
         ranges of (row_key, qualifier)."""
         vis = self.visible(as_of).select(*C.CELL_COLS)
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        # No fixed partition count: AQE sizes the ranges from the data.
         (
-            vis.repartitionByRange(n, "family", "row_key", "qualifier")
+            vis.repartitionByRange("family", "row_key", "qualifier")
             .sortWithinPartitions("family", "row_key", "qualifier", F.desc("ts"))
             .write.mode(mode)
             .partitionBy("family")
