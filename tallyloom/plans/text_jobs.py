@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,33 +82,77 @@ def create_word_count_tables(spark: SparkSession, counts_table: str, files_table
     spark.sql(f"CREATE TABLE IF NOT EXISTS {files_table} (file_name STRING) USING parquet")
 
 
-def merge_word_counts(spark: SparkSession, counts_table: str, files_table: str, lines: DataFrame) -> int:
-    """Add the counts of newly arrived files to the stored counts.
+PENDING = "tallyloom.merge.pending"
+APPLIED = "tallyloom.merge.applied"
+
+
+def _table_property(spark: SparkSession, table: str, key: str) -> str | None:
+    for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect():
+        if r["key"] == key:
+            return r["value"]
+    return None
+
+
+def _staged_names(counts_table: str, merge_id: str) -> tuple[str, str]:
+    return f"{counts_table}__files_{merge_id}", f"{counts_table}__counts_{merge_id}"
 
-    Lines of files already in ``files_table`` are skipped, so merging the
-    same batch again adds nothing.  The merged counts are staged in a table
-    of their own and the stored table is overwritten from it (never from
-    itself); then the new file names are recorded.  Returns the number of
-    files merged.
+
+def _finish_pending_merge(spark: SparkSession, counts_table: str, files_table: str) -> None:
+    """Complete a merge whose staged results were fully written.
+
+    Each step can be repeated: the overwrite is skipped once the counts table
+    records the merge as applied, and only file names not yet logged are
+    added.
     """
-    done = spark.table(files_table)
-    fresh = lines.join(done, "file_name", "left_anti")
-    new_files = fresh.select("file_name").distinct()
-    staged_files = f"{counts_table}__files_staged"
-    staged_counts = f"{counts_table}__staged"
-    for t in (staged_files, staged_counts):
-        spark.sql(f"DROP TABLE IF EXISTS {t}")
-    new_files.write.format("parquet").saveAsTable(staged_files)
-    n_files = spark.table(staged_files).count()
-    if n_files:
-        fresh_lines = lines.join(spark.table(staged_files), "file_name", "left_semi")
-        merged = X.merge_counts(spark.table(counts_table), X.word_count(fresh_lines))
-        merged.write.format("parquet").saveAsTable(staged_counts)
+    merge_id = _table_property(spark, counts_table, PENDING)
+    if not merge_id:
+        return
+    staged_files, staged_counts = _staged_names(counts_table, merge_id)
+    if _table_property(spark, counts_table, APPLIED) != merge_id:
         spark.sql(f"INSERT OVERWRITE TABLE {counts_table} SELECT word, cnt FROM {staged_counts}")
-        spark.sql(f"INSERT INTO {files_table} SELECT file_name FROM {staged_files}")
-        spark.sql(f"DROP TABLE {staged_counts}")
-    spark.sql(f"DROP TABLE {staged_files}")
-    return n_files
+        spark.sql(f"ALTER TABLE {counts_table} SET TBLPROPERTIES ('{APPLIED}' = '{merge_id}')")
+    spark.sql(
+        f"""INSERT INTO {files_table}
+            SELECT s.file_name FROM {staged_files} s LEFT ANTI JOIN {files_table} f USING (file_name)"""
+    )
+    spark.sql(f"ALTER TABLE {counts_table} UNSET TBLPROPERTIES ('{PENDING}')")
+    spark.sql(f"DROP TABLE IF EXISTS {staged_counts}")
+    spark.sql(f"DROP TABLE IF EXISTS {staged_files}")
+
+
+def stage_word_count_merge(
+    spark: SparkSession, counts_table: str, files_table: str, lines: DataFrame
+) -> str | None:
+    """Stage a merge: the names of files not merged yet and the merged counts
+    go to tables of their own, then the counts table is marked with the
+    pending merge.  Returns the merge id, or None when no file is new."""
+    _finish_pending_merge(spark, counts_table, files_table)
+    merge_id = uuid.uuid4().hex[:12]
+    staged_files, staged_counts = _staged_names(counts_table, merge_id)
+    fresh = lines.join(spark.table(files_table), "file_name", "left_anti")
+    fresh.select("file_name").distinct().write.format("parquet").saveAsTable(staged_files)
+    if spark.table(staged_files).limit(1).count() == 0:
+        spark.sql(f"DROP TABLE {staged_files}")
+        return None
+    fresh_lines = lines.join(spark.table(staged_files), "file_name", "left_semi")
+    merged = X.merge_counts(spark.table(counts_table), X.word_count(fresh_lines))
+    merged.write.format("parquet").saveAsTable(staged_counts)
+    spark.sql(f"ALTER TABLE {counts_table} SET TBLPROPERTIES ('{PENDING}' = '{merge_id}')")
+    return merge_id
+
+
+def merge_word_counts(spark: SparkSession, counts_table: str, files_table: str, lines: DataFrame) -> bool:
+    """Add the counts of newly arrived files to the stored counts.
+
+    Lines of files already logged in ``files_table`` are skipped, so merging
+    the same batch again adds nothing.  The merged counts are staged and the
+    stored table is overwritten from the staged copy, never from itself.  A
+    merge interrupted at any step is completed by the next call, without
+    losing or double counting a file.  Returns whether any file was merged.
+    """
+    merge_id = stage_word_count_merge(spark, counts_table, files_table, lines)
+    _finish_pending_merge(spark, counts_table, files_table)
+    return merge_id is not None
 
 
 # Reference SQL (DuckDB dialect) over the raw ``text_lines`` table.
