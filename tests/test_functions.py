@@ -25,7 +25,7 @@ def _random_strings(n: int, alphabet: str, seed: int) -> list[str]:
 
 
 def test_split_matches_java_rules(spark):
-    alphabet = "ab \t \n\r,游"
+    alphabet = "ab \t \n\r,游\u2028"
     values = _random_strings(3000, alphabet, 7) + ["", " ", "\t", "a ", " a", "a\t\t", "  "]
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = df.select(
