@@ -115,7 +115,35 @@ def traffic_stats_sql(spark: SparkSession, visits: DataFrame, view: str = "visit
 
 def traffic_stats_by(visits: DataFrame, *keys: str) -> DataFrame:
     """``keys`` plus ``pv, ip, uv`` per group."""
-    return visits.groupBy(*keys).agg(*_figures())
+    return grouped_figures(visits.withColumn("ok", F.lit(True)), list(keys))
+
+
+def grouped_figures(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, pv, ip, uv`` from rows holding ``keys``, ``ok`` (is a visit),
+    ``ip`` and ``uid``.
+
+    Two-level and without distinct aggregates: each visit becomes an address
+    row and a visitor row, counted per ``(keys, kind, value)`` (map-side
+    partial counts fold hot values), then each group's figures are plain
+    counts.  A row with ``ok`` false only makes its group exist, with zeros.
+    """
+    pair = F.when(
+        F.col("ok"),
+        F.array(
+            F.struct(F.lit(True).alias("is_ip"), F.col("ip").alias("value")),
+            F.struct(F.lit(False).alias("is_ip"), F.col("uid").alias("value")),
+        ),
+    ).otherwise(
+        F.array(F.struct(F.lit(None).cast("boolean").alias("is_ip"), F.lit(None).cast("string").alias("value")))
+    )
+    per_value = rows.select(*keys, F.inline(pair)).groupBy(*keys, "is_ip", "value").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per_value.groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(F.col("is_ip"), F.col("n"))), F.lit(0)).cast("bigint").alias("pv"),
+        F.count(F.when(F.col("is_ip"), F.lit(1))).alias("ip"),
+        F.count(F.when(~F.col("is_ip"), F.lit(1))).alias("uv"),
+    )
 
 
 def hour_frame(spark: SparkSession) -> DataFrame:
@@ -123,39 +151,37 @@ def hour_frame(spark: SparkSession) -> DataFrame:
     return spark.range(24).select(F.lpad(F.col("id").cast("string"), 2, "0").alias("hour"))
 
 
-def fill_hours(spark: SparkSession, per_hour: DataFrame) -> DataFrame:
-    """Complete a per-hour result to the 24 hours ``00``-``23``, zeros for
-    missing ones (a union with a row of zeros per hour, no join)."""
-    zeros = hour_frame(spark).select("hour", *[F.lit(0).cast("bigint").alias(c) for c in ("pv", "ip", "uv")])
-    known = per_hour.where(F.col("hour").isin(HOURS)).select("hour", "pv", "ip", "uv")
-    return known.unionByName(zeros).groupBy("hour").agg(
-        *[F.max(c).cast("bigint").alias(c) for c in ("pv", "ip", "uv")]
-    )
-
-
 def traffic_stats_by_hour(spark: SparkSession, visits: DataFrame) -> DataFrame:
-    """``hour, pv, ip, uv`` for all 24 hours of the day; ``visits`` needs ``hour``."""
-    return fill_hours(spark, traffic_stats_by(visits, "hour"))
+    """``hour, pv, ip, uv`` for all 24 hours of the day; ``visits`` needs ``hour``.
 
+    The 24 hours enter the same aggregation as placeholder rows, so an hour
+    without visits gets zeros without a join or an extra stage.
+    """
+    rows = visits.where(F.col("hour").isin(HOURS)).select(
+        "hour", F.lit(True).alias("ok"), "ip", "uid"
+    )
+    placeholders = hour_frame(spark).select(
+        "hour", F.lit(False).alias("ok"), F.lit(None).cast("string").alias("ip"),
+        F.lit(None).cast("string").alias("uid"),
+    )
+    return grouped_figures(rows.unionByName(placeholders), ["hour"])
 
-def traffic_stats_by_file(log: DataFrame) -> DataFrame:
-    """``day, hour, pv, ip, uv`` per file present; a file without visits has zeros.
 
-    One scan: rejected lines are kept as nulls so that their file still forms
-    a group, and ``count``/``count(DISTINCT)`` skip the nulls.
-    """
+def visit_rows(log: DataFrame, keys: list[str]) -> DataFrame:
+    """Every raw row as ``keys, ok, ip, uid``; ip and uid are null when the
+    line is not a visit, so its group still exists."""
     f = fields_of(F.col("line"))
-    rows = log.select("file_name", f.alias("_f")).select(
-        "file_name",
-        (F.size("_f") >= 3).alias("ok"),
-        F.when(F.size("_f") >= 3, F.get("_f", 1)).alias("ip"),
-        F.when(F.size("_f") >= 3, F.get("_f", 2)).alias("uid"),
-    )
-    per_file = rows.groupBy("file_name").agg(
-        F.count(F.when(F.col("ok"), F.lit(1))).alias("pv"),
-        F.count_distinct("ip").alias("ip"),
-        F.count_distinct("uid").alias("uv"),
+    return log.select(*keys, is_visit().alias("ok"), f.alias("_f")).select(
+        *keys,
+        "ok",
+        F.when(F.col("ok"), F.get("_f", 1)).alias("ip"),
+        F.when(F.col("ok"), F.get("_f", 2)).alias("uid"),
     )
+
+
+def traffic_stats_by_file(log: DataFrame) -> DataFrame:
+    """``day, hour, pv, ip, uv`` per file present; a file without visits has zeros."""
+    per_file = grouped_figures(visit_rows(log, ["file_name"]), ["file_name"])
     return per_file.select(
         day_of().alias("day"), hour_of().alias("hour"), "pv", "ip", "uv"
     )

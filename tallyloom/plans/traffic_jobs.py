@@ -44,20 +44,8 @@ def traffic_stats_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_stats_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """``day, pv, ip, uv`` per day having file rows; distinct over the whole day."""
-    log = access_log(spark, data_dir)
-    f = T.fields_of(F.col("line"))
-    ok = F.size("_f") >= 3
-    rows = log.select(T.day_of().alias("day"), f.alias("_f")).select(
-        "day",
-        ok.alias("ok"),
-        F.when(ok, F.get("_f", 1)).alias("ip"),
-        F.when(ok, F.get("_f", 2)).alias("uid"),
-    )
-    return rows.groupBy("day").agg(
-        F.count(F.when(F.col("ok"), F.lit(1))).alias("pv"),
-        F.count_distinct("ip").alias("ip"),
-        F.count_distinct("uid").alias("uv"),
-    )
+    log = access_log(spark, data_dir).withColumn("day", T.day_of())
+    return T.grouped_figures(T.visit_rows(log, ["day"]), ["day"])
 
 
 def traffic_stats_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
