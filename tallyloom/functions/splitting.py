@@ -41,3 +41,12 @@ def split_like_java(text, sep: str, limit: int = -1) -> Column:
         .when(trimmed == "", F.array().cast("array<string>"))
         .otherwise(F.split(trimmed, pattern, limit))
     )
+
+
+def nth_field(text, sep: str, n: int) -> Column:
+    """Field ``n`` (1-based) of ``text`` split on ``sep``, without building an
+    array.  Only meaningful when the text has at least ``n`` fields; trailing
+    separators after field ``n`` do not change it."""
+    c = _col(text)
+    head = F.substring_index(c, sep, n)
+    return head if n == 1 else F.substring_index(head, sep, -1)

@@ -20,7 +20,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.splitting import split_like_java
+from tallyloom.functions.splitting import nth_field, split_like_java
 
 HOURS = [f"{h:02d}" for h in range(24)]
 
@@ -54,12 +54,9 @@ def parse_access_log(log: DataFrame, keep: Iterable[str] = ("line_id", "file_nam
 
     Lines with fewer than three fields are dropped; repeated lines stay.
     """
-    f = fields_of(F.col("line"))
     keep = [k for k in keep if k in log.columns]
-    return (
-        log.where(is_visit())
-        .select(*keep, f.alias("_f"))
-        .select(*keep, F.get("_f", 1).alias("ip"), F.get("_f", 2).alias("uid"))
+    return log.where(is_visit()).select(
+        *keep, nth_field("line", "\t", 2).alias("ip"), nth_field("line", "\t", 3).alias("uid")
     )
 
 
@@ -170,12 +167,12 @@ def traffic_stats_by_hour(spark: SparkSession, visits: DataFrame) -> DataFrame:
 def visit_rows(log: DataFrame, keys: list[str]) -> DataFrame:
     """Every raw row as ``keys, ok, ip, uid``; ip and uid are null when the
     line is not a visit, so its group still exists."""
-    f = fields_of(F.col("line"))
-    return log.select(*keys, is_visit().alias("ok"), f.alias("_f")).select(
+    ok = is_visit()
+    return log.select(
         *keys,
-        "ok",
-        F.when(F.col("ok"), F.get("_f", 1)).alias("ip"),
-        F.when(F.col("ok"), F.get("_f", 2)).alias("uid"),
+        ok.alias("ok"),
+        F.when(ok, nth_field("line", "\t", 2)).alias("ip"),
+        F.when(ok, nth_field("line", "\t", 3)).alias("uid"),
     )
 
 
@@ -250,9 +247,8 @@ def late_visits(log: DataFrame) -> DataFrame:
     A visit's time is field 1 when it is exactly ``YYYY-MM-DD HH:MM:SS`` and a
     valid UTC time; other visits are skipped.
     """
-    f = fields_of(F.col("line"))
-    rows = log.select("line_id", "file_name", f.alias("_f")).where(F.size("_f") >= 3)
-    t = F.get("_f", 0)
+    rows = log.where(is_visit()).select("line_id", "file_name", nth_field("line", "\t", 1).alias("_t"))
+    t = F.col("_t")
     valid_shape = t.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
     event_time = F.when(valid_shape, _utc_instant(t))
     start = _utc_instant(F.concat(day_of(), F.lit(" "), hour_of(), F.lit(":00:00")))
@@ -303,13 +299,12 @@ def duplicate_lines(log: DataFrame) -> DataFrame:
 
 def rejected_line_rate(log: DataFrame) -> DataFrame:
     """``file_name, lines, rejected, blank, rate`` per file, one scan."""
-    f = fields_of(F.col("line"))
     return (
-        log.select("file_name", "line", F.size(f).alias("n"))
+        log.select("file_name", "line", is_visit().alias("ok"))
         .groupBy("file_name")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.count(F.when(F.col("n") < 3, F.lit(1))).alias("rejected"),
+            F.count(F.when(~F.col("ok"), F.lit(1))).alias("rejected"),
             F.count(F.when(F.col("line") == "", F.lit(1))).alias("blank"),
         )
         .withColumn("rate", (F.col("rejected") / F.col("lines")).cast("double"))

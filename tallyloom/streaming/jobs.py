@@ -17,6 +17,7 @@ from tallyloom.operators import cells as C
 from tallyloom.operators import puts as P
 from tallyloom.operators import text as X
 from tallyloom.operators import traffic as T
+from tallyloom.functions.splitting import nth_field
 from tallyloom.sources.widetable import WideTable
 from tallyloom.streaming.sinks import partition_upsert, read_latest, versioned_upsert
 
@@ -130,14 +131,13 @@ def start_event_time_traffic(
     estimates, whose state is fixed-size per window.
     """
     lines = _source(spark, source_dir, LINE_SCHEMA, max_files)
-    f = T.fields_of(F.col("line"))
-    rows = lines.select(f.alias("_f")).where(F.size("_f") >= 3)
-    t = F.get("_f", 0)
+    rows = lines.where(T.is_visit())
+    t = nth_field("line", "\t", 1)
     timed = rows.select(
         F.when(t.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
                F.try_to_timestamp(F.concat(t, F.lit("+0000")), F.lit("yyyy-MM-dd HH:mm:ssXX"))).alias("event_time"),
-        F.get("_f", 1).alias("ip"),
-        F.get("_f", 2).alias("uid"),
+        nth_field("line", "\t", 2).alias("ip"),
+        nth_field("line", "\t", 3).alias("uid"),
     ).where(F.col("event_time").isNotNull())
     per_hour = (
         timed.withWatermark("event_time", lateness)
