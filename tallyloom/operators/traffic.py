@@ -184,6 +184,27 @@ def traffic_stats_by_file(log: DataFrame) -> DataFrame:
     )
 
 
+def hourly_sketches(visits: DataFrame, lg_k: int = 14) -> DataFrame:
+    """``day, hour, pv, ip_sketch, uv_sketch`` per file: page views and
+    HyperLogLog sketches (DataSketches, 2^lg_k buckets) of addresses and
+    visitors.  Stored once per hour, they merge into any coarser period."""
+    return visits.groupBy("day", "hour").agg(
+        F.count(F.lit(1)).alias("pv"),
+        F.hll_sketch_agg("ip", lg_k).alias("ip_sketch"),
+        F.hll_sketch_agg("uid", lg_k).alias("uv_sketch"),
+    )
+
+
+def rollup_sketches(sketches: DataFrame, *keys: str) -> DataFrame:
+    """``keys, pv, ip, uv`` from hourly sketches: page views add up, distinct
+    counts come from the union of the sketches (not from summing hours)."""
+    return sketches.groupBy(*keys).agg(
+        F.sum("pv").cast("bigint").alias("pv"),
+        F.hll_sketch_estimate(F.hll_union_agg("ip_sketch")).alias("ip"),
+        F.hll_sketch_estimate(F.hll_union_agg("uv_sketch")).alias("uv"),
+    )
+
+
 def page_views_per_ip(visits: DataFrame) -> DataFrame:
     """``ip, pv``: visits per address."""
     return visits.groupBy("ip").agg(F.count(F.lit(1)).alias("pv"))

@@ -191,6 +191,19 @@ def read_hourly_traffic(spark: SparkSession, out_dir: str) -> DataFrame:
     ).select("day", "hour", "pv", "ip", "uv")
 
 
+def traffic_by_day_from_sketches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``day, pv, ip, uv`` per day, merged from hourly sketches written to
+    ``out_dir`` (partitioned by day); distinct counts are estimates."""
+    out_dir = out_dir or scratch_path(spark, "hourly-sketches")
+    T.hourly_sketches(_visits(spark, data_dir)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("day").parquet(out_dir)
+    stored = spark.read.schema(
+        "hour STRING, pv BIGINT, ip_sketch BINARY, uv_sketch BINARY, day STRING"
+    ).parquet(out_dir)
+    return T.rollup_sketches(stored, "day")
+
+
 def approx_traffic_stats(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """``pv`` exact; ``ip`` and ``uv`` HyperLogLog++ estimates (rsd 1 %)."""
     v = _visits(spark, data_dir)

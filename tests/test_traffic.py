@@ -161,3 +161,13 @@ def test_hourly_log_scan_reads_named_files(spark, tmp_path):
     assert rows[1]["line"] == "" and rows[2]["line"] == "t\t2.2.2.2\tu�2"
     with pytest.raises(Exception):
         hourly_log_scan(spark, str(day), ["09"]).collect()
+
+
+def test_sketch_rollup_within_bounds(spark, sf_dir):
+    exact = {r["day"]: r for r in TJ.traffic_stats_by_day(spark, sf_dir).collect()}
+    got = TJ.traffic_by_day_from_sketches(spark, sf_dir).collect()
+    assert {r["day"] for r in got} == {d for d, r in exact.items() if r["pv"] > 0}
+    for r in got:
+        e = exact[r["day"]]
+        assert r["pv"] == e["pv"]
+        assert abs(r["ip"] - e["ip"]) <= 0.05 * e["ip"] and abs(r["uv"] - e["uv"]) <= 0.05 * e["uv"]
