@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.sources.tables import epoch_millis
+from tallyloom.sources.tables import epoch_micros, epoch_millis
 
 FAVOR = "favor"
 
@@ -88,6 +88,24 @@ def preferences_to_cells(puts: DataFrame, family: str = FAVOR) -> DataFrame:
     return puts_to_cells(puts, family).drop("written_at")
 
 
+# Write numbers of streamed puts: base + (microsecond within the millisecond
+# << PUT_ID_BITS) + put_id, so that two puts of one cell in the same
+# millisecond order by written_at, then put_id, whichever batch they came in.
+PUT_ID_BITS = 40
+STREAM_SEQ_RANGE = 1000 << PUT_ID_BITS
+
+
+def put_order_offset(puts: DataFrame) -> Column:
+    """Offset of a put's cells inside a stream's write-number range; fails
+    for a put_id outside ``[0, 2^40)``."""
+    micros = epoch_micros(puts, "written_at")
+    pid = F.col("put_id")
+    ok = (pid >= 0) & (pid < F.lit(1 << PUT_ID_BITS))
+    return F.when(
+        ok, F.shiftleft(F.pmod(micros, F.lit(1000)), PUT_ID_BITS) + pid
+    ).otherwise(F.raise_error(F.concat(F.lit("put_id out of range: "), pid.cast("string"))).cast("bigint"))
+
+
 def collapse_write_batch(cells: DataFrame) -> DataFrame:
     """Cells of one write batch with one version per ``(row_key, family,
     qualifier, ts)``: the later write (later ``written_at``, then larger

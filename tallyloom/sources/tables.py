@@ -22,15 +22,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def epoch_millis(df: DataFrame, column: str) -> Column:
-    """Whole epoch milliseconds (truncated) of a timestamp column, zone-free
-    for TIMESTAMP_NTZ and UTC-based for TIMESTAMP."""
+def epoch_micros(df: DataFrame, column: str) -> Column:
+    """Epoch microseconds of a timestamp column, zone-free for TIMESTAMP_NTZ
+    and UTC-based for TIMESTAMP."""
     c = F.col(column)
     if isinstance(df.schema[column].dataType, TimestampNTZType):
-        micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
-    else:
-        micros = F.unix_micros(c)
-    return F.floor(micros / F.lit(1000)).cast("bigint")
+        return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+    return F.unix_micros(c)
+
+
+def epoch_millis(df: DataFrame, column: str) -> Column:
+    """Whole epoch milliseconds (truncated) of a timestamp column."""
+    return F.floor(epoch_micros(df, column) / F.lit(1000)).cast("bigint")
 
 
 @dataclass(frozen=True)

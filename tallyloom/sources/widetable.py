@@ -181,6 +181,32 @@ class WideTable:
         self._in_table_order(rows).write.insertInto(self.name)
         return seq
 
+    def reserve(self, count: int) -> int:
+        """Reserve ``count`` write numbers for a writer that numbers its own
+        cells; returns the first.  Later writes get larger numbers."""
+        self.require()
+        first = self._next_seq()
+        self._set_next_seq(first + count)
+        return first
+
+    def stream_base(self, stream_id: str, count: int) -> int:
+        """The write-number range of a stream, reserved on its first start and
+        found again on every restart (kept in the table properties)."""
+        key = f"tallyloom.stream.{stream_id}.base"
+        raw = self._property(key)
+        if raw is not None:
+            return int(raw)
+        first = self.reserve(count)
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({_sql_str(key)} = '{first}')")
+        return first
+
+    def append_numbered(self, cells: DataFrame) -> None:
+        """Append cells ``row_key, family, qualifier, ts, value, seq`` whose
+        write numbers were taken from a range given by :meth:`reserve`."""
+        self.require()
+        rows = C.check_families(cells.select(*C.STORED_COLS), self.policies)
+        self._in_table_order(rows).write.insertInto(self.name)
+
     def export(self, path: str, as_of: int, mode: str = "errorifexists") -> None:
         """Back up the visible cells with their timestamps into ``path``,
         partitioned by family; files within a family hold disjoint, sorted

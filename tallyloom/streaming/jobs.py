@@ -173,15 +173,22 @@ def start_preference_upsert(
     rejected_dir: str,
     max_files: int | None = None,
     available_now: bool = True,
+    stream_id: str = "puts",
 ) -> StreamingQuery:
-    """Apply each put to ``table`` once, in arrival order.
+    """Apply each put to ``table`` once.
 
     Every batch records its put ids under ``applied_dir/batch_id=<id>`` and
     skips ids recorded by other batches, so a put id seen again, in the same
     batch or after a restart, writes nothing.  A replayed batch appends the
     same cells again, which leaves every read unchanged (equal ts and value).
+
+    The stream's cells take write numbers from one range reserved on the
+    first start (``stream_id`` names it), ordered by written_at within its
+    millisecond and then put_id: two puts of one cell with equal ts resolve
+    the same way whichever batch each arrived in.
     """
     puts = _source(spark, source_dir, PUT_SCHEMA, max_files)
+    base = table.stream_base(stream_id, P.STREAM_SEQ_RANGE)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
@@ -200,8 +207,10 @@ def start_preference_upsert(
             P.rejected_puts(fresh).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
                 "partitionOverwriteMode", "dynamic"
             ).partitionBy("batch_id").parquet(rejected_dir)
-            cells = P.collapse_write_batch(P.puts_to_cells(fresh))
-            table.append(cells)
+            cells = P.puts_to_cells(fresh).join(
+                fresh.select("put_id", (F.lit(base) + P.put_order_offset(fresh)).alias("seq")), "put_id"
+            )
+            table.append_numbered(cells)
             fresh.select("put_id").withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode(
                 "overwrite"
             ).option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(applied_dir)
