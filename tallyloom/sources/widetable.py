@@ -28,6 +28,9 @@ POLICY_PROPERTY = "tallyloom.families"
 SEQ_PROPERTY = "tallyloom.next_seq"
 TABLE_COLUMNS = ["row_key", "qualifier", "ts", "value", "seq", "family"]
 BACKUP_SCHEMA = "row_key STRING, qualifier STRING, ts BIGINT, value DOUBLE, family STRING"
+# Buckets by row_key of a new table; size them so that one bucket of one
+# family stays well below a task's memory (for example 1-4 GB per bucket).
+DEFAULT_BUCKETS = 64
 
 
 class TableMissing(RuntimeError):
@@ -63,9 +66,15 @@ class WideTable:
         *,
         drop_existing: bool = False,
         next_seq: int = 0,
+        buckets: int = DEFAULT_BUCKETS,
     ) -> "WideTable":
         """Create an empty table with the given families; with
-        ``drop_existing`` an existing table is dropped first (a full refresh)."""
+        ``drop_existing`` an existing table is dropped first (a full refresh).
+
+        Rows are bucketed by ``row_key`` into ``buckets`` buckets, so version
+        resolution (a window per cell) and key lookups read data that is
+        already hash-partitioned by key and shuffle none of the table.
+        """
         if not policies:
             raise ValueError("a wide table needs at least one column family")
         if drop_existing:
@@ -73,7 +82,7 @@ class WideTable:
         spark.sql(
             f"""CREATE TABLE {name} (
                   row_key STRING, qualifier STRING, ts BIGINT, value DOUBLE, seq BIGINT, family STRING)
-                USING parquet PARTITIONED BY (family)
+                USING parquet PARTITIONED BY (family) CLUSTERED BY (row_key) INTO {int(buckets)} BUCKETS
                 TBLPROPERTIES ({_sql_str(POLICY_PROPERTY)} = {_sql_str(_policies_json(policies))},
                                {_sql_str(SEQ_PROPERTY)} = '{int(next_seq)}')"""
         )
