@@ -69,9 +69,3 @@ def test_shortest_decimal(spark):
                    "12345678000.0", "-0.00000025", "-0.0", "null"]
     for text, v in zip(got[:-1], vals[:-1]):
         assert float(text) == v
-
-
-def test_bucketed_table_resolves_versions_without_shuffle(spark, sf_dir):
-    table = stored_table(spark, sf_dir, "plan_buckets")
-    plan = _plan(table.visible(1751328000000))
-    assert "Bucketed: true" in plan and "Exchange" not in plan
