@@ -77,14 +77,17 @@ def wide_table_row_count_job(spark: SparkSession, data_dir: str, as_of: int = AS
 
 
 def approx_row_count(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
+    """``row_count`` of keys with a live version, estimated by HyperLogLog++."""
     return C.approx_row_count(cell_store(spark, data_dir), policies(spark, data_dir), as_of)
 
 
 def expired_row_keys(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
+    """``row_key, versions, last_ts`` of keys none of whose versions is live."""
     return C.expired_row_keys(cell_store(spark, data_dir), policies(spark, data_dir), as_of)
 
 
 def family_stats(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
+    """Per declared family: versions, cells, expired, visible, rows, min_ts, max_ts."""
     return C.family_stats(spark, cell_store(spark, data_dir), policies(spark, data_dir), as_of)
 
 
@@ -111,6 +114,7 @@ def wide_table_range_scan(
 
 
 def backup_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells that differ between ``cell_backup`` and the newest stored versions, with a status."""
     return C.backup_diff(cell_store(spark, data_dir), read_table(spark, data_dir, "cell_backup"))
 
 
@@ -125,26 +129,32 @@ def multi_get(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFra
 
 
 def preference_report(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
+    """``row_key, report``: one preference line per requested key."""
     return C.preference_report(multi_get(spark, data_dir, as_of))
 
 
 def preference_map_per_user(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
+    """``row_key, favors, labels``: each key's visible favor cells as a map."""
     return C.preference_map(_visible(spark, data_dir, as_of, ("favor",)))
 
 
 def label_popularity(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
+    """``label, users, avg_weight, max_weight`` over visible favor cells."""
     return C.label_popularity(_visible(spark, data_dir, as_of, ("favor",)))
 
 
 def user_top_labels(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
+    """``row_key, rank, label, weight``: each key's three largest visible weights."""
     return C.user_top_labels(_visible(spark, data_dir, as_of, ("favor",)))
 
 
 def label_cooccurrence(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
+    """``label_a, label_b, users``: keys holding both labels."""
     return C.label_cooccurrence(_visible(spark, data_dir, as_of, ("favor",)))
 
 
 def approx_weight_quantiles(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
+    """``label, n, p50, p90``: approximate quantiles of visible favor weights."""
     return C.weight_quantiles(_visible(spark, data_dir, as_of, ("favor",)))
 
 

@@ -47,14 +47,17 @@ def top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
 
 
 def word_count_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``file_name, word, cnt``: occurrences of each token per file."""
     return X.word_count_by_file(text_lines(spark, data_dir))
 
 
 def word_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``word, files, cnt``: files containing each token and its total count."""
     return X.word_document_frequency(text_lines(spark, data_dir))
 
 
 def text_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``file_name, lines, blank_lines, tokens, distinct_words`` per file."""
     return X.text_file_stats(text_lines(spark, data_dir))
 
 

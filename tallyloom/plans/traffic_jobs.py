@@ -30,10 +30,12 @@ def traffic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_stats_two_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``pv, ip, uv`` over all files from per-address and per-visitor counts."""
     return T.traffic_stats_two_level(_visits(spark, data_dir))
 
 
 def traffic_stats_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``pv, ip, uv`` over all files from one SQL statement over a ``visits`` view."""
     return T.traffic_stats_sql(spark, _visits(spark, data_dir), "visits")
 
 
@@ -54,42 +56,52 @@ def traffic_stats_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_views_per_ip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``ip, pv``: visits per address over all files."""
     return T.page_views_per_ip(_visits(spark, data_dir))
 
 
 def distinct_count(spark: SparkSession, data_dir: str, columns=("ip", "uid")) -> DataFrame:
+    """``column, n``: distinct values of each requested visit column."""
     return T.distinct_count(_visits(spark, data_dir), columns)
 
 
 def visitors_per_ip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``ip, pv, uv``: visits and distinct visitors behind each address."""
     return T.visitors_per_ip(_visits(spark, data_dir))
 
 
 def ips_per_visitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``uid, pv, ips, hours``: visits, distinct addresses and files per visitor."""
     return T.ips_per_visitor(_visits(spark, data_dir))
 
 
 def top_ips_per_hour(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """``hour, rank, ip, pv``: the ``k`` busiest addresses of each hour of the day."""
     return T.top_ips_per_hour(_visits(spark, data_dir), k)
 
 
 def new_visitors_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``day, uv, new_uv``: visitors per day and those seen for the first time."""
     return T.new_visitors_per_day(_visits(spark, data_dir))
 
 
 def rejected_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``line_id, file_name, line, fields`` of every line that is not a visit."""
     return T.rejected_lines(access_log(spark, data_dir))
 
 
 def rejected_line_rate_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``file_name, lines, rejected, blank, rate`` per file."""
     return T.rejected_line_rate(access_log(spark, data_dir))
 
 
 def duplicate_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``file_name, line, copies`` of lines repeated within a file."""
     return T.duplicate_lines(access_log(spark, data_dir))
 
 
 def late_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``line_id, file_name, event_time, late_s`` of visits timed before their file's hour."""
     return T.late_visits(access_log(spark, data_dir))
 
 
