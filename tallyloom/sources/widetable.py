@@ -16,6 +16,7 @@ table; choose the folder by creating the database with a location.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -236,8 +237,7 @@ class WideTable:
         dropped once the overwrite has succeeded.  Reads at ``as_of`` return
         the same before and after.
         """
-        staging = staging_name or f"{self.name}__compacted"
-        self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
+        staging = staging_name or f"{self.name}__compacted_{uuid.uuid4().hex[:12]}"
         kept = self.visible(as_of)
         kept.select(*TABLE_COLUMNS).write.format("parquet").partitionBy("family").saveAsTable(staging)
         columns = ", ".join(f"`{c}`" for c in self.spark.table(self.name).columns)
