@@ -29,12 +29,14 @@ def rejected_favor_puts(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.rejected_puts(favor_puts(spark, data_dir))
 
 
-def save_puts(table: WideTable, puts: DataFrame, rejected_dir: str | None = None) -> int | None:
+def save_puts(
+    table: WideTable, puts: DataFrame, rejected_dir: str | None = None, rejected_mode: str = "errorifexists"
+) -> int:
     """Write valid puts into ``table`` as one write; rejected puts go to
-    ``rejected_dir`` with their reason.  Returns the write number, or None
-    when nothing was written."""
+    ``rejected_dir`` with their reason (an existing folder is an error unless
+    another ``rejected_mode`` is given).  Returns the write number used."""
     if rejected_dir is not None:
-        P.rejected_puts(puts).write.mode("overwrite").parquet(rejected_dir)
+        P.rejected_puts(puts).write.mode(rejected_mode).parquet(rejected_dir)
     batch = P.collapse_write_batch(P.puts_to_cells(puts))
     return table.append(batch)
 
