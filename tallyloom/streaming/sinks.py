@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 def partition_upsert(path: str, partition_cols: Sequence[str]) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
+        # One writer per output partition; AQE merges the small ones.
         (
-            batch.write.mode("overwrite")
+            batch.hint("rebalance", *partition_cols)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_cols)
             .parquet(path)
@@ -35,6 +37,7 @@ def versioned_upsert(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         (
             batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .hint("rebalance")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
