@@ -38,13 +38,11 @@ CELL_KEY = ["row_key", "family", "qualifier"]
 CELL_COLS = ["row_key", "family", "qualifier", "ts", "value"]
 STORED_COLS = CELL_COLS + ["seq"]
 
-# Report lines of a preference lookup: "uid [<key>] 的偏好信息 {<pairs>}" ("preferences of")
-# for a key with cells and "uid[<key>]不存在" ("does not exist") for one without.
-REPORT_FOUND_PREFIX = "uid ["
-REPORT_FOUND_MIDDLE = "] 的偏好信息 {"
-REPORT_FOUND_SUFFIX = "}"
-REPORT_MISSING_PREFIX = "uid["
-REPORT_MISSING_SUFFIX = "]不存在"
+# Report lines of a preference lookup (key, then label:weight pairs): one for a
+# key with cells ("preference information of") and one for a key without
+# ("does not exist").
+REPORT_FOUND_FORMAT = "uid [%s] 的偏好信息 {%s}"
+REPORT_MISSING_FORMAT = "uid[%s]不存在"
 
 
 def _ttl_cutoff(policy: FamilyPolicy, as_of: int) -> int | None:
@@ -352,13 +350,9 @@ def preference_report(found_cells: DataFrame) -> DataFrame:
     text = F.array_join(F.transform("_pairs", lambda x: x["t"]), ",")
     return g.select(
         "row_key",
-        F.when(
-            F.size("_pairs") > 0,
-            F.concat(F.lit(REPORT_FOUND_PREFIX), F.col("row_key"), F.lit(REPORT_FOUND_MIDDLE), text,
-                     F.lit(REPORT_FOUND_SUFFIX)),
-        ).otherwise(
-            F.concat(F.lit(REPORT_MISSING_PREFIX), F.col("row_key"), F.lit(REPORT_MISSING_SUFFIX))
-        ).alias("report"),
+        F.when(F.size("_pairs") > 0, F.format_string(REPORT_FOUND_FORMAT, F.col("row_key"), text))
+        .otherwise(F.format_string(REPORT_MISSING_FORMAT, F.col("row_key")))
+        .alias("report"),
     )
 
 
