@@ -335,10 +335,10 @@ PREFERENCE_REPORT_SQL = VISIBLE_SQL + """
 fav AS (SELECT * FROM visible WHERE family = 'favor')
 SELECT k.row_key,
        CASE WHEN count(f.qualifier) > 0
-            THEN 'uid [' || k.row_key || '] 的偏好信息 {'
-                 || string_agg(f.qualifier || ':' || coalesce(CAST(f.value AS VARCHAR), 'null'), ','
-                               ORDER BY f.qualifier) || '}'
-            ELSE 'uid[' || k.row_key || ']不存在' END AS report
+            THEN printf('uid [%s] 的偏好信息 {%s}', k.row_key,
+                        string_agg(f.qualifier || ':' || coalesce(CAST(f.value AS VARCHAR), 'null'), ','
+                                   ORDER BY f.qualifier))
+            ELSE printf('uid[%s]不存在', k.row_key) END AS report
 FROM keys k LEFT JOIN fav f USING (row_key) GROUP BY k.row_key"""
 
 LABEL_POPULARITY_SQL = VISIBLE_SQL + """

@@ -137,7 +137,7 @@ PREFERENCE_LOOKUP_REPORT_SQL = PUT_CELLS_SQL + """
 keys AS (SELECT DISTINCT row_key FROM lookup_keys WHERE row_key IS NOT NULL)
 SELECT k.row_key,
        CASE WHEN count(v.qualifier) > 0
-            THEN 'uid [' || k.row_key || '] 的偏好信息 {'
-                 || string_agg(v.qualifier || ':' || CAST(v.value AS VARCHAR), ',' ORDER BY v.qualifier) || '}'
-            ELSE 'uid[' || k.row_key || ']不存在' END AS report
+            THEN printf('uid [%s] 的偏好信息 {%s}', k.row_key,
+                        string_agg(v.qualifier || ':' || CAST(v.value AS VARCHAR), ',' ORDER BY v.qualifier))
+            ELSE printf('uid[%s]不存在', k.row_key) END AS report
 FROM keys k LEFT JOIN vis v USING (row_key) GROUP BY k.row_key"""
