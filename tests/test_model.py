@@ -46,3 +46,11 @@ def test_recommendations_exclude_held_and_rank(spark, sf_dir):
         assert [x[0] for x in recs] == list(range(1, len(recs) + 1))
         assert all(recs[i][1] >= recs[i + 1][1] for i in range(len(recs) - 1))
         assert len(recs) == min(5, n_labels - len(held_by.get(user, ())))
+
+
+def test_dense_numbering(spark):
+    from tallyloom.operators.preference_model import _numbered
+
+    df = spark.createDataFrame([(f"k{i % 37}",) for i in range(500)], "row_key string").repartition(5)
+    ids = sorted(r["ix"] for r in _numbered(df, "row_key", "ix").collect())
+    assert ids == list(range(37))
