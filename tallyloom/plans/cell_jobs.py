@@ -161,11 +161,12 @@ def approx_weight_quantiles(spark: SparkSession, data_dir: str, as_of: int = AS_
 def preference_weight_model(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
     """``row_key, label, weight, predicted`` for the held-out cells (row keys
     ending in ``0``), predicted by a model fit on all other visible favor
-    cells; the shrinkage is chosen on training keys ending in ``1``."""
+    cells; the shrinkage is chosen by leave-one-fold-out error over the
+    training keys, folded by their last character."""
     cells = PM.training_cells(_visible(spark, data_dir, as_of, ("favor",)))
     hold = F.col("row_key").endswith("0")
     train, holdout = cells.where(~hold), cells.where(hold)
-    lam = PM.choose_lambda(train, F.col("row_key").endswith("1"))
+    lam = PM.choose_lambda(train, F.substring(F.col("row_key"), -1, 1))
     model = PM.fit(train, lam)
     return model.predict(holdout).select("row_key", "label", "weight", "predicted")
 
@@ -174,7 +175,7 @@ def label_recommendations(spark: SparkSession, data_dir: str, as_of: int = AS_OF
     """``row_key, rank, label, score``: per user, the ``k`` labels not yet held
     that the fitted preference model rates highest."""
     cells = PM.training_cells(_visible(spark, data_dir, as_of, ("favor",)))
-    lam = PM.choose_lambda(cells, F.col("row_key").endswith("1"))
+    lam = PM.choose_lambda(cells, F.substring(F.col("row_key"), -1, 1))
     model = PM.fit(cells, lam)
     held = _visible(spark, data_dir, as_of, ("favor",)).select("row_key", F.col("qualifier").alias("label"))
     return PM.recommend(model, held, k)
