@@ -28,3 +28,23 @@ def test_job_by_name(spark, sf_dir, tmp_path):
     out = str(tmp_path / "stats")
     assert main(["job", "traffic_stats", sf_dir, "--out", out]) == 0
     assert spark.read.parquet(out).count() == 1
+
+
+def test_table_commands(spark, tmp_path, capsys):
+    from tallyloom.plans.common import scratch_database
+    from tallyloom.sources.tables import FamilyPolicy
+    from tallyloom.sources.widetable import WideTable
+
+    favor = {"favor": FamilyPolicy("favor", None, 1)}
+    db = scratch_database(spark, "cli")
+    table = WideTable.create(spark, f"{db}.prefs", favor)
+    table.append(spark.createDataFrame(
+        [("u1", "favor", "a", 1, 1.0), ("u2", "favor", "b", 2, 2.0)],
+        "row_key string, family string, qualifier string, ts bigint, value double"))
+    assert main(["table-count", f"{db}.prefs", "--as-of", "10"]) == 0
+    assert capsys.readouterr().out.strip().splitlines()[-1] == "2"
+    backup = str(tmp_path / "backup")
+    assert main(["table-export", f"{db}.prefs", backup, "--as-of", "10"]) == 0
+    other = WideTable.create(spark, f"{db}.restored", favor)
+    assert main(["table-import", f"{db}.restored", backup]) == 0
+    assert other.visible(10).count() == 2
