@@ -8,6 +8,7 @@ Layout:
 - ``operators``: DataFrame -> DataFrame transformations.
 - ``plans``: jobs that read named tables under a data folder and run operators.
 - ``streaming``: Structured Streaming jobs with checkpointed state.
+- ``cli``: ``python -m tallyloom`` / ``spark-submit`` entry point.
 """
 
 __version__ = "0.1.0"
