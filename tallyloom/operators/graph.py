@@ -1,19 +1,12 @@
-"""Connected components of the visitor-address graph.
+"""Connected components by alternating large-star and small-star steps.
 
-Nodes are visitors (uid) and addresses (ip); every visited (uid, ip) pair is
-an edge.  Each visitor's label starts as its own uid and is lowered
-iteratively to the smallest uid it can reach:
-
-1. every address takes the smallest label of its visitors;
-2. every visitor takes the smallest label of its addresses;
-3. pointer jumping: a visitor takes the label of its label, which halves
-   long chains each round.
-
-All three steps are joins and ``min`` aggregates with map-side partial
-aggregation, so a proxy address shared by a third of all visits is reduced
-per task before its shuffle.  Labels are checkpointed to the shared
-checkpoint folder every round, which keeps the lineage short and lets a lost
-executor recompute one round only.  The loop stops when no label changes.
+Each step hangs the neighbours of every node on the smallest one among them:
+first those larger than the node (large star), then the others (small star).
+Components stay the same, their diameter shrinks to 1, and the number of
+steps grows with the logarithm of the graph's size, however its nodes are
+numbered.  Both steps are ``min`` aggregates, which fold a node with very
+many neighbours in every task before the shuffle, and joins on the node,
+whose large partitions adaptive execution can split.
 """
 
 from __future__ import annotations
@@ -21,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.session import checkpoint_root
+
 
 def visit_edges(visits: DataFrame) -> DataFrame:
     """Distinct ``uid, ip`` pairs, leaving out empty addresses and visitors."""
@@ -31,38 +26,43 @@ def visit_edges(visits: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def component_roots(links: DataFrame) -> DataFrame:
+    """``node, root`` for every node of ``links(a, b)``: the smallest node that it is linked with.
+
+    Nodes are values of any one type that can be ordered.  The links of each
+    round are written to the shared checkpoint folder, so a lost executor
+    costs one round at most.
+    """
+    checkpoint_root(links.sparkSession)
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    now = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    state = _state(now)
+    while True:
+        both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("root"))
+        small = large.join(least, "a").where("b <> root").select(F.col("b").alias("a"), F.col("root").alias("b"))
+        now = small.unionByName(least.withColumnRenamed("root", "b")).distinct().checkpoint()
+        before, state = state, _state(now)
+        if state == before:
+            break
+    return nodes.join(now, nodes["node"] == now["a"], "left").select("node", F.coalesce("b", "node").alias("root"))
+
+
+def _state(links: DataFrame) -> tuple:
+    """Number and checksum of the links; the same for the same set of links."""
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """``uid, component, size`` for every visitor of the ``uid, ip`` edges.
 
     ``component`` is the smallest uid (UTF-8 byte order) of the visitor's
-    component and ``size`` the number of visitors in it.
+    component and ``size`` the number of visitors in it.  Each visitor is
+    linked with the smallest visitor of each of its addresses.
     """
-    edges = edges.checkpoint(eager=True)
-    labels = edges.groupBy("uid").agg(F.min("uid").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        ip_label = edges.join(labels, "uid").groupBy("ip").agg(F.min("label").alias("label"))
-        via_ip = edges.join(ip_label, "ip").groupBy("uid").agg(F.min("label").alias("label"))
-        hop = via_ip.alias("a").join(
-            via_ip.select(F.col("uid").alias("target"), F.col("label").alias("hop_label")),
-            F.col("a.label") == F.col("target"),
-            "left",
-        )
-        new = hop.select(
-            F.col("a.uid").alias("uid"),
-            F.least(F.col("a.label"), F.coalesce(F.col("hop_label"), F.col("a.label"))).alias("label"),
-        ).checkpoint(eager=True)
-        changed = (
-            new.join(labels.withColumnRenamed("label", "old"), "uid")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        "uid", F.col("label").alias("component"), "size"
-    )
+    first = edges.groupBy("ip").agg(F.min("uid").alias("b"))
+    roots = component_roots(edges.join(first, "ip").select(F.col("uid").alias("a"), "b"))
+    sizes = roots.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
+    return roots.join(sizes, "root").select(F.col("node").alias("uid"), F.col("root").alias("component"), "size")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from tallyloom.operators.graph import connected_components, visit_edges
 from tallyloom.plans import traffic_jobs as TJ
 
@@ -47,3 +49,13 @@ def test_long_chain_and_isolated(spark):
     edges = visit_edges(spark.createDataFrame(rows, "uid string, ip string"))
     got = {r["uid"]: (r["component"], r["size"]) for r in connected_components(edges).collect()}
     assert got["u40"] == ("u00", 41) and got["zz"] == ("zz", 1) and "" not in got
+
+
+def test_long_chains_settle_in_few_rounds(spark):
+    n = 2000
+    order = list(range(n))
+    random.Random(7).shuffle(order)
+    for names in (order, list(range(n - 1, -1, -1))):
+        rows = [(f"u{names[i]:05d}", f"a{j:05d}") for i in range(n) for j in (i, i + 1)]
+        found = connected_components(spark.createDataFrame(rows, "uid string, ip string")).collect()
+        assert len(found) == n and {(r["component"], r["size"]) for r in found} == {("u00000", n)}
