@@ -92,7 +92,26 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in signature.reshape(-1, BANDS, BAND_SIZE).transpose(2, 0, 1):
             bands = mixed(bands + part)
         buckets = pa.ListArray.from_arrays(np.arange(piece.num_rows + 1) * BANDS, pa.array(bands.ravel().view(np.int64)))
-        yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("text_key"), buckets], ["doc_id", "text_key", "buckets"])
+        sketch = pa.array([row.tobytes() for row in signature.astype(np.uint8)], pa.binary())
+        columns = [piece.column("doc_id"), piece.column("text_key"), buckets, sketch]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "buckets", "sketch"])
+
+
+def _promising(least: float):
+    """``a, b`` of the pairs whose sketches (a byte of each signature component) leave ``least`` possible.
+
+    A pair of that similarity falls 5 standard deviations short once in three million times.
+    """
+    size = BANDS * BAND_SIZE
+    enough = size * least - 5 * np.sqrt(size * least * (1 - least))
+
+    def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, size) for c in ("sketch_a", "sketch_b"))
+            near = pa.array((a == b).sum(1) >= enough)
+            yield pa.RecordBatch.from_arrays([batch.column(c).filter(near) for c in ("a", "b")], ["a", "b"])
+
+    return filtered
 
 
 def _similar(least: float):
@@ -112,6 +131,19 @@ def _similar(least: float):
     return verify
 
 
+def _joined_roots(roots: DataFrame | None, links: DataFrame) -> DataFrame:
+    """``node, root`` once ``links`` join the components that ``roots`` names."""
+    if roots is None:
+        return component_roots(links).checkpoint()
+    for end in "ab":
+        of_end = roots.select(F.col("node").alias(end), F.col("root").alias("_root"))
+        links = links.join(of_end, end, "left").withColumn(end, F.coalesce("_root", end)).drop("_root")
+    higher = component_roots(links).select(F.col("node").alias("root"), F.col("root").alias("top"))
+    moved = roots.join(higher, "root", "left").select("node", F.coalesce("top", "root").alias("root"))
+    fresh = higher.join(roots, higher["root"] == roots["node"], "left_anti").select(F.col("root").alias("node"), F.col("top").alias("root"))
+    return moved.unionByName(fresh).checkpoint()
+
+
 def text_key(text: str = "text") -> Column:
     return F.unhex(F.md5(F.coalesce(F.col(text), F.lit(""))))
 
@@ -126,19 +158,19 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     ``owner_key`` the key of that row's text.
 
     Equal texts are one text from the start.  Texts that share a bucket, the
-    hash of one band of their signatures, are candidates: each is compared
-    with the first text of its bucket, and in small buckets with all texts
-    that it is not yet joined to.  In larger ones those texts are compared
-    with another first text in each round, until a round finds no new link.
-    So the pairs to check grow with the texts, not with the square of a
-    group, and no bucket has to fit in a task.
+    hash of one band of their signatures, are candidates.  Each is compared
+    with one leading text of its bucket first, then in small buckets with all
+    texts that it is not yet joined to, and in larger ones with four times as
+    many leading texts in each round, until a round finds no new link.  So
+    most texts of a large group are settled by a few comparisons, and no
+    bucket has to fit in a task.
 
     Null and empty texts are alike; rows may repeat; a null id is never a
     class's smallest unless it is the only one.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
-    signed = stored(rows.mapInArrow(_sign, "doc_id long, text_key binary, buckets array<long>"), "signatures")
-    texts = signed.groupBy("text_key").agg(F.min("doc_id").alias("owner"), F.first("buckets").alias("buckets"))
+    signed = stored(rows.mapInArrow(_sign, "doc_id long, text_key binary, buckets array<long>, sketch binary"), "signatures")
+    texts = signed.groupBy("text_key").agg(F.min("doc_id").alias("owner"), F.first("buckets").alias("buckets"), F.first("sketch").alias("sketch"))
     texts = stored(texts.select(F.monotonically_increasing_id().alias("node"), "*"), "texts")
 
     placed = texts.select("node", F.explode("buckets").alias("bucket"))
@@ -149,32 +181,39 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     bodies = stored(rows.join(wanted, same_row).select("node", "text"), "candidates")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        a, b = (bodies.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
-        return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(_similar(least), "a long, b long").distinct()
-
-    def with_first(held: DataFrame, salt: int) -> DataFrame:
-        """Pairs of each text and the first of its bucket, by an order that ``salt`` sets."""
-        first = held.groupBy("bucket").agg(F.min_by("node", F.xxhash64("node", F.lit(salt))).alias("first"))
-        return held.join(first, "bucket").where("node <> first").select(F.least("node", "first").alias("a"), F.greatest("node", "first").alias("b"))
-
-    tried = with_first(members, 0).distinct().checkpoint()
-    links = linked(tried).checkpoint()
-    salt = 0
+        for column, table, keep in (("sketch", texts, _promising), ("text", bodies, _similar)):
+            a, b = (table.select(F.col("node").alias(c), F.col(column).alias(f"{column}_{c}")) for c in "ab")
+            both = pairs.join(a, "a").join(b, "b").select("a", "b", f"{column}_a", f"{column}_b")
+            pairs = both.mapInArrow(keep(least), "a long, b long")
+        return pairs.distinct()
+
+    def with_leaders(held: DataFrame, n: int) -> DataFrame:
+        """Pairs of each text and up to ``n`` texts of its bucket."""
+        turn = F.xxhash64("node", F.lit(n))
+        leaders = held.groupBy("bucket", F.pmod(turn, F.lit(n)).alias("turn")).agg(F.min_by(F.struct("node", "root"), turn).alias("first"))
+        pairs = held.join(leaders.select("bucket", "first"), "bucket").where("root <> first.root")
+        return pairs.select(F.least("node", "first.node").alias("a"), F.greatest("node", "first.node").alias("b"))
+
+    # Every text is a component of its own at first.
+    unsettled, roots, tried, n = members.withColumn("root", F.col("node")), None, None, 1
     while True:
-        roots = component_roots(links).checkpoint()
-        salt += 1
+        pairs = with_leaders(unsettled.where(F.col("held") > SMALL_BUCKET), n) if tried else with_leaders(unsettled, n)
+        if tried:
+            small = unsettled.where(F.col("held") <= SMALL_BUCKET)
+            other = small.select("bucket", F.col("node").alias("b"), F.col("root").alias("other_root"))
+            pairs = pairs.unionByName(small.join(other, "bucket").where("node < b AND root <> other_root").select(F.col("node").alias("a"), "b"))
+        fresh = pairs.distinct()
+        fresh = (fresh.join(tried, ["a", "b"], "left_anti") if tried else fresh).checkpoint()
+        links = linked(fresh).checkpoint()
+        if links.isEmpty():
+            break
+        roots = _joined_roots(roots, links)
         rooted = members.join(roots, "node", "left").select("bucket", "node", "held", F.coalesce("root", "node").alias("root"))
         apart = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
         unsettled = rooted.join(apart, "bucket").checkpoint()
-        small = unsettled.where(F.col("held") <= SMALL_BUCKET)
-        other = small.select("bucket", F.col("node").alias("b"), F.col("root").alias("other_root"))
-        pairs = small.join(other, "bucket").where("node < b AND root <> other_root").select(F.col("node").alias("a"), "b")
-        pairs = pairs.unionByName(with_first(unsettled.where(F.col("held") > SMALL_BUCKET), salt))
-        fresh = pairs.distinct().join(tried, ["a", "b"], "left_anti").checkpoint()
-        more = linked(fresh).checkpoint()
-        if more.isEmpty():
-            break
-        tried, links = tried.unionByName(fresh), links.unionByName(more)
+        tried, n = tried.unionByName(fresh) if tried else fresh, 4 * n
+    if roots is None:
+        roots = texts.select("node", F.col("node").alias("root")).limit(0)
 
     rooted = texts.join(roots, "node", "left").select("text_key", "owner", F.coalesce("root", "node").alias("root"))
     classes = rooted.groupBy("root").agg(F.min("owner").alias("class_id"), F.min_by("text_key", F.struct(F.col("owner").isNull(), "owner", "text_key")).alias("owner_key"))
