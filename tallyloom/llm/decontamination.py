@@ -108,10 +108,12 @@ class _Index:
 
     def runs(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int]]:
         begin, grams = windows(hashes, first, self.gram)
-        fits = np.zeros(len(hashes) + 2, np.int8)
+        fits = np.zeros(len(hashes) + 2, bool)
         fits[begin + 1] = self.sieve[grams & self.mask]
-        change = np.diff(fits)
-        low, high = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
+        edge = np.zeros(len(hashes) + 1, bool)
+        edge[first] = True
+        low = np.flatnonzero(fits[1:] & (~fits[:-1] | edge))
+        high = np.flatnonzero(fits[:-1] & (~fits[1:] | edge))
         long = high - low >= self.shortest - self.gram + 1
         yield from zip(low[long].tolist(), (high[long] + self.gram - 1).tolist())
 

@@ -63,7 +63,7 @@ def bag_signatures(row: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_r
         parts = []
         while (reaches := mine & (weight > low)).any():
             at = np.flatnonzero(reaches)
-            parts.append((mixed(shingle[at] + U64(level)), row[at], weight[at] - low, np.full(len(at), span)))
+            parts.append((mixed(shingle[at] + U64(level * 0xD1342543DE82EF95 % 2**64)), row[at], weight[at] - low, np.full(len(at), span)))
             low, span, level = low + span, max(1, low + span), level + 1
         key, r, above, span_of = (np.concatenate(p) for p in zip(*parts))
         time, step = np.zeros(len(key)), 0
@@ -160,10 +160,10 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     Equal texts are one text from the start.  Texts that share a bucket, the
     hash of one band of their signatures, are candidates.  Each is compared
     with one leading text of its bucket first, then in small buckets with all
-    texts that it is not yet joined to, and in larger ones with four times as
-    many leading texts in each round, until a round finds no new link.  So
-    most texts of a large group are settled by a few comparisons, and no
-    bucket has to fit in a task.
+    texts that it is not yet joined to.  In larger ones those outside the
+    bucket's main component are compared with four times as many leading texts
+    in each round, until a round finds no new link.  So most texts of a large
+    group are settled by a few comparisons, and no bucket has to fit in a task.
 
     Null and empty texts are alike; rows may repeat; a null id is never a
     class's smallest unless it is the only one.
@@ -188,14 +188,14 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
         return pairs.distinct()
 
     def with_leaders(held: DataFrame, n: int) -> DataFrame:
-        """Pairs of each text and up to ``n`` texts of its bucket."""
+        """Pairs of each text outside the main component of its bucket and up to ``n`` texts of the bucket."""
         turn = F.xxhash64("node", F.lit(n))
         leaders = held.groupBy("bucket", F.pmod(turn, F.lit(n)).alias("turn")).agg(F.min_by(F.struct("node", "root"), turn).alias("first"))
-        pairs = held.join(leaders.select("bucket", "first"), "bucket").where("root <> first.root")
+        pairs = held.where("NOT main").join(leaders.select("bucket", "first"), "bucket").where("root <> first.root")
         return pairs.select(F.least("node", "first.node").alias("a"), F.greatest("node", "first.node").alias("b"))
 
     # Every text is a component of its own at first.
-    unsettled, roots, tried, n = members.withColumn("root", F.col("node")), None, None, 1
+    unsettled, roots, tried, n = members.select("*", F.col("node").alias("root"), F.lit(False).alias("main")), None, None, 1
     while True:
         pairs = with_leaders(unsettled.where(F.col("held") > SMALL_BUCKET), n) if tried else with_leaders(unsettled, n)
         if tried:
@@ -209,8 +209,9 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
             break
         roots = _joined_roots(roots, links)
         rooted = members.join(roots, "node", "left").select("bucket", "node", "held", F.coalesce("root", "node").alias("root"))
-        apart = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
-        unsettled = rooted.join(apart, "bucket").checkpoint()
+        parts = rooted.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
+        apart = parts.groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("most"), F.count(F.lit(1)).alias("parts"))
+        unsettled = rooted.join(apart.where("parts > 1"), "bucket").withColumn("main", F.expr("root = most")).drop("most", "parts").checkpoint()
         tried, n = tried.unionByName(fresh) if tried else fresh, 4 * n
     if roots is None:
         roots = texts.select("node", F.col("node").alias("root")).limit(0)

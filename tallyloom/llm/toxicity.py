@@ -6,10 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.textwords import FOLDED, mixed, slices, split_words
+from tallyloom.session import stored
 from tallyloom.sources.tables import read_table
 
 U64 = np.uint64
@@ -35,7 +37,7 @@ def _pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 TEXT_START, ALONE = U64(1), U64(0)
 
 
-def _count_expressions(batches: Iterator[pa.RecordBatch], fold: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+def _count_expressions(batches: Iterator[pa.RecordBatch], fold: int = 5_000_000) -> Iterator[pa.RecordBatch]:
     """``expression, plain, toxic``: documents of either class that hold a word or a pair of words.
 
     Counts are folded over a few million expressions at a time.
@@ -48,8 +50,9 @@ def _count_expressions(batches: Iterator[pa.RecordBatch], fold: int = 2_000_000)
         columns = [found.view(np.int64), np.bincount(where, minlength=len(found)) - toxic, toxic]
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["expression", "plain", "toxic"])
 
-    for piece in slices(batches):
-        pairs, counts = _pairs(piece.column("text"))
+    unpack = zstandard.ZstdDecompressor().decompress
+    for piece in slices(batches, "packed"):
+        pairs, counts = _pairs(pa.array([unpack(t) for t in piece.column("packed").to_pylist()], pa.binary()))
         row = np.repeat(np.arange(len(counts)), counts)
         for found in (pairs, pairs & U64(0xFFFFFFFF)):
             _, once = np.unique(mixed(found) + mixed(row), return_index=True)
@@ -61,6 +64,13 @@ def _count_expressions(batches: Iterator[pa.RecordBatch], fold: int = 2_000_000)
         yield folded()
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pack = zstandard.ZstdCompressor().compress
+    for piece in slices(batches):
+        packed = [pack((t or "").encode()) for t in piece.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "packed"])
+
+
 _COLUMNS = ("plain", "toxic", "plain_followers", "toxic_followers", "ends")
 
 
@@ -149,15 +159,18 @@ class ToxicityModel:
         return (sums[at[1:]] - sums[at[:-1]]) / (counts + steady)
 
 
-def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """Fit the models to all rows of ``labelled(text, toxic)``, ``toxic`` being 0 or 1.
+def learn_toxicity(texts: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit the models to all rows of ``texts(doc_id, text)`` that ``labels(doc_id, toxic)`` names, ``toxic`` being 0 or 1.
 
+    Texts meet their labels compressed, as they are most of what is shuffled.
     Every word and pair of words is counted, in both classes, over all rows;
     what comes to the driver are the tables of fixed size that the counts
     fold into.
     """
+    packed = texts.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_pack, "doc_id long, packed binary")
     counts = (
-        labelled.select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("long").alias("toxic"))
+        packed.join(labels.hint("merge"), "doc_id")
+        .select("packed", F.col("toxic").cast("long").alias("toxic"))
         .mapInArrow(_count_expressions, "expression long, plain long, toxic long")
         .groupBy("expression")
         .agg(F.sum("plain").alias("plain"), F.sum("toxic").alias("toxic"))
@@ -215,8 +228,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic IN (0, 1)")
     texts = docs.select("doc_id", "text")
-    taught = texts.where(fold(F.col("doc_id")).between(1, 3)).join(known.where(fold(F.col("doc_id")).between(1, 3)), "doc_id")
-    ratios = likelihood_ratios(texts, learn_toxicity(taught)).checkpoint()
+    taught = fold(F.col("doc_id")).between(1, 3)
+    ratios = stored(likelihood_ratios(texts, learn_toxicity(texts.where(taught), known.where(taught))), "toxicity")
     slope, intercept = calibrate(ratios.where(fold(F.col("doc_id")) == 4).join(known, "doc_id"))
     score = 1 / (1 + F.exp(-(F.col("ratio") * slope + intercept)))
     return ratios.select(
