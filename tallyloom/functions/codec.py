@@ -10,6 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Well-formed UTF-8 with one character for each byte, as ISO-8859-1 reads it.
+_WELL_FORMED = (
+    r"[\x00-\x7F]|[\xC2-\xDF][\x80-\xBF]|\xE0[\xA0-\xBF][\x80-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}"
+    r"|\xED[\x80-\x9F][\x80-\xBF]|\xF0[\x90-\xBF][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3}|\xF4[\x80-\x8F][\x80-\xBF]{2}"
+)
 _SCI = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
 
 
@@ -40,7 +45,16 @@ def bytes_to_double(raw) -> Column:
 
 def utf8_text(raw) -> Column:
     """Decode UTF-8 bytes; every byte outside a valid sequence becomes U+FFFD."""
-    return F.make_valid_utf8(_col(raw).cast("string"))
+    text = _col(raw).cast("string")
+    # Characters, and single bytes that belong to none.
+    pieces = F.regexp_extract_all(F.decode(_col(raw), "ISO-8859-1"), F.lit(f"(?s){_WELL_FORMED}|."), F.lit(0))
+    one_by_one = F.transform(
+        pieces,
+        lambda p: F.when((F.length(p) == 1) & (p > F.lit("\x7f")), F.lit("\ufffd")).otherwise(
+            F.encode(p, "ISO-8859-1").cast("string")
+        ),
+    )
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.array_join(one_by_one, ""))
 
 
 def shortest_decimal(value) -> Column:
@@ -48,9 +62,15 @@ def shortest_decimal(value) -> Column:
     has at least one fractional digit (``3.5``, ``1.0``); null becomes ``null``.
 
     Spark prints doubles outside [1e-3, 1e7) in scientific form (``1.0E7``);
-    those are rewritten as plain decimals from the same digits.
+    those are rewritten as plain decimals from the same digits.  Some Java
+    versions print more digits than needed (2e23 as ``1.9999999999999998E23``);
+    texts of 17 digits are replaced by the first shorter one that reads back.
     """
-    s = _col(value).cast("double").cast("string")
+    v = _col(value).cast("double")
+    s = v.cast("string")
+    shorter = [F.replace(F.upper(F.format_string(f"%.{n}e", v)), F.lit("+"), F.lit("")) for n in range(1, 16)]
+    long = F.length(F.regexp_replace(F.regexp_replace(s, r"E.*$", ""), r"[^0-9]", "")) >= 17
+    s = F.when(long & s.contains("E"), F.coalesce(*(F.when(t.cast("double") == v, t) for t in shorter), s)).otherwise(s)
     sign = F.regexp_extract(s, _SCI, 1)
     digits = F.concat(
         F.regexp_extract(s, _SCI, 2),

@@ -328,13 +328,15 @@ def multi_get(
 
     The stored cells are semi-joined with the keys before versions are
     resolved, so only the requested rows are ranked; the key frame is shuffled
-    (or broadcast by AQE when its measured size is small).
+    (or broadcast by AQE when its measured size is small).  The cells found
+    are returned as they are, and the keys without any are added to them.
     """
     wanted = lookup_keys(keys)
     hits_in = cells.join(wanted, "row_key", "left_semi")
     hits = visible_cells(hits_in, policies, as_of, families).select(*CELL_COLS)
-    return wanted.join(hits, "row_key", "left").select(
-        *CELL_COLS, F.col("qualifier").isNotNull().alias("found")
+    missing = wanted.join(hits.select("row_key"), "row_key", "left_anti")
+    return hits.withColumn("found", F.lit(True)).unionByName(
+        missing.withColumn("found", F.lit(False)), allowMissingColumns=True
     )
 
 

@@ -54,10 +54,12 @@ def _last_per_label(favors: Column) -> Column:
         favors,
         lambda x, i: F.struct(x["label"].alias("label"), (-i).alias("neg_pos"), x["weight"].alias("weight")),
     )
-    srt = F.array_sort(tagged)
-    return F.filter(
-        srt, lambda x, i: (i == 0) | (F.element_at(srt, i)["label"] != x["label"])
-    )
+
+    def last_of_runs(srt: Column) -> Column:
+        return F.filter(srt, lambda x, i: (i == 0) | (F.element_at(srt, i)["label"] != x["label"]))
+
+    # The sorted list is bound once, as the element of a list; named twice, it would be sorted again for every pair.
+    return F.transform(F.array(F.array_sort(tagged)), last_of_runs)[0]
 
 
 def puts_to_cells(puts: DataFrame, family: str = FAVOR) -> DataFrame:

@@ -296,26 +296,10 @@ def _utc_instant(text: Column) -> Column:
 def duplicate_lines(log: DataFrame) -> DataFrame:
     """``file_name, line, copies`` for raw lines repeated within one file.
 
-    Two passes instead of shuffling every line's text: first the 64-bit
-    hashes of ``(file_name, line)`` are counted (partial aggregates, 16 bytes
-    per row through the shuffle); then only lines whose hash occurs twice or
-    more are read again and grouped by their actual text, so a hash collision
-    can never report a false copy.
+    One scan; every task folds its own repeats before the shuffle, so a line
+    that fills a file costs one row per task.
     """
-    key = F.xxhash64("file_name", "line").alias("_h")
-    repeated = (
-        log.select(key)
-        .groupBy("_h")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= 2)
-        .select("_h")
-    )
-    candidates = log.select("file_name", "line", key).join(repeated, "_h", "left_semi")
-    return (
-        candidates.groupBy("file_name", "line")
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") >= 2)
-    )
+    return log.groupBy("file_name", "line").agg(F.count(F.lit(1)).alias("copies")).where("copies >= 2")
 
 
 def rejected_line_rate(log: DataFrame) -> DataFrame:

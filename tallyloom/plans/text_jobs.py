@@ -38,7 +38,7 @@ def word_count_text_sink(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write the counts as ``word,cnt`` text lines; returns the written lines."""
     out_dir = out_dir or scratch_path(spark, "word-count-text")
     write_word_count_text(X.word_count(text_lines(spark, data_dir)), out_dir)
-    return spark.read.text(out_dir).select(F.col("value").alias("line"))
+    return spark.read.text(out_dir, lineSep="\n").select(F.col("value").alias("line"))
 
 
 def top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:

@@ -1,8 +1,9 @@
 """Text-file sources and the unquoted ``word,count`` text sink.
 
 Lines end at LF, CR or CRLF (Spark's line reader); invalid UTF-8 bytes become
-U+FFFD, as a Hadoop text reader decodes them; a byte-order mark at the start
-of a file is kept on its first line and removed by the tokenizer.
+U+FFFD, as a Hadoop text reader decodes them; the reader drops a byte-order
+mark at the start of a file.  Word counts end at LF alone, so that a token may
+hold any other line separator.
 """
 
 from __future__ import annotations
@@ -61,8 +62,8 @@ def write_word_count_text(counts: DataFrame, path: str, mode: str = "errorifexis
 
 def read_word_count_text(spark: SparkSession, path: str) -> DataFrame:
     """Read ``word,cnt`` lines written by :func:`write_word_count_text`."""
-    raw = spark.read.text(path)
+    raw = spark.read.text(path, lineSep="\n")
     return raw.select(
-        F.regexp_extract("value", r"^(.*),(-?\d+)$", 1).alias("word"),
-        F.regexp_extract("value", r"^(.*),(-?\d+)$", 2).cast("bigint").alias("cnt"),
+        F.regexp_extract("value", r"(?s)^(.*),(-?\d+)$", 1).alias("word"),
+        F.regexp_extract("value", r"(?s)^(.*),(-?\d+)$", 2).cast("bigint").alias("cnt"),
     )

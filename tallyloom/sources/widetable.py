@@ -16,7 +16,6 @@ table; choose the folder by creating the database with a location.
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,6 +111,7 @@ class WideTable:
         return rows.select(*self.spark.table(self.name).columns)
 
     def exists(self) -> bool:
+        self._end_exchange()
         return self.spark.catalog.tableExists(self.name)
 
     def require(self) -> "WideTable":
@@ -123,12 +123,11 @@ class WideTable:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
     # -- metadata --------------------------------------------------------
+    def _properties(self) -> dict[str, str]:
+        return {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()}
+
     def _property(self, key: str) -> str | None:
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()
-        for r in rows:
-            if r["key"] == key:
-                return r["value"]
-        return None
+        return self._properties().get(key)
 
     @property
     def policies(self) -> dict[str, FamilyPolicy]:
@@ -229,17 +228,39 @@ class WideTable:
         backup = self.spark.read.schema(BACKUP_SCHEMA).parquet(path)
         return self.append(backup.select(*C.CELL_COLS))
 
-    def compact(self, as_of: int, staging_name: str | None = None) -> None:
+    def compact(self, as_of: int) -> None:
         """Keep only the visible versions (with their ``seq``).
 
-        The new contents are written to a staging table first; the table is
-        then overwritten from it, never from itself, and the staging table is
-        dropped once the overwrite has succeeded.  Reads at ``as_of`` return
+        The new contents are written to a table beside this one, which then
+        takes its name; the old table is dropped last.  Whatever step fails,
+        the old or the new contents stand in full, and the next use of the
+        table ends the exchange (:meth:`exists`).  Reads at ``as_of`` return
         the same before and after.
         """
-        staging = staging_name or f"{self.name}__compacted_{uuid.uuid4().hex[:12]}"
+        self.require()
         kept = self.visible(as_of)
-        kept.select(*TABLE_COLUMNS).write.format("parquet").partitionBy("family").saveAsTable(staging)
-        columns = ", ".join(f"`{c}`" for c in self.spark.table(self.name).columns)
-        self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} SELECT {columns} FROM {staging}")
-        self.spark.sql(f"DROP TABLE {staging}")
+        made = WideTable.create(self.spark, self._beside("next"), self.policies, drop_existing=True, next_seq=self._next_seq())
+        for key, value in self._properties().items():
+            if key.startswith("tallyloom."):
+                self.spark.sql(f"ALTER TABLE {made.name} SET TBLPROPERTIES ({_sql_str(key)} = {_sql_str(value)})")
+        made._in_table_order(kept).write.insertInto(made.name)
+        self._rename(self.name, self._beside("old"))
+        self._rename(made.name, self.name)
+        self.spark.sql(f"DROP TABLE {self._beside('old')}")
+
+    def _beside(self, what: str) -> str:
+        return f"{self.name}__{what}"
+
+    def _rename(self, old: str, new: str) -> None:
+        self.spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
+
+    def _end_exchange(self) -> None:
+        """Finish what an interrupted :meth:`compact` began.
+
+        The table only gives up its name once its successor is complete.
+        """
+        there = self.spark.catalog.tableExists
+        if there(self._beside("old")):
+            if not there(self.name):
+                self._rename(self._beside("next"), self.name)
+            self.spark.sql(f"DROP TABLE {self._beside('old')}")

@@ -126,7 +126,8 @@ def start_event_time_traffic(
     hour windows.  The watermark trails the largest time seen by
     ``lateness``; a line older than the watermark is left out and the state
     of closed windows is dropped.  Every batch upserts the windows it changed
-    (one row per ``hour`` partition of ``output_dir``), so open windows are
+    (one row per ``hour`` partition of ``output_dir``, counted from the epoch
+    and so the same in every time zone), so open windows are
     visible with their figures so far.  Distinct counts are HyperLogLog++
     estimates, whose state is fixed-size per window.
     """
@@ -150,7 +151,7 @@ def start_event_time_traffic(
         .select(
             F.col("window.start").alias("window_start"),
             "pv", "ip", "uv",
-            F.date_format(F.col("window.start"), "yyyyMMddHH").alias("hour"),
+            F.floor(F.unix_seconds("window.start") / 3600).cast("string").alias("hour"),
         )
     )
     return _start(per_hour, "update", partition_upsert(output_dir, ["hour"]), checkpoint_dir,

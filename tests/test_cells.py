@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators import cells as C
 from tallyloom.plans import cell_jobs as CJ
 from tallyloom.sources.tables import FamilyPolicy
-from conftest import assert_same, duck_rows, rows_of
+from comparing import assert_same, duck_rows, rows_of
 
 TABLES = ["cell_store", "column_families", "cell_backup", "lookup_keys", "raw_cells"]
 

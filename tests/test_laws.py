@@ -10,7 +10,7 @@ from tallyloom.plans import cell_jobs as CJ
 from tallyloom.plans import text_jobs as XJ
 from tallyloom.plans import traffic_jobs as TJ
 from tallyloom.plans.common import stored_table
-from conftest import rows_of
+from comparing import rows_of
 
 
 def test_scan_flatten_scan_round_trip(spark, sf_dir):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators import text as X
 from tallyloom.plans import text_jobs as XJ
 from tallyloom.plans.common import scratch_database
-from conftest import rows_of
+from comparing import rows_of
 
 SCHEMA = "line_id bigint, file_name string, line string"
 A = [(0, "shelf000/vol_00000.txt", "the cat the"), (1, "shelf000/vol_00000.txt", "")]

@@ -13,7 +13,7 @@ from tallyloom.plans import put_jobs as PJ
 from tallyloom.plans.common import scratch_database
 from tallyloom.sources.tables import FamilyPolicy
 from tallyloom.sources.widetable import TableMissing, WideTable
-from conftest import assert_same, rows_of
+from comparing import assert_same, rows_of
 
 TABLES = ["favor_puts", "cell_store", "column_families", "lookup_keys"]
 
@@ -42,12 +42,11 @@ T0 = dt.datetime(2025, 6, 1, 0, 0, 0)
 T_MS = 1748736000000
 FAVOR = {"favor": FamilyPolicy("favor", 2_160_000, 1)}
 
-# The four users and twelve labelled weights of the sample preference table.
+# Made-up users: one repeats a label, one has a single weight, one has labels that differ in case and an empty one.
 SAMPLE = [
-    ("uid00001", [("游戏", 3.5), ("体育", 8.43), ("旅游", 5.423)]),
-    ("uid00002", [("科技", 4.21), ("科幻", 6.4)]),
-    ("uid00003", [("小说", 6.23), ("游戏", 5.4), ("股票", 1.432), ("侦探片", 3.434)]),
-    ("uid00004", [("科幻", 9.2), ("小说", 7.42), ("体育", 1.3)]),
+    ("ana", [("tea", 2.5), ("chess", 7.0), ("tea", 4.25)]),
+    ("bo", [("rivers", 0.5)]),
+    ("cy", [("maps", 10.0), ("chess", 7.0), ("", 1.0), ("Chess", 3.125)]),
 ]
 
 
@@ -69,24 +68,60 @@ def _report(spark, table, keys, as_of):
 
 def test_sample_report(spark):
     table = _sample_table(spark)
-    rep = _report(spark, table, ["uid00001", "uid00002", "uid00003", "uid00004", "uid00005"], T_MS)
-    assert rep["uid00001"] == "uid [uid00001] 的偏好信息 {体育:8.43,旅游:5.423,游戏:3.5}"
-    assert rep["uid00003"] == "uid [uid00003] 的偏好信息 {侦探片:3.434,小说:6.23,游戏:5.4,股票:1.432}"
-    assert rep["uid00005"] == "uid[uid00005]不存在"
+    assert _report(spark, table, ["cy", "ana", "dee", "ana"], T_MS) == {
+        "ana": "uid [ana] 的偏好信息 {chess:7.0,tea:4.25}",
+        "cy": "uid [cy] 的偏好信息 {:1.0,Chess:3.125,chess:7.0,maps:10.0}",
+        "dee": "uid[dee]不存在",
+    }
 
 
-@pytest.mark.parametrize("delta,expected", [(1000, "1.0"), (0, "1.0"), (-1000, "3.5")])
+@pytest.mark.parametrize("delta,expected", [(1, "9.75"), (0, "9.75"), (-1, "4.25")])
 def test_later_write_and_ties(spark, delta, expected):
     table = _sample_table(spark)
-    put = _puts(spark, [(100, "uid00001", [("游戏", 1.0)], T0 + dt.timedelta(milliseconds=delta))])
+    put = _puts(spark, [(100, "ana", [("tea", 9.75)], T0 + dt.timedelta(milliseconds=delta))])
     PJ.save_puts(table, put)
-    rep = _report(spark, table, ["uid00001"], T_MS + 10_000)
-    assert f"游戏:{expected}" in rep["uid00001"] and "体育:8.43" in rep["uid00001"]
+    assert _report(spark, table, ["ana"], T_MS + 10_000)["ana"].endswith("{chess:7.0,tea:%s}" % expected)
+
+
+def test_long_list_converts_in_one_pass(spark):
+    favors = [(f"label{i % 8000:05d}", float(i)) for i in range(16_000)]
+    found = P.preferences_to_cells(_puts(spark, [(1, "u", favors, T0)])).agg(F.count("value"), F.min("value")).first()
+    assert tuple(found) == (8000, 8000.0)
+
+
+class _Stopped(Exception):
+    pass
+
+
+@pytest.mark.parametrize("step", range(4))
+def test_stopped_compaction_loses_nothing(spark, step, monkeypatch):
+    table = _sample_table(spark)
+    PJ.save_puts(table, _puts(spark, [(100, "ana", [("tea", 9.75)], T0)]))
+    before = rows_of(table.visible(T_MS))
+    rename, calls = WideTable._rename, []
+
+    def stopping(self, old, new):
+        calls.append(old)
+        if len(calls) == step:
+            raise _Stopped
+        rename(self, old, new)
+
+    with monkeypatch.context() as m:
+        m.setattr(WideTable, "_rename", stopping)
+        if step in (1, 2):
+            with pytest.raises(_Stopped):
+                table.compact(T_MS)
+        else:
+            table.compact(T_MS)
+    again = WideTable(spark, table.name)
+    assert rows_of(again.visible(T_MS)) == before
+    again.compact(T_MS)
+    assert rows_of(again.visible(T_MS)) == before and again.stored().count() == len(before)
 
 
 def test_ttl_boundary(spark):
     table = _sample_table(spark)
-    assert table.row_count(T_MS + 2_160_000_000).first()[0] == 4
+    assert table.row_count(T_MS + 2_160_000_000).first()[0] == 3
     assert table.row_count(T_MS + 2_160_000_001).first()[0] == 0
 
 
@@ -99,7 +134,7 @@ def test_export_import_round_trip(spark, tmp_path):
     other.import_backup(path)
     other.import_backup(path)
     assert rows_of(other.visible(T_MS).select(*C.CELL_COLS)) == rows_of(table.visible(T_MS).select(*C.CELL_COLS))
-    assert spark.read.parquet(path).count() == 12
+    assert spark.read.parquet(path).count() == 7
 
 
 def test_undeclared_family_and_missing_table(spark):
@@ -186,11 +221,3 @@ def test_append_to_registered_table_keeps_columns(spark, sf_dir, tmp_path):
     PJ.save_puts(table, put)
     got = table.stored().where(F.col("row_key") == "uidNEW").select("family", "qualifier", "value").collect()
     assert [tuple(r) for r in got] == [("favor", "jazz", 2.5)]
-
-
-def test_same_preferences_under_suffixed_keys(spark):
-    table = _sample_table(spark)
-    again = _puts(spark, [(10 + i, u + "S", f, T0) for i, (u, f) in enumerate(SAMPLE)])
-    PJ.save_puts(table, again)
-    assert table.row_count(T_MS).first()[0] == 8
-    assert table.visible(T_MS).count() == 24

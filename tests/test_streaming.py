@@ -6,7 +6,7 @@ from __future__ import annotations
 from tallyloom.operators import text as X
 from tallyloom.operators import traffic as T
 from tallyloom.streaming import jobs as S
-from conftest import rows_of
+from comparing import rows_of
 
 SCHEMA = "line_id bigint, file_name string, line string"
 

@@ -7,7 +7,7 @@ import pytest
 from tallyloom.operators import text as X
 from tallyloom.plans import text_jobs as XJ
 from tallyloom.sources.textfiles import read_word_count_text, write_word_count_text
-from conftest import assert_same, rows_of
+from comparing import assert_same, rows_of
 
 CASES = [
     ("tokenize_words", XJ.tokenize_words, XJ.TOKENIZE_WORDS_SQL),
@@ -98,3 +98,10 @@ def test_approx_top_words_within_bounds(spark, sf_dir):
             assert w in got
     for w, est in got.items():
         assert counts[w] >= c20 - 0.001 * n and abs(est - counts[w]) <= 0.001 * n
+
+
+def test_counts_of_tokens_with_line_separators_read_back(spark, tmp_path):
+    rows = [("a\u2028b", 1), ("c\u0085", 2), ("d\re", 3), ("x,y", 4), ("", 5)]
+    path = str(tmp_path / "counts")
+    write_word_count_text(spark.createDataFrame(rows, "word string, cnt bigint"), path)
+    assert rows_of(read_word_count_text(spark, path)) == sorted(rows, key=repr)

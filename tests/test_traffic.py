@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators import traffic as T
 from tallyloom.plans import traffic_jobs as TJ
-from conftest import assert_same, rows_of
+from comparing import assert_same, rows_of
 
 CASES = [
     ("traffic_stats", TJ.traffic_stats, TJ.TRAFFIC_STATS_SQL),
