@@ -100,10 +100,10 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _promising(least: float):
     """``a, b`` of the pairs whose sketches (a byte of each signature component) leave ``least`` possible.
 
-    A pair of that similarity falls 5 standard deviations short once in three million times.
+    A pair of that similarity falls 4 standard deviations short once in thirty thousand times.
     """
     size = BANDS * BAND_SIZE
-    enough = size * least - 5 * np.sqrt(size * least * (1 - least))
+    enough = size * least - 4 * np.sqrt(size * least * (1 - least))
 
     def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,8 +161,8 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     hash of one band of their signatures, are candidates.  Each is compared
     with one leading text of its bucket first, then in small buckets with all
     texts that it is not yet joined to.  In larger ones those outside the
-    bucket's main component are compared with four times as many leading texts
-    in each round, until a round finds no new link.  So most texts of a large
+    bucket's main component are compared with twice as many leading texts in
+    each round, until a round finds no new link.  So most texts of a large
     group are settled by a few comparisons, and no bucket has to fit in a task.
 
     Null and empty texts are alike; rows may repeat; a null id is never a
@@ -212,7 +212,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
         parts = rooted.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
         apart = parts.groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("most"), F.count(F.lit(1)).alias("parts"))
         unsettled = rooted.join(apart.where("parts > 1"), "bucket").withColumn("main", F.expr("root = most")).drop("most", "parts").checkpoint()
-        tried, n = tried.unionByName(fresh) if tried else fresh, 4 * n
+        tried, n = tried.unionByName(fresh) if tried else fresh, 2 * n
     if roots is None:
         roots = texts.select("node", F.col("node").alias("root")).limit(0)
 

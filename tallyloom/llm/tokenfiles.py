@@ -35,6 +35,8 @@ HEADER = struct.Struct("<4sB3xIQQQq")
 FILE_TOKENS = 4 << 20
 #: Distinct words whose token ids a worker keeps.
 KEPT_WORDS = 400_000
+#: Marks that never join the letters before them to one piece.
+CLOSING = "!#$%&)*,-./:;=?]}"
 
 
 class EliasFano:
@@ -117,9 +119,10 @@ def unpack_block(block: bytes) -> tuple[list[int | None], EliasFano, np.ndarray]
 class TextEncoder:
     """Token ids of texts by a tokenizer file of the ``tokenizers`` library.
 
-    ``by_word`` is for tokenizers that drop white space, so that a text's ids
-    are those of its words, one after the other.  The ids of words seen
-    before are then reused; texts repeat few words many times.
+    ``by_word`` is for tokenizers that drop white space, lower-case ASCII and
+    part letters from punctuation, so that a text's ids are those of its words
+    and their parts, one after the other.  The ids of parts seen before are
+    then reused; texts repeat few of them many times.
     """
 
     def __init__(self, path: str, by_word: bool):
@@ -138,8 +141,8 @@ class TextEncoder:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()
-        fresh = dict(zip(new := [w for w in distinct if w not in self.known], self._encode_words(new)))
-        of_word = [self.known.get(w) or fresh.get(w, ()) for w in distinct]
+        fresh = self._encode_words([w for w in distinct if w not in self.known])
+        of_word = [self.known[w] if w in self.known else fresh[w] for w in distinct]
         if len(self.known) < KEPT_WORDS:
             self.known.update(fresh)
         sizes = np.fromiter(map(len, of_word), np.int64, len(of_word))
@@ -149,9 +152,25 @@ class TextEncoder:
         at = split.offsets.to_numpy() - split.offsets[0].as_py()
         return ids, np.diff(upto[at])
 
-    def _encode_words(self, words: list[str]) -> Iterator[tuple[int, ...]]:
-        for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False):
-            yield tuple(e.ids)
+    def _encode_words(self, words: list[str]) -> dict[str, tuple[int, ...]]:
+        """Ids of ``words``, and of the parts they were put together from."""
+        parts = {w: _parts(w) for w in words}
+        new = list({p for ps in parts.values() for p in ps if p not in self.known})
+        ids = {p: tuple(e.ids) for p, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
+        for w, (core, tail) in parts.items():
+            if tail:
+                ids[w] = (ids[core] if core in ids else self.known[core]) + (ids[tail] if tail in ids else self.known[tail])
+            elif w not in ids:
+                ids[w] = ids[core] if core in ids else self.known[core]
+        return ids
+
+
+def _parts(word: str) -> tuple[str, str]:
+    """Letters in lower case and the punctuation after them; any other word stays as it is."""
+    core = word.rstrip(CLOSING)
+    if not core.isalpha():
+        return word, ""
+    return core.lower() if core.isascii() else core, word[len(core) :]
 
 
 def _flat(rows: list) -> np.ndarray:
