@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.textwords import FOLDED, Words, mixed, rolling, slices, split_words, windows
@@ -19,8 +19,10 @@ SHINGLE_WORDS = 5
 #: Texts of a similarity of 0.8 agree in all 5 components of at least one of
 #: 25 bands with a chance of 1 - (1 - 0.8**5)**25 = 0.99995.
 BANDS, BAND_SIZE = 25, 5
-#: Texts in one bucket up to which all those not yet linked are compared.
-SMALL_BUCKET = 32
+#: Components of the finer signatures, which tell similarities of 0.75 and 0.8 apart.
+FINE_SIZE = 1024
+#: Texts whose finer signatures are compared at a time.
+BLOCK = 256
 
 
 def shingle_bags(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,13 +99,23 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "buckets", "sketch"])
 
 
-def _promising(least: float):
-    """``a, b`` of the pairs whose sketches (a byte of each signature component) leave ``least`` possible.
+def _sign_finely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece in slices(batches):
+        for part in (piece.slice(low, BLOCK) for low in range(0, piece.num_rows, BLOCK)):
+            signature = bag_signatures(*shingle_bags(split_words(part.column("text"), FOLDED)), part.num_rows, FINE_SIZE)
+            fine = pa.array([row.tobytes() for row in signature.astype(np.uint8)], pa.binary())
+            yield pa.RecordBatch.from_arrays([part.column("node"), fine], ["node", "fine"])
 
-    A pair of that similarity falls 4 standard deviations short once in thirty thousand times.
-    """
+
+def _margin(size: int, least: float) -> float:
+    """Equal components that a pair of similarity ``least`` misses or exceeds its mean by once in thirty thousand times."""
+    return 4 * np.sqrt(size * least * (1 - least))
+
+
+def _promising(least: float):
+    """``a, b`` of the pairs whose sketches (a byte of each signature component) leave ``least`` possible."""
     size = BANDS * BAND_SIZE
-    enough = size * least - 4 * np.sqrt(size * least * (1 - least))
+    enough = size * least - _margin(size, least)
 
     def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,6 +126,40 @@ def _promising(least: float):
     return filtered
 
 
+def _promising_in_blocks(least: float):
+    """``a, b`` of the pairs between two blocks of texts whose finer signatures leave ``least`` possible.
+
+    Of the texts of one component that are beyond doubt similar to a text,
+    the most similar one stands for all.
+    """
+    enough, sure = (FINE_SIZE * least + side * _margin(FINE_SIZE, least) for side in (-1, 1))
+
+    def unpacked(block: pa.ListScalar) -> list[np.ndarray]:
+        rows = block.values
+        fine = np.frombuffer(b"".join(rows.field("fine").to_pylist()), np.uint8).reshape(-1, FINE_SIZE)
+        return [rows.field("node").to_numpy(), rows.field("root").to_numpy(), fine]
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found_a, found_b = [], []
+            for outside, block in zip(batch.column("outside"), batch.column("block")):
+                nodes, roots, fine = unpacked(block)
+                for node, root, mine in zip(*unpacked(outside)):
+                    equal = np.count_nonzero(fine == mine, axis=1)
+                    near = np.flatnonzero((equal >= enough) & (roots != root))
+                    near = near[np.argsort(-equal[near], kind="stable")]
+                    certain = near[equal[near] >= sure]
+                    _, best = np.unique(roots[certain], return_index=True)
+                    open_ones = near[len(certain) :]
+                    kept = np.concatenate([certain[best], open_ones[~np.isin(roots[open_ones], roots[certain])]])
+                    found_a.append(np.minimum(nodes[kept], node))
+                    found_b.append(np.maximum(nodes[kept], node))
+            if found_a:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(f)) for f in (found_a, found_b)], ["a", "b"])
+
+    return compared
+
+
 def _similar(least: float):
     """``a, b`` of the pairs whose bags of shingles have a weighted Jaccard similarity of ``least`` or more."""
 
@@ -131,10 +177,8 @@ def _similar(least: float):
     return verify
 
 
-def _joined_roots(roots: DataFrame | None, links: DataFrame) -> DataFrame:
+def _joined_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
     """``node, root`` once ``links`` join the components that ``roots`` names."""
-    if roots is None:
-        return component_roots(links).checkpoint()
     for end in "ab":
         of_end = roots.select(F.col("node").alias(end), F.col("root").alias("_root"))
         links = links.join(of_end, end, "left").withColumn(end, F.coalesce("_root", end)).drop("_root")
@@ -159,11 +203,13 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
     Equal texts are one text from the start.  Texts that share a bucket, the
     hash of one band of their signatures, are candidates.  Each is compared
-    with one leading text of its bucket first, then in small buckets with all
-    texts that it is not yet joined to.  In larger ones those outside the
-    bucket's main component are compared with twice as many leading texts in
-    each round, until a round finds no new link.  So most texts of a large
-    group are settled by a few comparisons, and no bucket has to fit in a task.
+    with the leading text of its bucket first: the one that meets most others
+    in all of its buckets, as the original of many edited copies does.  Texts
+    that this leaves outside the main component of a bucket are then compared
+    with all others of the bucket by finer signatures, in blocks of bounded
+    size, and pairs that may be similar by their whole texts.  So most texts
+    of a large group are settled by a few comparisons, no link within a bucket
+    is passed over, and no bucket has to fit in a task.
 
     Null and empty texts are alike; rows may repeat; a null id is never a
     class's smallest unless it is the only one.
@@ -175,46 +221,38 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
     placed = texts.select("node", F.explode("buckets").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
-    members = stored(placed.join(shared, "bucket"), "buckets")
+    met = F.sum("held").over(Window.partitionBy("node"))  # a text has one row for each band
+    members = stored(placed.join(shared, "bucket").withColumn("met", met), "buckets")
     wanted = texts.join(members.select("node").distinct(), "node").select("node", "text_key", F.col("owner").alias("doc_id"))
     same_row = rows["text_key"].eqNullSafe(wanted["text_key"]) & rows["doc_id"].eqNullSafe(wanted["doc_id"])
     bodies = stored(rows.join(wanted, same_row).select("node", "text"), "candidates")
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        for column, table, keep in (("sketch", texts, _promising), ("text", bodies, _similar)):
-            a, b = (table.select(F.col("node").alias(c), F.col(column).alias(f"{column}_{c}")) for c in "ab")
-            both = pairs.join(a, "a").join(b, "b").select("a", "b", f"{column}_a", f"{column}_b")
-            pairs = both.mapInArrow(keep(least), "a long, b long")
-        return pairs.distinct()
-
-    def with_leaders(held: DataFrame, n: int) -> DataFrame:
-        """Pairs of each text outside the main component of its bucket and up to ``n`` texts of the bucket."""
-        turn = F.xxhash64("node", F.lit(n))
-        leaders = held.groupBy("bucket", F.pmod(turn, F.lit(n)).alias("turn")).agg(F.min_by(F.struct("node", "root"), turn).alias("first"))
-        pairs = held.where("NOT main").join(leaders.select("bucket", "first"), "bucket").where("root <> first.root")
-        return pairs.select(F.least("node", "first.node").alias("a"), F.greatest("node", "first.node").alias("b"))
-
-    # Every text is a component of its own at first.
-    unsettled, roots, tried, n = members.select("*", F.col("node").alias("root"), F.lit(False).alias("main")), None, None, 1
-    while True:
-        pairs = with_leaders(unsettled.where(F.col("held") > SMALL_BUCKET), n) if tried else with_leaders(unsettled, n)
-        if tried:
-            small = unsettled.where(F.col("held") <= SMALL_BUCKET)
-            other = small.select("bucket", F.col("node").alias("b"), F.col("root").alias("other_root"))
-            pairs = pairs.unionByName(small.join(other, "bucket").where("node < b AND root <> other_root").select(F.col("node").alias("a"), "b"))
-        fresh = pairs.distinct()
-        fresh = (fresh.join(tried, ["a", "b"], "left_anti") if tried else fresh).checkpoint()
-        links = linked(fresh).checkpoint()
-        if links.isEmpty():
-            break
-        roots = _joined_roots(roots, links)
-        rooted = members.join(roots, "node", "left").select("bucket", "node", "held", F.coalesce("root", "node").alias("root"))
-        parts = rooted.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
-        apart = parts.groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("most"), F.count(F.lit(1)).alias("parts"))
-        unsettled = rooted.join(apart.where("parts > 1"), "bucket").withColumn("main", F.expr("root = most")).drop("most", "parts").checkpoint()
-        tried, n = tried.unionByName(fresh) if tried else fresh, 2 * n
-    if roots is None:
-        roots = texts.select("node", F.col("node").alias("root")).limit(0)
+    def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
+        a, b = (table.select(F.col("node").alias(c), F.col(column).alias(f"{column}_{c}")) for c in "ab")
+        return pairs.join(a, "a").join(b, "b").select("a", "b", f"{column}_a", f"{column}_b")
+
+    def links_of(pairs: DataFrame) -> DataFrame:
+        return with_both(pairs, bodies, "text").mapInArrow(_similar(least), "a long, b long").checkpoint()
+
+    leaders = members.groupBy("bucket").agg(F.max_by("node", F.struct("met", F.xxhash64("node"))).alias("leader"))
+    led = members.join(leaders, "bucket").where("node <> leader")
+    led = led.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+    roots = component_roots(links_of(with_both(led, texts, "sketch").mapInArrow(_promising(least), "a long, b long"))).checkpoint()
+
+    rooted = members.join(roots, "node", "left").select("bucket", "node", "held", F.coalesce("root", "node").alias("root"))
+    parts = rooted.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
+    apart = parts.groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("parts"))
+    unsettled = rooted.join(apart.where("parts > 1").drop("parts"), "bucket").checkpoint()
+    fine = bodies.join(unsettled.select("node").distinct(), "node").mapInArrow(_sign_finely, "node long, fine binary")
+    placed_finely = stored(unsettled.join(fine, "node"), "unsettled")
+
+    def blocks(held: DataFrame, name: str) -> DataFrame:
+        number = F.pmod(F.xxhash64("node"), F.ceil(F.col("held") / BLOCK))
+        return held.groupBy("bucket", number.alias("number")).agg(F.collect_list(F.struct("node", "root", "fine")).alias(name)).drop("number")
+
+    facing = blocks(placed_finely.where("root <> main"), "outside").join(blocks(placed_finely, "block"), "bucket")
+    near = facing.select("outside", "block").mapInArrow(_promising_in_blocks(least), "a long, b long").distinct()
+    roots = _joined_roots(roots, links_of(near))
 
     rooted = texts.join(roots, "node", "left").select("text_key", "owner", F.coalesce("root", "node").alias("root"))
     classes = rooted.groupBy("root").agg(F.min("owner").alias("class_id"), F.min_by("text_key", F.struct(F.col("owner").isNull(), "owner", "text_key")).alias("owner_key"))
