@@ -7,6 +7,10 @@ Commands
   UV of the hourly files ``LOG_DIR/HH.txt``, one line per hour.
 - ``table-count TABLE [--as-of MS]``, ``table-export TABLE PATH [--as-of MS]``,
   ``table-import TABLE PATH``: row count, backup and restore of a wide table.
+- ``table-put TABLE PUTS [--rejected DIR]``: write the preference puts of a
+  Parquet folder (``put_id, uid, favors, written_at``) into a wide table.
+- ``table-get TABLE KEY... [--family F] [--as-of MS]``: one report line for
+  each key, with its cells of the family.
 - ``job NAME DATA_DIR [--out DIR]``: any job of ``tallyloom.plans`` by name
   over ``DATA_DIR/<table>.parquet``; shows the result or writes it as Parquet.
 """
@@ -20,8 +24,11 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.operators import cells as C
 from tallyloom.operators import text as X
 from tallyloom.operators import traffic as T
+from tallyloom.operators.puts import FAVOR
+from tallyloom.plans.put_jobs import save_puts
 from tallyloom.sources.textfiles import hourly_log_scan, text_lines_scan, write_word_count_text
 from tallyloom.sources.widetable import WideTable
 
@@ -70,6 +77,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     ti.add_argument("table")
     ti.add_argument("path")
 
+    tp = sub.add_parser("table-put")
+    tp.add_argument("table")
+    tp.add_argument("puts")
+    tp.add_argument("--rejected", default=None)
+
+    tg = sub.add_parser("table-get")
+    tg.add_argument("table")
+    tg.add_argument("keys", nargs="+")
+    tg.add_argument("--family", default=FAVOR)
+    tg.add_argument("--as-of", type=int, default=None)
+
     jb = sub.add_parser("job")
     jb.add_argument("name")
     jb.add_argument("data_dir")
@@ -99,6 +117,14 @@ def main(argv: Sequence[str] | None = None) -> int:
         WideTable(spark, args.table).export(args.path, args.as_of or _now_ms())
     elif args.command == "table-import":
         WideTable(spark, args.table).import_backup(args.path)
+    elif args.command == "table-put":
+        save_puts(WideTable(spark, args.table), spark.read.parquet(args.puts), args.rejected)
+    elif args.command == "table-get":
+        table = WideTable(spark, args.table)
+        keys = spark.createDataFrame([(k,) for k in args.keys], "row_key string")
+        found = C.multi_get(table.stored(), keys, table.policies, args.as_of or _now_ms(), [args.family])
+        for row in C.preference_report(found).orderBy("row_key").toLocalIterator():
+            print(row["report"])
     elif args.command == "job":
         result = _job(args.name)(spark, args.data_dir)
         if args.out:

@@ -148,10 +148,10 @@ def visible_cells(
     and ranking after gives the same set and lets the scan skip expired data.
     """
     families = list(families)
+    if unknown := sorted(set(families) - set(policies)):
+        raise ValueError(f"column family not declared: {', '.join(unknown)}")
     scoped = select_family(cells, families)
     pol = {f: p for f, p in policies.items() if not families or f in families}
-    if not pol:
-        return scoped.where(F.lit(False))
     live = expire_cells(scoped, policies, as_of)
     limit = max(p.max_versions for p in pol.values())
     return newest_versions(live, _max_versions_expr(policies), limit)
@@ -234,37 +234,32 @@ def family_stats(
 ) -> DataFrame:
     """Per declared family: versions, cells, expired, visible, rows, min_ts, max_ts.
 
-    One scan and one shuffle on the cell key.  A single window ordered by
-    ``ts`` then ``seq`` (both descending) marks, with ``lag`` and a running
-    sum, the first row of each version (copies are adjacent), the first row
-    of each timestamp (the collapsed version) and the timestamp's rank; the
-    per-family figures are then plain conditional counts.
+    Copies of a version fold in every task before the shuffle on the whole
+    version, so a cell with a long history is spread over tasks.  Only
+    versions that can be visible are ranked: live ones, cut to the family's
+    limit before they are shuffled.
     """
-    live = live_predicate(policies, as_of)
-    w = Window.partitionBy(*CELL_KEY).orderBy(F.desc("ts"), F.desc("seq"))
-    prev_ts, prev_seq = F.lag("ts").over(w), F.lag("seq").over(w)
-    first_of_ts = prev_ts.isNull() | (prev_ts != F.col("ts"))
-    marked = (
-        check_families(cells.select(*CELL_KEY, "ts", "seq"), policies)
-        .withColumn("_new_version", first_of_ts | (prev_seq != F.col("seq")))
-        .withColumn("_first_of_ts", first_of_ts)
-        .withColumn("_first_of_cell", prev_ts.isNull())
-        .withColumn("_ts_rank", F.sum(first_of_ts.cast("int")).over(
-            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    )
-    visible = live & F.col("_first_of_ts") & (F.col("_ts_rank") <= _max_versions_expr(policies))
-    stats = marked.groupBy("family").agg(
-        F.count(F.when(F.col("_new_version"), F.lit(1))).alias("versions"),
-        F.count(F.when(F.col("_first_of_cell"), F.lit(1))).alias("cells"),
-        F.count(F.when(F.col("_new_version") & ~live, F.lit(1))).alias("expired"),
-        F.count(F.when(visible, F.lit(1))).alias("visible"),
-        F.count_distinct(F.when(visible, F.col("row_key"))).alias("rows"),
+    checked = check_families(cells.select(*CELL_KEY, "ts", "seq"), policies)
+    per_cell = checked.distinct().groupBy(*CELL_KEY).agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.count_if(~live_predicate(policies, as_of)).alias("expired"),
         F.min("ts").alias("min_ts"),
         F.max("ts").alias("max_ts"),
     )
-    # Both sides hold one row per declared family (bounded by the policy check).
+    stats = per_cell.groupBy("family").agg(
+        F.sum("versions").alias("versions"),
+        F.count(F.lit(1)).alias("cells"),
+        F.sum("expired").alias("expired"),
+        F.min("min_ts").alias("min_ts"),
+        F.max("max_ts").alias("max_ts"),
+    )
+    seen = visible_cells(cells.select(*CELL_KEY, "ts", "seq"), policies, as_of).groupBy("family", "row_key")
+    shown = seen.agg(F.count(F.lit(1)).alias("n")).groupBy("family").agg(
+        F.sum("n").alias("visible"), F.count(F.lit(1)).alias("rows")
+    )
+    # All sides hold one row per declared family (bounded by the policy check).
     fams = family_frame(spark, policies).select("family")
-    out = fams.join(F.broadcast(stats), "family", "left")
+    out = fams.join(F.broadcast(stats), "family", "left").join(F.broadcast(shown), "family", "left")
 
     def z(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)

@@ -34,7 +34,10 @@ def save_puts(
 ) -> int:
     """Write valid puts into ``table`` as one write; rejected puts go to
     ``rejected_dir`` with their reason (an existing folder is an error unless
-    another ``rejected_mode`` is given).  Returns the write number used."""
+    another ``rejected_mode`` is given).  A table without the family of the
+    puts is an error, whatever the puts hold.  Returns the write number used."""
+    if P.FAVOR not in table.policies:
+        raise ValueError(f"column family not declared: {P.FAVOR}")
     if rejected_dir is not None:
         P.rejected_puts(puts).write.mode(rejected_mode).parquet(rejected_dir)
     batch = P.collapse_write_batch(P.puts_to_cells(puts))

@@ -32,6 +32,7 @@ def hourly_log_scan(
     hours of every given folder: ``day, hour, line``.
 
     Only the named files are read; a missing file is an error.  The hour
+    ``*`` stands for every hour that a folder has a file of.  The hour
     comes from the file name and the day from its folder name, never from
     the time written inside a line.
     """

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
+
 from tallyloom.cli import main
 from tallyloom.sources.textfiles import read_word_count_text
 
@@ -48,3 +52,28 @@ def test_table_commands(spark, tmp_path, capsys):
     other = WideTable.create(spark, f"{db}.restored", favor)
     assert main(["table-import", f"{db}.restored", backup]) == 0
     assert other.visible(10).count() == 2
+
+
+def test_put_and_get_from_the_command_line(spark, tmp_path, capsys):
+    from tallyloom.plans.common import scratch_database
+    from tallyloom.sources.tables import FamilyPolicy
+    from tallyloom.sources.widetable import WideTable
+
+    db = scratch_database(spark, "cli_puts")
+    WideTable.create(spark, f"{db}.prefs", {"favor": FamilyPolicy("favor", None, 1)})
+    puts = str(tmp_path / "puts")
+    # Made-up puts for the test.
+    spark.createDataFrame(
+        [(1, "kim", [("maps", 1.5), ("tea", 2.0)], dt.datetime(2025, 6, 1)), (2, None, [("tea", 1.0)], dt.datetime(2025, 6, 1))],
+        "put_id bigint, uid string, favors array<struct<label:string,weight:double>>, written_at timestamp_ntz",
+    ).write.parquet(puts)
+    rejected = str(tmp_path / "rejected")
+    assert main(["table-put", f"{db}.prefs", puts, "--rejected", rejected]) == 0
+    assert [r["reason"] for r in spark.read.parquet(rejected).collect()] == ["null_uid"]
+    capsys.readouterr()
+    assert main(["table-get", f"{db}.prefs", "kim", "lou"]) == 0
+    lines = capsys.readouterr().out.strip().splitlines()
+    assert "maps:1.5,tea:2.0" in lines[0] and "lou" in lines[1]
+    WideTable.create(spark, f"{db}.other", {"meta": FamilyPolicy("meta", None, 1)})
+    with pytest.raises(ValueError, match="not declared"):
+        main(["table-put", f"{db}.other", puts])
