@@ -127,35 +127,43 @@ def _promising(least: float):
 
 
 def _promising_in_blocks(least: float):
-    """``a, b`` of the pairs between two blocks of texts whose finer signatures leave ``least`` possible.
+    """``a, b, equal`` of the pairs between two blocks of texts whose finer signatures leave ``least`` possible.
 
-    Of the texts of one component that are beyond doubt similar to a text,
-    the most similar one stands for all.
+    ``a`` is a text outside the main component of the blocks' bucket, and
+    ``equal`` the number of equal components.  Of the texts of one component
+    that are beyond doubt similar to a text, the most similar one stands for
+    all.  A pair that shares several buckets belongs to the first of them.
     """
     enough, sure = (FINE_SIZE * least + side * _margin(FINE_SIZE, least) for side in (-1, 1))
 
     def unpacked(block: pa.ListScalar) -> list[np.ndarray]:
         rows = block.values
-        fine = np.frombuffer(b"".join(rows.field("fine").to_pylist()), np.uint8).reshape(-1, FINE_SIZE)
-        return [rows.field("node").to_numpy(), rows.field("root").to_numpy(), fine]
+        fine, places = (
+            np.frombuffer(b"".join(rows.field(name).to_pylist()), kind).reshape(len(rows), -1)
+            for name, kind in (("fine", "u1"), ("places", ">u4"))
+        )
+        return [rows.field("node").to_numpy(), rows.field("root").to_numpy(), fine, places]
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found_a, found_b = [], []
-            for outside, block in zip(batch.column("outside"), batch.column("block")):
-                nodes, roots, fine = unpacked(block)
-                for node, root, mine in zip(*unpacked(outside)):
+            found: list[tuple[np.ndarray, ...]] = []
+            for bucket, main, outside, block in zip(*(batch.column(c) for c in ("bucket", "main", "outside", "block"))):
+                nodes, roots, fine, places = unpacked(block)
+                here, main = bucket.as_py() & 0xFFFFFFFF, main.as_py()
+                for node, root, mine, my_places in zip(*unpacked(outside)):
                     equal = np.count_nonzero(fine == mine, axis=1)
-                    near = np.flatnonzero((equal >= enough) & (roots != root))
+                    # Two texts outside the main component meet twice.
+                    near = np.flatnonzero((equal >= enough) & (roots != root) & ((roots == main) | (nodes > node)))
                     near = near[np.argsort(-equal[near], kind="stable")]
                     certain = near[equal[near] >= sure]
                     _, best = np.unique(roots[certain], return_index=True)
                     open_ones = near[len(certain) :]
                     kept = np.concatenate([certain[best], open_ones[~np.isin(roots[open_ones], roots[certain])]])
-                    found_a.append(np.minimum(nodes[kept], node))
-                    found_b.append(np.maximum(nodes[kept], node))
-            if found_a:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(f)) for f in (found_a, found_b)], ["a", "b"])
+                    first_shared = my_places[(places[kept] == my_places).argmax(1)]
+                    kept = kept[first_shared == here]
+                    found.append((np.full(len(kept), node), nodes[kept], equal[kept]))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(f)) for f in zip(*found)], ["a", "b", "equal"])
 
     return compared
 
@@ -177,12 +185,18 @@ def _similar(least: float):
     return verify
 
 
-def _joined_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
-    """``node, root`` once ``links`` join the components that ``roots`` names."""
+def _between_roots(links: DataFrame, roots: DataFrame) -> DataFrame:
+    """``links`` with ``root_a, root_b``, the components of their ends; those within one component are left out."""
     for end in "ab":
         of_end = roots.select(F.col("node").alias(end), F.col("root").alias("_root"))
-        links = links.join(of_end, end, "left").withColumn(end, F.coalesce("_root", end)).drop("_root")
-    higher = component_roots(links).select(F.col("node").alias("root"), F.col("root").alias("top"))
+        links = links.join(of_end, end, "left").withColumn(f"root_{end}", F.coalesce("_root", end)).drop("_root")
+    return links.where("root_a <> root_b")
+
+
+def _joined_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``node, root`` once ``links`` join the components that ``roots`` names."""
+    between = _between_roots(links, roots).select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+    higher = component_roots(between).select(F.col("node").alias("root"), F.col("root").alias("top"))
     moved = roots.join(higher, "root", "left").select("node", F.coalesce("top", "root").alias("root"))
     fresh = higher.join(roots, higher["root"] == roots["node"], "left_anti").select(F.col("root").alias("node"), F.col("top").alias("root"))
     return moved.unionByName(fresh).checkpoint()
@@ -207,16 +221,18 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     in all of its buckets, as the original of many edited copies does.  Texts
     that this leaves outside the main component of a bucket are then compared
     with all others of the bucket by finer signatures, in blocks of bounded
-    size, and pairs that may be similar by their whole texts.  So most texts
-    of a large group are settled by a few comparisons, no link within a bucket
-    is passed over, and no bucket has to fit in a task.
+    size.  Pairs that may be similar are compared by their whole texts: the
+    most promising one of each text first, then those that still lie between
+    two classes.  So most texts of a large group are settled by a few
+    comparisons, no link within a bucket is passed over, and no bucket has to
+    fit in a task.
 
     Null and empty texts are alike; rows may repeat; a null id is never a
     class's smallest unless it is the only one.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
     signed = stored(rows.mapInArrow(_sign, "doc_id long, text_key binary, buckets array<long>, sketch binary"), "signatures")
-    texts = signed.groupBy("text_key").agg(F.min("doc_id").alias("owner"), F.first("buckets").alias("buckets"), F.first("sketch").alias("sketch"))
+    texts = signed.groupBy("text_key").agg(F.min("doc_id").alias("owner"), F.first("buckets").alias("buckets"), F.first("sketch").alias("sketch"), F.count(F.lit(1)).alias("copies"))
     texts = stored(texts.select(F.monotonically_increasing_id().alias("node"), "*"), "texts")
 
     placed = texts.select("node", F.explode("buckets").alias("bucket"))
@@ -244,34 +260,43 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     apart = parts.groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("parts"))
     unsettled = rooted.join(apart.where("parts > 1").drop("parts"), "bucket").checkpoint()
     fine = bodies.join(unsettled.select("node").distinct(), "node").mapInArrow(_sign_finely, "node long, fine binary")
-    placed_finely = stored(unsettled.join(fine, "node"), "unsettled")
+    low_bits = F.expr("unhex(array_join(transform(buckets, b -> right(lpad(hex(b), 16, '0'), 8)), ''))")
+    marked = stored(fine.join(texts.select("node", low_bits.alias("places")), "node"), "fine-signatures")
 
     def blocks(held: DataFrame, name: str) -> DataFrame:
         number = F.pmod(F.xxhash64("node"), F.ceil(F.col("held") / BLOCK))
-        return held.groupBy("bucket", number.alias("number")).agg(F.collect_list(F.struct("node", "root", "fine")).alias(name)).drop("number")
+        members = F.collect_list(F.struct("node", "root", "fine", "places")).alias(name)
+        return held.join(marked, "node").groupBy("bucket", "main", number.alias("number")).agg(members).drop("number")
 
-    facing = blocks(placed_finely.where("root <> main"), "outside").join(blocks(placed_finely, "block"), "bucket")
-    near = facing.select("outside", "block").mapInArrow(_promising_in_blocks(least), "a long, b long").distinct()
-    roots = _joined_roots(roots, links_of(near))
+    facing = blocks(unsettled.where("root <> main"), "outside").join(blocks(unsettled, "block").drop("main"), "bucket")
+    near = facing.select("bucket", "main", "outside", "block").mapInArrow(_promising_in_blocks(least), "a long, b long, equal long").checkpoint()
+    first = near.groupBy("a").agg(F.max_by("b", F.struct("equal", "b")).alias("b"))
+    roots = _joined_roots(roots, links_of(first))
+    roots = _joined_roots(roots, links_of(_between_roots(near.select("a", "b"), roots).select("a", "b")))
 
-    rooted = texts.join(roots, "node", "left").select("text_key", "owner", F.coalesce("root", "node").alias("root"))
-    classes = rooted.groupBy("root").agg(F.min("owner").alias("class_id"), F.min_by("text_key", F.struct(F.col("owner").isNull(), "owner", "text_key")).alias("owner_key"))
-    keyed = rooted.join(classes, "root").select("text_key", "class_id", "owner_key")
-    found = signed.select("doc_id", "text_key").join(keyed, "text_key")
-    sizes = found.groupBy("owner_key").agg(F.count(F.lit(1)).alias("class_size"))
-    return found.join(sizes, "owner_key").select("doc_id", "text_key", "class_id", "owner_key", "class_size")
+    rooted = texts.join(roots, "node", "left").select("text_key", "owner", "copies", F.coalesce("root", "node").alias("root"))
+    classes = rooted.groupBy("root").agg(
+        F.min("owner").alias("class_id"),
+        F.min_by("text_key", F.struct(F.col("owner").isNull(), "owner", "text_key")).alias("owner_key"),
+        F.sum("copies").alias("class_size"),
+    )
+    keyed = rooted.join(classes, "root").select("text_key", "class_id", "owner_key", "class_size")
+    return signed.select("doc_id", "text_key").join(keyed, "text_key").select("doc_id", "text_key", "class_id", "owner_key", "class_size")
 
 
 def one_of_each(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one row of each near-duplicate class, that of the smallest ``doc_id``."""
     found = near_duplicates(docs, **options)
-    owners = found.select(F.col("class_id").alias("_id"), F.col("owner_key").alias("_key")).distinct()
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (text_key() == F.col("_key"))
-    kept = docs.join(owners, same)
+    owners = found.where(F.col("text_key") == F.col("owner_key")).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
+    owners = owners.select(_row_key("text_key").alias("_row")).distinct()
+    kept = docs.select(_row_key(text_key()).alias("_row"), F.struct(*(f"`{c}`" for c in docs.columns)).alias("row")).join(owners, "_row")
     # Rows that repeat one id and text: any of them, whole.
-    names = [f"`{c}`" for c in docs.columns]
-    one = kept.groupBy("_id", "_key").agg(F.first(F.struct(*names)).alias("row"))
-    return one.select("row.*")
+    return kept.groupBy("_row").agg(F.first("row").alias("row")).select("row.*")
+
+
+def _row_key(text: Column | str) -> Column:
+    """One value, never null, for the id and the text of a row."""
+    return F.concat(text, F.coalesce(F.col("doc_id").cast("long").cast("string"), F.lit("")).cast("binary"))
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
