@@ -15,9 +15,10 @@ from tallyloom.session import stored
 from tallyloom.sources.tables import read_table
 
 U64 = np.uint64
-#: Sizes of the model's tables.  Words and pairs share places in them by hash,
-#: so a model is equally large whatever it was learned from.
-WORD_PLACES, PAIR_PLACES = 1 << 18, 1 << 20
+#: The most frequent expressions, whose weights every task holds; the weights of others are joined.
+HELD = 1 << 20
+#: Bits of a filter that drops most expressions without a weight before they are shuffled.
+FILTER_BITS = 1 << 26
 DISCOUNT = 0.75
 #: Bins of the calibration histogram over log-likelihood ratios from -LIMIT to LIMIT.
 BINS, LIMIT = 4000, 2.0
@@ -35,12 +36,13 @@ def _pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 #: Stands before the first word of a text, and before a word counted by itself.
 TEXT_START, ALONE = U64(1), U64(0)
+LOW = U64(0xFFFFFFFF)
 
 
 def _count_expressions(batches: Iterator[pa.RecordBatch], fold: int = 5_000_000) -> Iterator[pa.RecordBatch]:
     """``expression, plain, toxic``: documents of either class that hold a word or a pair of words.
 
-    Counts are folded over a few million expressions at a time.
+    The start of a text counts as a word, as it stands before one.  Counts are folded over a few million expressions at a time.
     """
     held: list[tuple[np.ndarray, np.ndarray]] = []
 
@@ -54,9 +56,10 @@ def _count_expressions(batches: Iterator[pa.RecordBatch], fold: int = 5_000_000)
     for piece in slices(batches, "packed"):
         pairs, counts = _pairs(pa.array([unpack(t) for t in piece.column("packed").to_pylist()], pa.binary()))
         row = np.repeat(np.arange(len(counts)), counts)
-        for found in (pairs, pairs & U64(0xFFFFFFFF)):
-            _, once = np.unique(mixed(found) + mixed(row), return_index=True)
-            held.append((found[once], piece.column("toxic").to_numpy()[row[once]]))
+        starts = pairs >> U64(32) == TEXT_START
+        for found, of in ((pairs, row), (pairs & LOW, row), (pairs[starts] >> U64(32), row[starts])):
+            _, once = np.unique(mixed(found) + mixed(of), return_index=True)
+            held.append((found[once], piece.column("toxic").to_numpy()[of[once]]))
         if sum(len(h[0]) for h in held) > fold:
             yield folded()
             held = []
@@ -71,125 +74,186 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "packed"])
 
 
+def _filter(expressions: DataFrame) -> np.ndarray:
+    """Bits in which :func:`_may_hold` finds every ``expression`` of the table, and few others."""
+    places = expressions.selectExpr(f"(shiftrightunsigned(expression, 31) ^ expression) & {FILTER_BITS - 1} AS place")
+    words = places.groupBy(F.expr("shiftright(place, 6)").alias("at")).agg(F.expr("bit_or(shiftleft(1L, CAST(place & 63 AS INT)))").alias("bits"))
+    found = words.toArrow()
+    bits = np.zeros(FILTER_BITS // 64, U64)
+    bits[found["at"].to_numpy()] = found["bits"].to_numpy().view(U64)
+    return bits
+
+
+def _may_hold(bits: np.ndarray, expressions: np.ndarray) -> np.ndarray:
+    place = (expressions >> U64(31) ^ expressions) & U64(FILTER_BITS - 1)
+    return bits[place >> U64(6)] >> (place & U64(63)) & U64(1) == 1
+
+
 _COLUMNS = ("plain", "toxic", "plain_followers", "toxic_followers", "ends")
 
 
-def _pair_place(pairs: np.ndarray) -> np.ndarray:
-    return mixed(pairs) % U64(PAIR_PLACES)
-
-
-def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold the counts of distinct expressions into the tables of words and of pairs."""
-    words = np.zeros((len(_COLUMNS), WORD_PLACES))
-    pairs = np.zeros((len(_COLUMNS), PAIR_PLACES))
-    for batch in batches:
-        found = batch.column("expression").to_numpy().view(U64)
-        counts = [batch.column(c).to_numpy() for c in ("plain", "toxic")]
-        first, second = ((x % U64(WORD_PLACES)).astype(np.int64) for x in (found >> U64(32), found & U64(0xFFFFFFFF)))
-        alone = found >> U64(32) == ALONE
-        place = _pair_place(found[~alone]).astype(np.int64)
-        words[4] += np.bincount(second[~alone], minlength=WORD_PLACES)
-        for c, n in enumerate(counts):
-            words[c] += np.bincount(second[alone], n[alone], WORD_PLACES)
-            words[2 + c] += np.bincount(first[~alone], n[~alone] > 0, WORD_PLACES)
-            # A pair met once tells no more than its words do.
-            pairs[c] += np.bincount(place, np.where(sum(counts) > 1, n, 0)[~alone], PAIR_PLACES)
-    for kind, table in enumerate((words, pairs)):
-        used = np.flatnonzero(table.any(0))
-        places = [pa.array(np.full(len(used), kind, np.int32)), pa.array(used.astype(np.int32))]
-        yield pa.RecordBatch.from_arrays([*places, *(pa.array(r[used].astype(np.int64)) for r in table)], ["kind", "place", *_COLUMNS])
-
-
-def _differs(counts: list[np.ndarray], sizes: list[float], least: float) -> np.ndarray:
-    """Where the likelihood-ratio statistic of the classes' counts against one common rate exceeds ``least``."""
-    both, whole = counts[0] + counts[1], sum(sizes)
-    g = np.zeros(len(both))
-    for n, size in zip(counts, sizes):
-        g += 2 * n * np.log(np.where(n > 0, n, 1) / np.where(n > 0, both * size / max(whole, 1), 1))
+def _word_figures(counts: DataFrame, mentioned: np.ndarray) -> DataFrame:
+    """``word`` and ``_COLUMNS`` of the words in the filter ``mentioned``.
+
+    Besides the documents of either class these are the distinct words that
+    follow it there, and the distinct pairs of either class that end in it.
+    """
+    held = counts.sparkSession.sparkContext.broadcast(mentioned)
+
+    def figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = batch.column("expression").to_numpy().view(U64)
+            plain, toxic = (batch.column(c).to_numpy() for c in ("plain", "toxic"))
+            first, second, none = found >> U64(32), found & LOW, np.zeros(len(found), np.int64)
+            alone, one = first == ALONE, none + 1
+            for word, rows, columns in (
+                (second, alone, (plain, toxic, none, none, none)),
+                (first, ~alone, (none, none, plain > 0, toxic > 0, none)),
+                (second, ~alone, (none, none, none, none, one)),
+            ):
+                rows = rows & _may_hold(held.value, word)
+                yield pa.RecordBatch.from_arrays([pa.array(c[rows].astype(np.int64)) for c in (word, *columns)], ["word", *_COLUMNS])
+
+    schema = "word long, " + ", ".join(f"{c} long" for c in _COLUMNS)
+    return counts.mapInArrow(figures, schema).groupBy("word").agg(*(F.sum(c).alias(c) for c in _COLUMNS))
+
+
+def _differs(sizes: dict[str, int], least: float) -> Column:
+    """Whether the likelihood-ratio statistic of the classes' counts against one common rate exceeds ``least``."""
+    g = F.lit(0.0)
+    for c, size in sizes.items():
+        expected = F.log(F.col("plain") + F.col("toxic")) + float(np.log(max(size, 1) / max(sum(sizes.values()), 1)))
+        g += F.when(F.col(c) > 0, 2 * F.col(c) * (F.log(c) - expected)).otherwise(0.0)
     return g > least
 
 
-class ToxicityModel:
-    """Two bigram models, of ordinary and of toxic text, with one common lowest level.
+def learn_toxicity(texts: DataFrame, labels: DataFrame, least: float = 15.0) -> DataFrame:
+    """``expression, documents, weight``: what words and pairs of words add to a text's log-likelihood ratio of toxic to ordinary.
 
-    Counts are of documents, so that one long text does not speak for its
-    class.  A word after another has the discounted share of their pair; what
-    the discount frees goes to the word's own discounted share in the class,
-    and what that frees to the share of all distinct pairs, of either class,
-    that end in the word.  An expression whose counts do not tell the classes
-    apart beyond chance (``least`` of the likelihood-ratio statistic) passes
-    all of its mass on to the level below.
-    """
+    Learned from all rows of ``texts(doc_id, text)`` that
+    ``labels(doc_id, toxic)`` names, ``toxic`` being 0 or 1; texts meet their
+    labels compressed, as they are most of what is shuffled.
+
+    The weights are those of two bigram models, of ordinary and of toxic text,
+    with one common lowest level.  Counts are of documents, so that one long
+    text does not speak for its class.  A word after another has the
+    discounted share of their pair; what the discount frees goes to the word's
+    own discounted share in the class, and what that frees to the share of all
+    distinct pairs, of either class, that end in the word.  An expression whose
+    counts do not tell the classes apart beyond chance (``least`` of the
+    likelihood-ratio statistic) passes all of its mass on to the level below,
+    where it is the same for both classes: it has no weight and no row here.
+    The weight of a pair comes on top of its second word's.
 
-    def __init__(self, words: pa.Table, pairs: pa.Table, least: float = 15.0):
-        def table(source: pa.Table, column: str, places: int) -> np.ndarray:
-            out = np.zeros(places)
-            out[source["place"].to_numpy()] = source[column].to_numpy()
-            return out
-
-        ends = table(words, "ends", WORD_PLACES)
-        shared = (ends + 0.5) / (ends.sum() + 0.5 * WORD_PLACES)
-        own = [table(words, c, WORD_PLACES) for c in ("plain", "toxic")]
-        sizes = [float(n.sum()) for n in own]
-        telling = _differs(own, sizes, least)
-        self.words = []
-        for n, size in zip(own, sizes):
-            freed = DISCOUNT * np.count_nonzero(n) / max(size, 1)
-            self.words.append(np.where(telling, np.maximum(n - DISCOUNT, 0) / max(size, 1) + freed * shared, shared).astype(np.float32))
-        self.before = [n.astype(np.float32) for n in own]
-        self.followers = [table(words, f"{c}_followers", WORD_PLACES).astype(np.float32) for c in ("plain", "toxic")]
-        self.pairs = [table(pairs, c, PAIR_PLACES).astype(np.float32) for c in ("plain", "toxic")]
-        self.telling_pairs = _differs([p.astype(float) for p in self.pairs], sizes, least)
-
-    def ratio(self, texts: pa.Array, steady: int = 10) -> np.ndarray:
-        """Log-likelihood ratio of toxic to ordinary text per word, drawn to 0 in texts of few words."""
-        pairs, counts = _pairs(texts)
-        first, second = (pairs >> U64(32)) % U64(WORD_PLACES), (pairs & U64(0xFFFFFFFF)) % U64(WORD_PLACES)
-        both = _pair_place(pairs)
-        telling = np.flatnonzero(self.telling_pairs[both])
-        logs = []
-        for word, before, followers, pair in zip(self.words, self.before, self.followers, self.pairs):
-            p = word[second]
-            n = np.maximum(before[first[telling]], 1)
-            freed = np.clip(DISCOUNT * followers[first[telling]] / n, 0.01, 1)
-            p[telling] = np.minimum(np.maximum(pair[both[telling]] - DISCOUNT, 0) / n, 1) + freed * p[telling]
-            logs.append(np.log(p))
-        sums = np.concatenate([[0], np.cumsum(logs[1] - logs[0], dtype=np.float64)])
-        at = np.concatenate([[0], np.cumsum(counts)])
-        return (sums[at[1:]] - sums[at[:-1]]) / (counts + steady)
-
-
-def learn_toxicity(texts: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit the models to all rows of ``texts(doc_id, text)`` that ``labels(doc_id, toxic)`` names, ``toxic`` being 0 or 1.
-
-    Texts meet their labels compressed, as they are most of what is shuffled.
-    Every word and pair of words is counted, in both classes, over all rows;
-    what comes to the driver are the tables of fixed size that the counts
-    fold into.
+    Every expression is judged by its own counts, however many there are.
     """
     packed = texts.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_pack, "doc_id long, packed binary")
-    counts = (
+    counts = stored(
         packed.join(labels.hint("merge"), "doc_id")
         .select("packed", F.col("toxic").cast("long").alias("toxic"))
         .mapInArrow(_count_expressions, "expression long, plain long, toxic long")
         .groupBy("expression")
-        .agg(F.sum("plain").alias("plain"), F.sum("toxic").alias("toxic"))
+        .agg(F.sum("plain").alias("plain"), F.sum("toxic").alias("toxic")),
+        "expressions",
     )
-    schema = "kind int, place int, " + ", ".join(f"{c} long" for c in _COLUMNS)
-    tables = counts.mapInArrow(_placed, schema).groupBy("kind", "place").agg(*(F.sum(c).alias(c) for c in _COLUMNS)).toArrow()
-    kind = tables["kind"].to_numpy()
-    return ToxicityModel(tables.filter(pa.array(kind == 0)), tables.filter(pa.array(kind == 1)))
+    first, second = F.shiftrightunsigned("expression", 32), F.col("expression").bitwiseAND(F.lit(int(LOW)))
+    is_word, is_pair = (first == int(ALONE)) & (second != int(TEXT_START)), first != int(ALONE)
+    classes = ("plain", "toxic")
+    whole = counts.agg(
+        *(F.coalesce(F.sum(F.when(is_word, F.col(c))), F.lit(0)).alias(c) for c in classes),
+        *(F.count_if(is_word & (F.col(c) > 0)).alias(f"{c}_words") for c in classes),
+        F.count_if(is_word).alias("words"),
+        F.count_if(is_pair).alias("pairs"),
+    ).first()
+    differs = _differs({c: whole[c] for c in classes}, least)
+    # A pair met once tells no more than its words do.
+    telling = counts.where((is_word | is_pair & (F.col("plain") + F.col("toxic") > 1)) & differs)
+    mentioned = _filter(telling.select(F.explode(F.array(first, second)).alias("expression")))
+
+    shared = (F.col("ends") + 0.5) / (whole["pairs"] + 0.5 * max(whole["words"], 1))
+    own = {
+        c: F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / max(whole[c], 1) + DISCOUNT * whole[f"{c}_words"] / max(whole[c], 1) * shared
+        for c in classes
+    }
+    words = stored(
+        _word_figures(counts, mentioned)
+        .withColumn("telling", differs & (F.col("word") != int(TEXT_START)))
+        .select("*", *(F.when(F.col("telling"), own[c]).otherwise(shared).alias(f"{c}_share") for c in classes))
+        .withColumn("word_weight", F.when(F.col("telling"), F.log("toxic_share") - F.log("plain_share")).otherwise(0.0)),
+        "words",
+    )
+
+    before = words.select(F.col("word").alias("first"), *(F.greatest(c, F.lit(1)).alias(f"{c}_before") for c in classes), "plain_followers", "toxic_followers")
+    after = words.select(F.col("word").alias("second"), "plain_share", "toxic_share", "word_weight")
+
+    def chance(c: str) -> Column:
+        n = F.col(f"{c}_before")
+        freed = F.greatest(F.lit(0.01), F.least(F.lit(1.0), DISCOUNT * F.col(f"{c}_followers") / n))
+        return F.least(F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / n, F.lit(1.0)) + freed * F.col(f"{c}_share")
+
+    documents = (F.col("plain") + F.col("toxic")).alias("documents")
+    pairs = (
+        telling.where(is_pair)
+        .select("*", first.alias("first"), second.alias("second"))
+        .join(before, "first")
+        .join(after, "second")
+        .select("expression", documents, (F.log(chance("toxic")) - F.log(chance("plain")) - F.col("word_weight")).alias("weight"))
+    )
+    alone = words.where("telling").select(F.col("word").alias("expression"), documents, F.col("word_weight").alias("weight"))
+    return stored(alone.union(pairs), "weights")
 
 
-def likelihood_ratios(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id, ratio`` of every row of ``docs``; a text without words has the ratio 0."""
-    held = docs.sparkSession.sparkContext.broadcast(model)
+def likelihood_ratios(docs: DataFrame, weights: DataFrame, steady: int = 10, held: int = HELD) -> DataFrame:
+    """``doc_id, ratio`` of every row of ``docs``: log-likelihood ratio of toxic to ordinary text per word.
+
+    Texts of few words are drawn to 0, and a text without words has the ratio
+    0.  Tasks hold the weights of up to ``held`` of the most frequent
+    expressions and join the others.
+    """
+    spark = docs.sparkSession
+    often = F.floor(F.log2("documents") * 8)
+    least, total = 1 << 20, 0
+    for step, n in sorted(weights.groupBy(often).count().collect(), reverse=True):
+        total += n
+        if total > held:
+            break
+        least = step
+    frequent = weights.where(often >= least).select("expression", "weight").toArrow()
+    expressions = frequent["expression"].to_numpy().view(U64)
+    order = np.argsort(expressions)
+    # The last entry ends every search.
+    known = np.append(expressions[order], ~U64(0)), np.append(frequent["weight"].to_numpy()[order], 0.0)
+    model = spark.sparkContext.broadcast((_filter(weights), *known))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, expressions, weight = model.value
         for piece in slices(batches):
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(held.value.ratio(piece.column("text")))], ["doc_id", "ratio"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(score, "doc_id long, ratio double")
+            pairs, counts = _pairs(piece.column("text"))
+            row = np.tile(np.repeat(np.arange(len(counts)), counts), 2)
+            found = np.concatenate([pairs, pairs & LOW])
+            kept = np.flatnonzero(_may_hold(bits, found))
+            found, row = found[kept], row[kept]
+            at = np.searchsorted(expressions, found)
+            here = expressions[at] == found
+            sums = np.bincount(row[here], weight[at[here]], len(counts)).astype(float)
+            found, row = found[~here], row[~here]
+            ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(counts)))])
+            others = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found[np.argsort(row, kind="stable")].view(np.int64)))
+            yield pa.RecordBatch.from_arrays(
+                [piece.column("doc_id"), pa.array(counts.astype(np.int64)), pa.array(sums), others], ["doc_id", "words", "sum", "others"]
+            )
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    scored = texts.mapInArrow(score, "doc_id long, words long, sum double, others array<long>")
+    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "toxicity")
+    others = (
+        scored.select("row", F.explode("others").alias("expression"))
+        .join(weights.where(often < least), "expression")
+        .groupBy("row")
+        .agg(F.sum("weight").alias("more"))
+    )
+    ratio = (F.col("sum") + F.coalesce("more", F.lit(0.0))) / (F.col("words") + steady)
+    return scored.join(others, "row", "left").select("doc_id", ratio.alias("ratio"))
 
 
 def calibrate(scored: DataFrame) -> tuple[float, float]:
@@ -229,7 +293,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic IN (0, 1)")
     texts = docs.select("doc_id", "text")
     taught = fold(F.col("doc_id")).between(1, 3)
-    ratios = stored(likelihood_ratios(texts, learn_toxicity(texts.where(taught), known.where(taught))), "toxicity")
+    ratios = likelihood_ratios(texts, learn_toxicity(texts.where(taught), known.where(taught)))
     slope, intercept = calibrate(ratios.where(fold(F.col("doc_id")) == 4).join(known, "doc_id"))
     score = 1 / (1 + F.exp(-(F.col("ratio") * slope + intercept)))
     return ratios.select(

@@ -167,6 +167,20 @@ def test_toxicity_finds_held_out_rude_texts(spark):
     assert len(none) == 3 and all(0 <= r["score"] <= 1 for r in none)
 
 
+def test_toxicity_tells_a_rare_insult_from_words_with_similar_hashes(spark):
+    # Made-up texts; "grumbleknot" stands in for an insult.  The hashes of the other four words end in the same 18 bits.
+    alike = ["v123549", "v2120529", "v2135470", "v2168970"]
+    texts = [f"{prose(i, 80, 100_000)} {'grumbleknot' if i % 4 == 0 else alike[i // 4 % 4]} {prose(-i - 1, 9, 100_000)}" for i in range(600)]
+    docs, labels = documents(spark, texts), spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(600)], "doc_id long, toxic int")
+    held = [r for r in toxicity.score_toxicity(docs, labels).collect() if r["held_out"]]
+    assert held and all(r["predicted"] == int(r["doc_id"] % 4 == 0) for r in held)
+
+    weights = toxicity.learn_toxicity(docs, labels)
+    assert weights.count() > 3
+    in_tasks, joined = (by_id(toxicity.likelihood_ratios(docs, weights, held=n)) for n in (1 << 20, 0))
+    assert len(joined) == 600 and all(abs(r["ratio"] - joined[i]["ratio"]) < 1e-9 for i, r in in_tasks.items())
+
+
 def test_mix_meets_its_targets(spark, odd):
     texts = [prose(i, 1 + i * 7 % 90) for i in range(300)]
     docs = documents(spark, texts + [None, ""]).drop("size")
