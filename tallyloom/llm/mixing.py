@@ -50,10 +50,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, pas
 
 
 def schedule_slots(targets: DataFrame, slots: int) -> DataFrame:
-    """``source_no, block, position``: which source each slot of the mix reads, and its how-manieth block.
+    """``source_no, blocks, block, position``: which source each slot of the mix reads, and which of its ``blocks``.
 
     Slot ``i`` is the point ``i * GOLDEN`` modulo 1; the source whose interval
     of cumulative targets holds the point fills the slot with its next block.
+    Sources too small to meet a point have one slot each after all others.
     """
     spark = targets.sparkSession
     upto = F.sum("target").over(Window.orderBy("source_no"))
@@ -72,8 +73,11 @@ def schedule_slots(targets: DataFrame, slots: int) -> DataFrame:
         .select("source_no", "position", F.lit(1).alias("one"))
     )
     ranked = running_totals(dealt, [F.col("source_no"), F.col("position")], "one")
-    first = ranked.groupBy("source_no").agg(F.min("rank").alias("first_rank"))
-    return ranked.join(first, "source_no").select("source_no", (F.col("rank") - F.col("first_rank")).alias("block"), "position")
+    given = ranked.groupBy("source_no").agg(F.min("rank").alias("first_rank"), F.count("rank").alias("blocks"))
+    met = ranked.join(given, "source_no").select("source_no", "blocks", (F.col("rank") - F.col("first_rank")).alias("block"), "position")
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    missed = targets.where("target > 0").join(given, "source_no", "left_anti")
+    return met.union(missed.select("source_no", one, none, F.col("source_no") + slots))
 
 
 def mix_sources(
@@ -91,9 +95,11 @@ def mix_sources(
     which row (``rank, pass, from_word, words``) to read.
 
     The documents of a source are shuffled by a hash of their id and laid end
-    to end, up to ``passes`` times; this row of words is cut into blocks of
-    ``block_words`` and ends at the source's target (:func:`source_targets`).
-    :func:`schedule_slots` puts the blocks of all sources in turn.
+    to end, up to ``passes`` times; this row of words ends at the source's
+    target (:func:`source_targets`).  :func:`schedule_slots` deals slots of
+    about ``block_words`` to the sources, and each source's row is cut into as
+    many equal blocks as it was given slots: every slot reads one block, and
+    what no slot reads is not in the mix.
 
     Null texts have no words and no piece; null is a source of its own, null
     or repeated ids are rows like others, and an empty table gives two empty
@@ -109,53 +115,66 @@ def mix_sources(
     ordered = running_totals(rows, order, "size").checkpoint()
     sizes = ordered.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, share, passes).checkpoint()
+    slots = targets.agg(F.sum(F.ceil(F.col("target") / block_words))).first()[0] or 0
+    schedule = schedule_slots(targets, slots).checkpoint()
     key = [ordered["source"].eqNullSafe(targets["source"])]
     placed = ordered.join(targets, key).drop(targets["source"]).withColumn("offset", F.col("before") - F.col("start"))
 
-    slots = targets.agg(F.sum(F.ceil(F.col("target") / block_words))).first()[0] or 0
-    schedule = schedule_slots(targets, slots)
+    # The first "longer" blocks of a source have one word more than the others.
+    cuts = (
+        targets.withColumn("end", F.round("target").cast("long"))
+        .join(schedule.where("block = 0"), "source_no")
+        .selectExpr("source_no", "end", "end div blocks AS least", "end % blocks AS longer")
+    )
+
+    def block_of(word: str) -> str:
+        return f"IF({word} < longer * (least + 1), {word} div (least + 1), longer + ({word} - longer * (least + 1)) div greatest(least, 1))"
+
+    def start_of(block: str) -> Column:
+        return F.expr(f"({block}) * least + least({block}, longer)")
 
-    end = F.round("target").cast("long")
     pieces = (
         placed.where("size > 0")
+        .join(cuts, "source_no")
         .withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(passes - 1))))
         .withColumn("low", F.col("pass") * F.col("source_size") + F.col("offset"))
-        .withColumn("high", F.least(F.col("low") + F.col("size"), end))
+        .withColumn("high", F.least(F.col("low") + F.col("size"), F.col("end")))
         .where("low < high")
-        .withColumn("block", F.explode(F.sequence(F.expr(f"low div {block_words}"), F.expr(f"(high - 1) div {block_words}"))))
-        .withColumn("from", F.greatest(F.col("low"), F.col("block") * block_words))
-        .withColumn("words", F.least(F.col("high"), (F.col("block") + 1) * block_words) - F.col("from"))
+        .withColumn("block", F.explode(F.sequence(F.expr(block_of("low")), F.expr(block_of("(high - 1)")))))
+        .withColumn("from", F.greatest(F.col("low"), start_of("block")))
+        .withColumn("words", F.least(F.col("high"), start_of("block + 1")) - F.col("from"))
     )
-    # The points give a source its share to within a few slots; blocks beyond those close the mix.
-    mix = pieces.join(schedule, ["source_no", "block"], "left").select(
-        F.coalesce(F.col("position"), F.col("block") + slots).alias("position"),
-        "rank",
-        "pass",
-        (F.col("from") - F.col("low")).alias("from_word"),
-        "words",
+    mix = pieces.join(schedule.drop("blocks"), ["source_no", "block"]).select(
+        "position", "rank", "pass", (F.col("from") - F.col("low")).alias("from_word"), "words"
     )
     return placed.select("rank", "doc_id", "source", "text_hash", "size", "source_size", "target"), mix
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """Rows of ``docs``, each as often as the mix reads at least half of its words in one pass.
+def mixed_documents(docs: DataFrame, passes: int = 2, **options) -> DataFrame:
+    """Rows of ``docs`` in the order of the mix, each as often as it reads at least half of their words in one pass.
 
     The columns are those of ``docs``.  Rows alike in id, source and text
     share their copies equally; rows without words take no part.
     """
-    placed, mix = mix_sources(docs, **options)
-    read = mix.groupBy("rank", "pass").agg(F.sum("words").alias("words"))
+    placed, mix = mix_sources(docs, passes=passes, **options)
+    read = mix.groupBy("rank", "pass").agg(F.sum("words").alias("words"), F.min("position").alias("position"))
+    enough = F.col("words") * 2 >= F.col("size")
+    positions = F.array(*(F.min(F.when(enough & (F.col("pass") == p), F.col("position"))) for p in range(passes)))
     copies = (
         placed.join(read, "rank", "left")
         .groupBy("doc_id", "source", "text_hash")
         .agg(
-            (F.count(F.when(F.col("words") * 2 >= F.col("size"), 1)) / F.count_distinct("rank")).alias("copies"),
+            (F.count(F.when(enough, 1)) / F.count_distinct("rank")).alias("copies"),
+            F.array_compact(positions).alias("positions"),
+            F.min("rank").alias("first_rank"),
         )
         .select(
             F.col("doc_id").alias("_id"),
             F.col("source").alias("_source"),
             F.col("text_hash").alias("_hash"),
             F.round("copies").cast("int").alias("_copies"),
+            F.col("positions").alias("_positions"),
+            F.col("first_rank").alias("_rank"),
         )
         .where("_copies > 0")
     )
@@ -167,15 +186,19 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     names = docs.columns
     return (
         docs.join(copies, same)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+        .withColumn("_position", F.explode(F.slice("_positions", F.lit(1), F.col("_copies"))))
+        .orderBy("_position", "_rank")
         .select(*(f"`{c}`" for c in names))
     )
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document a mix of 150 % of all words takes, sources weighing 5, 2 and 1 in turn."""
+    """How many words of every document a mix of 150 % of all words takes, sources weighing 5, 2 and 1 in turn.
+
+    ``position`` is the slot of the mix that reads a document first, null if none does.
+    """
     placed, mix = mix_sources(read_table(spark, data_dir, "documents"))
-    taken = mix.groupBy("rank").agg(F.sum("words").alias("taken"))
+    taken = mix.groupBy("rank").agg(F.sum("words").alias("taken"), F.min("position").alias("position"))
     return placed.join(taken, "rank", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce(F.col("taken"), F.lit(0)).cast("long").alias("taken")
+        "doc_id", "size", "source_size", "target", F.coalesce(F.col("taken"), F.lit(0)).cast("long").alias("taken"), "position"
     )

@@ -200,6 +200,29 @@ def test_mix_meets_its_targets(spark, odd):
     assert mixing.mixed_documents(odd.limit(0)).count() == 0
 
 
+def test_every_slot_of_the_mix_reads_one_block(spark):
+    docs = documents(spark, [prose(i, 20 + i * 7 % 90) for i in range(300)]).drop("size")
+    placed, mix = mixing.mix_sources(docs, block_words=50)
+    rows = {r["rank"]: r for r in placed.collect()}
+    slots, first, read = {}, {}, Counter()
+    for r in mix.collect():
+        source, words = slots.get(r["position"], (rows[r["rank"]]["source"], 0))
+        assert source == rows[r["rank"]]["source"]
+        slots[r["position"]] = source, words + r["words"]
+        copy = r["rank"], r["pass"]
+        first[copy] = min(first.get(copy, r["position"]), r["position"])
+        read[copy] += r["words"]
+    assert sorted(slots) == list(range(len(slots)))
+    targets = {r["source"]: r["target"] for r in rows.values()}
+    for source, target in targets.items():
+        sizes = [n for s, n in slots.values() if s == source]
+        assert max(sizes) - min(sizes) <= 1
+        for n in range(1, len(slots)):
+            assert abs(sum(slots[i][0] == source for i in range(n)) - n * target / sum(targets.values())) < 4
+    order = sorted((first[c], c[0]) for c, n in read.items() if 2 * n >= rows[c[0]]["size"])
+    assert [r["doc_id"] for r in mixing.mixed_documents(docs, block_words=50).collect()] == [rows[rank]["doc_id"] for _, rank in order]
+
+
 def test_elias_fano():
     for values in ([], [0], [5, 5, 5], [0, 1, 2**40], list(np.cumsum(np.random.default_rng(3).integers(0, 900, 5000)))):
         coded = tokenfiles.EliasFano(tokenfiles.EliasFano.encode(np.array(values, np.uint64)))
