@@ -33,6 +33,8 @@ MAGIC = b"TOKF"
 HEADER = struct.Struct("<4sB3xIQQQq")
 #: Token ids in a file, but for a longer document, which is a file of its own.
 FILE_TOKENS = 4 << 20
+#: Documents whose boundaries are decoded at a time.
+READ_DOCUMENTS = 4096
 #: Distinct words whose token ids a worker keeps.
 KEPT_WORDS = 400_000
 #: Marks that never join the letters before them to one piece.
@@ -82,14 +84,26 @@ class EliasFano:
             low |= (int(self.low[(bit + k) >> 3]) >> ((bit + k) & 7) & 1) << k
         return high << self.low_bits | low
 
-    def values(self) -> np.ndarray:
-        high = np.flatnonzero(np.unpackbits(self.high, bitorder="little")).astype(np.uint64) - np.arange(self.count, dtype=np.uint64)
-        out = high << np.uint64(self.low_bits)
-        low = np.unpackbits(self.low, bitorder="little", count=self.count * self.low_bits).reshape(self.count, self.low_bits)
+    def part(self, start: int, stop: int) -> np.ndarray:
+        """The values from the ``start``-th up to the ``stop``-th, read from the bytes that hold them."""
+        if not 0 <= start < stop <= self.count:
+            return np.zeros(0, np.uint64)
+        block, last = np.searchsorted(self.upto, [start, stop - 1], side="right").tolist()
+        earlier = int(self.upto[block - 1]) if block else 0
+        ones = np.flatnonzero(np.unpackbits(self.high[64 * block : 64 * (last + 1)], bitorder="little"))
+        high = 512 * block + ones[start - earlier : stop - earlier] - np.arange(start, stop)
+        out = high.astype(np.uint64) << np.uint64(self.low_bits)
+        byte, skipped = divmod(start * self.low_bits, 8)
+        size = (stop - start) * self.low_bits
+        bits = np.unpackbits(self.low[byte : byte + (skipped + size + 7) // 8], bitorder="little")[skipped : skipped + size]
+        low = bits.reshape(stop - start, self.low_bits)
         for k in range(self.low_bits):
             out |= low[:, k].astype(np.uint64) << np.uint64(k)
         return out
 
+    def values(self) -> np.ndarray:
+        return self.part(0, self.count)
+
 
 def pack_block(doc_ids: np.ndarray, nulls: int, ends: np.ndarray, ids: np.ndarray) -> bytes:
     """A file's bytes; ``nulls`` documents without an id stand first, then those of ``doc_ids``, ascending."""
@@ -235,20 +249,22 @@ def _read_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             if not (block := block.as_py()):
                 continue
             doc_ids, ends, ids = unpack_block(block)
-            ends = ends.values().astype(np.int64)
-            starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-            wide = ids.astype("<u4")
-            sums = [zlib.crc32(wide[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([name.rpartition("/")[2]] * len(ends)),
-                    pa.array(doc_ids, pa.int64()),
-                    pa.array(starts),
-                    pa.array(ends - starts),
-                    pa.array(sums, pa.int64()),
-                ],
-                ["file", "doc_id", "start", "n_tokens", "ids_crc32"],
-            )
+            wide, name = ids.astype("<u4"), name.rpartition("/")[2]
+            for low in range(0, ends.count, READ_DOCUMENTS):
+                high = min(low + READ_DOCUMENTS, ends.count)
+                upto = ends.part(low, high).astype(np.int64)
+                starts = np.concatenate([[ends[low - 1] if low else 0], upto[:-1]]).astype(np.int64)
+                sums = [zlib.crc32(wide[a:b]) for a, b in zip(starts.tolist(), upto.tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([name] * len(upto)),
+                        pa.array(doc_ids[low:high], pa.int64()),
+                        pa.array(starts),
+                        pa.array(upto - starts),
+                        pa.array(sums, pa.int64()),
+                    ],
+                    ["file", "doc_id", "start", "n_tokens", "ids_crc32"],
+                )
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

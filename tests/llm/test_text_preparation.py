@@ -228,6 +228,20 @@ def test_elias_fano():
         coded = tokenfiles.EliasFano(tokenfiles.EliasFano.encode(np.array(values, np.uint64)))
         assert coded.values().tolist() == values
         assert [coded[i] for i in range(0, len(values), 7)] == values[::7]
+        assert all(coded.part(i, min(i + 333, len(values))).tolist() == values[i : i + 333] for i in range(0, len(values), 97))
+
+
+def test_boundaries_are_read_in_parts(monkeypatch):
+    sizes = np.random.default_rng(4).integers(1, 9, 10_000)
+    ends, ids = np.cumsum(sizes), np.arange(sizes.sum()) % 50_000
+    block = tokenfiles.pack_block(np.arange(10_000), 0, ends, ids)
+    decoded = []
+    part = tokenfiles.EliasFano.part
+    monkeypatch.setattr(tokenfiles.EliasFano, "part", lambda self, a, b: decoded.append(b - a) or part(self, a, b))
+    batch = pa.RecordBatch.from_arrays([pa.array(["x/part-0"]), pa.array([block])], ["path", "content"])
+    found = pa.Table.from_batches(tokenfiles._read_documents([batch]))
+    assert decoded[0] == 10_000 and len(decoded) > 2 and max(decoded[1:]) <= tokenfiles.READ_DOCUMENTS  # ids first, then boundaries
+    assert found["start"].to_pylist() == (ends - sizes).tolist() and found["n_tokens"].to_pylist() == sizes.tolist()
 
 
 def test_token_files_round_trip(spark, odd):
