@@ -48,6 +48,23 @@ def test_recommendations_exclude_held_and_rank(spark, sf_dir):
         assert len(recs) == min(5, n_labels - len(held_by.get(user, ())))
 
 
+def test_recommendations_from_very_many_labels(spark):
+    from tallyloom.operators.preference_model import PreferenceModel, recommend
+
+    n = 120_000
+    labels = spark.range(n).select(F.format_string("l%06d", "id").alias("label"), F.col("id").cast("int").alias("label_ix"))
+    users = spark.createDataFrame([("a", 1.0, 0), ("b", 2.0, 1)], "row_key string, b_user double, uid_ix int")
+    biases = labels.select("label", (F.col("label_ix") / 2).cast("int").cast("double").alias("b_label"))
+    model = PreferenceModel(0.5, biases, users.drop("uid_ix"), users.drop("b_user"), labels, None)
+    held = spark.createDataFrame([("a", f"l{n - 1}"), ("b", "l000000")], "row_key string, label string")
+    found = {(r["row_key"], r["rank"]): (r["label"], r["score"]) for r in recommend(model, held, 3).collect()}
+    top = n / 2 - 1
+    assert found == {
+        ("a", 1): (f"l{n - 2}", top + 1.5), ("a", 2): (f"l{n - 4}", top + 0.5), ("a", 3): (f"l{n - 3}", top + 0.5),
+        ("b", 1): (f"l{n - 2}", top + 2.5), ("b", 2): (f"l{n - 1}", top + 2.5), ("b", 3): (f"l{n - 4}", top + 1.5),
+    }
+
+
 def test_dense_numbering(spark):
     from tallyloom.operators.preference_model import _numbered
 
