@@ -59,6 +59,7 @@ class Alphabet:
         if fold_case:
             stands_for[65:91] += 32
         self.values = mixed(stands_for + 1)
+        self.spelled = stands_for.astype(np.uint8)
 
 
 #: Words are runs of anything but ASCII white space, unchanged.
@@ -116,6 +117,15 @@ def split_words(texts: pa.Array, alphabet: Alphabet) -> Words:
     return Words(hashes, start, end, np.searchsorted(start, at), data, at)
 
 
+def spelled(words: Words, which: np.ndarray, alphabet: Alphabet) -> pa.Array:
+    """The words at positions ``which``, in the bytes that stand for their own."""
+    size = words.end[which] - words.start[which]
+    at = np.zeros(len(which) + 1, np.int64)
+    np.cumsum(size, out=at[1:])
+    data = alphabet.spelled[words.data[np.repeat(words.start[which] - at[:-1], size) + np.arange(at[-1])]]
+    return pa.Array.from_buffers(pa.large_string(), len(which), [None, pa.py_buffer(at), pa.py_buffer(data)]).cast(pa.string())
+
+
 def rolling(hashes: np.ndarray, n: int) -> np.ndarray:
     """Hash of the ``n`` words from each word on, whatever texts they belong to."""
     total = len(hashes)
