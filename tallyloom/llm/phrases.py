@@ -17,12 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.sieve import sieve_of
-from tallyloom.llm.textwords import Alphabet, Words, mixed, slices, spelled, split_words
+from tallyloom.llm.textwords import Alphabet, Words, keys_by_language, mixed, slices, spelled, split_words, text_of_word
 from tallyloom.session import stored
 from tallyloom.sources.tables import read_table
 
@@ -36,10 +35,7 @@ UNKNOWN = "und"
 def _keyed(piece: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray]:
     """The words, a key for each (equal words of two languages differ), and whether the next word follows in its phrase."""
     words = split_words(piece.column("text"), WORDS)
-    langs = piece.column("lang").dictionary_encode()
-    salt = np.array([xxhash.xxh64_intdigest(x.encode()) for x in langs.dictionary.to_pylist()], np.uint64)
-    text = np.repeat(np.arange(piece.num_rows), words.counts)
-    keys = mixed(words.hashes ^ salt[langs.indices.to_numpy()[text]])
+    keys, text = keys_by_language(words, piece.column("lang")), text_of_word(words)
     breaks = np.zeros(len(words.data) + 1, np.int64)
     np.cumsum(_BREAK[words.data], out=breaks[1:])
     follows = np.zeros(len(keys), bool)

@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 U64 = np.uint64
 SLICE_BYTES = 2 << 20
@@ -117,6 +118,17 @@ def split_words(texts: pa.Array, alphabet: Alphabet) -> Words:
     return Words(hashes, start, end, np.searchsorted(start, at), data, at)
 
 
+def text_of_word(words: Words) -> np.ndarray:
+    return np.repeat(np.arange(len(words.first) - 1), words.counts)
+
+
+def keys_by_language(words: Words, langs: pa.Array) -> np.ndarray:
+    """A key for each word, by its text's language: equal words of two languages differ."""
+    coded = langs.dictionary_encode()
+    salt = np.array([xxhash.xxh64_intdigest(x.encode()) for x in coded.dictionary.to_pylist()], U64)
+    return mixed(words.hashes ^ salt[coded.indices.to_numpy()[text_of_word(words)]])
+
+
 def spelled(words: Words, which: np.ndarray, alphabet: Alphabet) -> pa.Array:
     """The words at positions ``which``, in the bytes that stand for their own."""
     size = words.end[which] - words.start[which]
