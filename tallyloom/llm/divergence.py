@@ -29,7 +29,7 @@ SENT_TERMS = 4_000_000
 SHARD_TERMS = 1 << 18
 #: Counters that a task holds (8 bytes each), and probabilities that are compared at a time.
 HELD_COUNTERS = 1 << 23
-COMPARED = 1 << 21
+COMPARED = 1 << 18
 UNIT = 1_000_000_000
 
 

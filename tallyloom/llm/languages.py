@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +31,16 @@ def _trigrams(texts: pa.Array) -> np.ndarray:
     data, _ = text_bytes(texts)
     padded = np.zeros(len(data) + 2, np.uint32)
     padded[1:-1] = _FOLD[data]
-    return _BUCKET_OF[padded[:-2] << 16 | padded[1:-1] << 8 | padded[2:]]
+    return _bucket_of()[padded[:-2] << 16 | padded[1:-1] << 8 | padded[2:]]
 
 
-_BUCKET_OF = (mixed(np.arange(1 << 24)) % np.uint64(BUCKETS)).astype(np.uint16)
+@cache
+def _bucket_of() -> np.ndarray:
+    """The bucket of every three bytes (32 MB), made piece by piece when a process first asks for it."""
+    found = np.empty(1 << 24, np.uint16)
+    for low in range(0, len(found), 1 << 18):
+        found[low : low + (1 << 18)] = mixed(np.arange(low, low + (1 << 18))) % np.uint64(BUCKETS)
+    return found
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,12 +148,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel, carry: list[str],
     """
     held = docs.sparkSession.sparkContext.broadcast(model)
 
+    def with_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text = batch.column("row").field("text") if "text" in carry else batch.column("text")
+            yield pa.RecordBatch.from_arrays([batch.column("row"), text], ["row", "text"])
+
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches):
+        for piece in slices(with_text(batches)):
             langs, score = held.value.judge(piece.column("text"), penalty)
             yield pa.RecordBatch.from_arrays([piece.column("row"), pa.array(langs), pa.array(score)], ["row", "lang_pred", "score"])
 
-    rows = docs.select(F.struct(*(f"`{c}`" for c in carry)).alias("row"), "text")
+    # A text that is carried along is sent to the workers once, in its row.
+    rows = docs.select(F.struct(*(f"`{c}`" for c in carry)).alias("row"), *([] if "text" in carry else ["text"]))
     kept = rows.schema["row"].dataType.simpleString()
     return rows.mapInArrow(judge, f"row {kept}, lang_pred string, score double")
 

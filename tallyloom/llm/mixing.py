@@ -168,27 +168,19 @@ def mixed_documents(docs: DataFrame, passes: int = 2, **options) -> DataFrame:
             F.array_compact(positions).alias("positions"),
             F.min("rank").alias("first_rank"),
         )
-        .select(
-            F.col("doc_id").alias("_id"),
-            F.col("source").alias("_source"),
-            F.col("text_hash").alias("_hash"),
-            F.round("copies").cast("int").alias("_copies"),
-            F.col("positions").alias("_positions"),
-            F.col("first_rank").alias("_rank"),
-        )
-        .where("_copies > 0")
+        .where("round(copies) > 0")
     )
-    same = (
-        docs["doc_id"].eqNullSafe(F.col("_id"))
-        & docs["source"].eqNullSafe(F.col("_source"))
-        & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("_hash"))
+    # Rows travel as one column each, so theirs and those of the mix never clash.
+    rows = docs.select(
+        F.struct(*(f"`{c}`" for c in docs.columns)).alias("row"), F.col("doc_id").alias("row_id"), F.col("source").alias("row_source"),
+        F.xxhash64(F.coalesce(F.col("text"), F.lit(""))).alias("row_hash"),
     )
-    names = docs.columns
+    same = F.col("row_id").eqNullSafe(F.col("doc_id")) & F.col("row_source").eqNullSafe(F.col("source")) & (F.col("row_hash") == F.col("text_hash"))
     return (
-        docs.join(copies, same)
-        .withColumn("_position", F.explode(F.slice("_positions", F.lit(1), F.col("_copies"))))
-        .orderBy("_position", "_rank")
-        .select(*(f"`{c}`" for c in names))
+        rows.join(copies, same)
+        .withColumn("position", F.explode(F.slice("positions", F.lit(1), F.round("copies").cast("int"))))
+        .orderBy("position", "first_rank")
+        .select("row.*")
     )
 
 

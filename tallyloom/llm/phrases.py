@@ -30,6 +30,8 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 WORDS = Alphabet([b for b in range(256) if b not in BREAKS + b" \t"], fold_case=True)
 _BREAK = np.isin(np.arange(256), list(BREAKS))
 UNKNOWN = "und"
+#: Parts in which the phrases of a language are ranked first.
+PARTS = 64
 
 
 def _keyed(piece: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -143,8 +145,11 @@ def mine_phrases(docs: DataFrame, least: int = 10, top: int = 2000, covered: int
         F.col("lang1").alias("lang"), F.concat_ws(" ", "t1", "t2", "t3").alias("phrase"), a.alias("a"),
         F.least(_cut(a, F.col("n1"), F.col("n23"), 1), _cut(a, F.col("n12"), F.col("n3"), 2)).alias("cut"),
     )
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = two.unionByName(three).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    # The best of each of many parts of a language, then the best of those: no task ranks all its phrases.
+    ranked = two.unionByName(three).withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)))
+    for by in (["lang", "part"], ["lang"]):
+        best = Window.partitionBy(*by).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
     return ranked.join(totals, "lang").select(
         "lang", F.col("rank").cast("long"), "phrase", "a", "cut.l", "cut.r", "n", F.col("cut.score").cast("long").alias("score")
     )

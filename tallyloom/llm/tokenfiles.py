@@ -2,12 +2,15 @@
 
 A file is one block::
 
-    magic, flags | documents, ids without an id, token ids | smallest doc_id
+    magic, flags | documents without an id, documents, token ids | smallest doc_id | part, number in the part
     | length and bytes of the document ids | length and bytes of the boundaries | token ids
 
-Document ids ascend, and so do the boundaries (the number of token ids up to
-each document's end), so both are Elias-Fano coded.  Token ids are
-little-endian, of 16 bits where all fit and of 32 otherwise.
+Files follow each other by part and number, whatever their names.  The
+boundaries (the number of token ids up to each document's end) ascend and are
+Elias-Fano coded.  So are the document ids where they ascend; documents in
+another order have theirs as they are, after a bit for each that tells whether
+it is missing.  Token ids are little-endian, of 16 bits where all fit and of
+32 otherwise.
 """
 
 from __future__ import annotations
@@ -17,12 +20,14 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.textwords import slices
@@ -30,13 +35,15 @@ from tallyloom.session import scratch_path
 from tallyloom.sources.tables import read_table
 
 MAGIC = b"TOKF"
-HEADER = struct.Struct("<4sB3xIQQQq")
+HEADER = struct.Struct("<4sB3xIQQQqQQ")
+WIDE, ANY_ORDER = 1, 2
 #: Token ids in a file, but for a longer document, which is a file of its own.
 FILE_TOKENS = 4 << 20
 #: Documents whose boundaries are decoded at a time.
 READ_DOCUMENTS = 4096
-#: Distinct words whose token ids a worker keeps.
+#: Distinct words whose token ids a worker keeps, and bytes of text that it encodes at a time.
 KEPT_WORDS = 400_000
+ENCODED_BYTES = 8 << 20
 #: Marks that never join the letters before them to one piece.
 CLOSING = "!#$%&)*,-./:;=?]}"
 
@@ -105,29 +112,45 @@ class EliasFano:
         return self.part(0, self.count)
 
 
-def pack_block(doc_ids: np.ndarray, nulls: int, ends: np.ndarray, ids: np.ndarray) -> bytes:
-    """A file's bytes; ``nulls`` documents without an id stand first, then those of ``doc_ids``, ascending."""
-    least = int(doc_ids[0]) if len(doc_ids) else 0
+def pack_block(
+    doc_ids: np.ndarray, nulls: int, ends: np.ndarray, ids: np.ndarray, place: tuple[int, int] = (0, 0), missing: np.ndarray | None = None
+) -> bytes:
+    """A file's bytes.
+
+    ``nulls`` documents without an id stand first, then those of ``doc_ids``,
+    ascending; or, with ``missing``, there is a value for each document in any
+    order, and ``missing`` tells which of them stand for none.
+    """
+    least = int(doc_ids[0]) if len(doc_ids) and missing is None else 0
     wide = bool(len(ids)) and int(ids.max()) > 0xFFFF
-    named = EliasFano.encode(doc_ids.astype(np.uint64) - np.uint64(least & 0xFFFFFFFFFFFFFFFF))
+    if missing is None:
+        named = EliasFano.encode(doc_ids.astype(np.uint64) - np.uint64(least & 0xFFFFFFFFFFFFFFFF))
+    else:
+        named = np.packbits(missing).tobytes() + doc_ids.astype("<i8").tobytes()
     bounds = EliasFano.encode(ends)
-    head = HEADER.pack(MAGIC, wide, nulls, len(ends), len(ids), len(named), least)
+    flags = WIDE * wide | ANY_ORDER * (missing is not None)
+    head = HEADER.pack(MAGIC, flags, nulls, len(ends), len(ids), len(named), least, *place)
     return b"".join((head, named, struct.pack("<Q", len(bounds)), bounds, ids.astype("<u4" if wide else "<u2").tobytes()))
 
 
-def unpack_block(block: bytes) -> tuple[list[int | None], EliasFano, np.ndarray]:
-    """Document ids, boundaries and token ids of a file."""
-    magic, wide, nulls, _, n_ids, size, least = HEADER.unpack_from(block)
+def unpack_block(block: bytes) -> tuple[tuple[int, int], list[int | None], EliasFano, np.ndarray]:
+    """Place, document ids, boundaries and token ids of a file."""
+    magic, flags, nulls, count, n_ids, size, least, *place = HEADER.unpack_from(block)
     if magic != MAGIC:
         raise ValueError("not a token file")
     at = HEADER.size
-    named = EliasFano(block[at : at + size]).values() + np.uint64(least & 0xFFFFFFFFFFFFFFFF)
+    if flags & ANY_ORDER:
+        missing = np.unpackbits(np.frombuffer(block, np.uint8, (count + 7) // 8, at), count=count)
+        values = np.frombuffer(block, "<i8", count, at + (count + 7) // 8).tolist()
+        names = [None if none else value for none, value in zip(missing, values)]
+    else:
+        named = EliasFano(block[at : at + size]).values() + np.uint64(least & 0xFFFFFFFFFFFFFFFF)
+        names = [None] * nulls + named.astype(np.int64).tolist()
     at += size
     (size,) = struct.unpack_from("<Q", block, at)
     at += 8
     ends = EliasFano(block[at : at + size])
-    ids = np.frombuffer(block, "<u4" if wide else "<u2", n_ids, at + size)
-    return [None] * nulls + named.astype(np.int64).tolist(), ends, ids
+    return tuple(place), names, ends, np.frombuffer(block, "<u4" if flags & WIDE else "<u2", n_ids, at + size)
 
 
 class TextEncoder:
@@ -144,7 +167,12 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.by_word = Tokenizer.from_file(path), by_word
-        self.known: dict[str, tuple[int, ...]] = {"": ()}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Known words have a number each; their ids stand end to end."""
+        self.number: dict[str, int] = {"": 0}
+        self.ids, self.start, self.size = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token ids, and how many each text has."""
@@ -155,28 +183,36 @@ class TextEncoder:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()
-        fresh = self._encode_words([w for w in distinct if w not in self.known])
-        of_word = [self.known[w] if w in self.known else fresh[w] for w in distinct]
-        if len(self.known) < KEPT_WORDS:
-            self.known.update(fresh)
-        sizes = np.fromiter(map(len, of_word), np.int64, len(of_word))
-        which = words.indices.to_numpy()
-        ids = _gather(_flat(of_word), np.cumsum(sizes) - sizes, sizes, which)
-        upto = np.concatenate([[0], np.cumsum(sizes[which])])
+        if len(self.number) > KEPT_WORDS:
+            self._forget()
+        if new := [w for w in distinct if w not in self.number]:
+            self._learn(new)
+        which = np.fromiter(map(self.number.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+        ids = _gather(self.ids, self.start, self.size, which)
+        upto = np.concatenate([[0], np.cumsum(self.size[which])])
         at = split.offsets.to_numpy() - split.offsets[0].as_py()
         return ids, np.diff(upto[at])
 
-    def _encode_words(self, words: list[str]) -> dict[str, tuple[int, ...]]:
-        """Ids of ``words``, and of the parts they were put together from."""
-        parts = {w: _parts(w) for w in words}
-        new = list({p for ps in parts.values() for p in ps if p not in self.known})
-        ids = {p: tuple(e.ids) for p, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
-        for w, (core, tail) in parts.items():
-            if tail:
-                ids[w] = (ids[core] if core in ids else self.known[core]) + (ids[tail] if tail in ids else self.known[tail])
-            elif w not in ids:
-                ids[w] = ids[core] if core in ids else self.known[core]
-        return ids
+    def _learn(self, words: list[str]) -> None:
+        """Keep the ids of ``words``, and of the parts they are put together from."""
+        parts = [_parts(w) for w in words]
+        new = list(dict.fromkeys(p for ps in parts for p in ps if p not in self.number))
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        self._keep(new, _flat(found), np.fromiter(map(len, found), np.int64, len(found)))
+        joined = [(w, *ps) for w, ps in zip(words, parts) if w not in self.number]
+        both = np.array([self.number[p] for _, *ps in joined for p in ps], np.int64)
+        self._keep([w for w, *_ in joined], _gather(self.ids, self.start, self.size, both), self.size[both].reshape(-1, 2).sum(1))
+
+    def _keep(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
+        self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(sizes) - sizes])
+        self.size, self.ids = np.concatenate([self.size, sizes]), np.concatenate([self.ids, ids])
+
+
+@cache
+def encoder_of(path: str, by_word: bool) -> TextEncoder:
+    """One encoder for all tasks of a worker process, with the words it knows."""
+    return TextEncoder(path, by_word)
 
 
 def _parts(word: str) -> tuple[str, str]:
@@ -198,17 +234,20 @@ def _gather(ids: np.ndarray, start: np.ndarray, size: np.ndarray, which: np.ndar
     return ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - (ends - size), size)]
 
 
-def _packer(path: str, end_id: int, by_word: bool, file_tokens: int):
+def _packer(path: str, end_id: int, by_word: bool, file_tokens: int, any_order: bool):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, held, held_ids, part = TextEncoder(path, by_word), [], 0, TaskContext.get().partitionId()
+        encoder, held, held_ids = encoder_of(path, by_word), [], 0
+        part, numbers = TaskContext.get().partitionId(), itertools.count()
 
         def block() -> pa.RecordBatch:
             names = pa.chunked_array([d for d, _, _ in held], pa.int64())
-            ends = np.cumsum(np.concatenate([n for _, n, _ in held]))
-            data = pack_block(names.drop_null().to_numpy(), names.null_count, ends, np.concatenate([i for _, _, i in held]))
+            missing = names.is_null().to_numpy() if any_order else None
+            ends, ids = np.cumsum(np.concatenate([n for _, n, _ in held])), np.concatenate([i for _, _, i in held])
+            known = (names.fill_null(0) if any_order else names.drop_null()).to_numpy()
+            data = pack_block(known, names.null_count, ends, ids, (part, next(numbers)), missing)
             return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], ["block"])
 
-        for piece in slices(batches):
+        for piece in slices(batches, most=ENCODED_BYTES):
             ids, sizes = encoder.encode(piece.column("text"))
             ids = np.insert(ids, np.cumsum(sizes), end_id)
             if held and held_ids + len(ids) > file_tokens:
@@ -222,22 +261,39 @@ def _packer(path: str, end_id: int, by_word: bool, file_tokens: int):
     return pack
 
 
+def row_order(docs: DataFrame) -> list[Column]:
+    """What sorts the rows of ``docs`` as they were written: the number of the part file, then the row's place in it.
+
+    Rows that do not come from Parquet files keep the order they have.
+    """
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1)
+    order = [F.length(part), part, F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    try:
+        docs.select(*order)
+    except AnalysisException:
+        return [F.monotonically_increasing_id()]
+    return order
+
+
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, by_word: bool = False, file_tokens: int = FILE_TOKENS
+    docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, by_word: bool = False, file_tokens: int = FILE_TOKENS,
+    order: list[Column] | None = None,
 ) -> None:
     """Encode every text of ``docs`` and write the ids, ``end_id`` after each document, below ``path``.
 
-    Files in the order of their names hold the documents in ascending order of
-    ``doc_id`` (null first, repeated ids by their text).  A null text is an
-    empty one: its document holds the end id alone.  ``tokenizer`` is a file
-    that every executor finds under the same path.
+    The documents stand in ascending order of ``order``, or else of ``doc_id``
+    (null first, repeated ids by their text).  A null text is an empty one: its
+    document holds the end id alone.  ``tokenizer`` is a file that every
+    executor finds under the same path.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    order = [F.col("doc_id"), F.xxhash64("text")]
+    places = [c.alias(f"order{i}") for i, c in enumerate(order or [F.col("doc_id").cast("long"), F.xxhash64(F.coalesce("text", F.lit("")))])]
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"), *places)
+    names = [f"order{i}" for i in range(len(places))]
     blocks = (
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(_packer(tokenizer, end_id, by_word, file_tokens), "block binary")
+        rows.repartitionByRange(*names)
+        .sortWithinPartitions(*names)
+        .select("doc_id", "text")
+        .mapInArrow(_packer(tokenizer, end_id, by_word, file_tokens, order is not None), "block binary")
     )
     # The text writer puts the bytes of a string down as they are; one row is one file.
     blocks.select(F.col("block").cast("string")).write.option("maxRecordsPerFile", 1).text(path)
@@ -245,11 +301,11 @@ def write_token_files(
 
 def _read_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for name, block in zip(batch.column("path").to_pylist(), batch.column("content")):
+        for block in batch.column("content"):
             if not (block := block.as_py()):
                 continue
-            doc_ids, ends, ids = unpack_block(block)
-            wide, name = ids.astype("<u4"), name.rpartition("/")[2]
+            (part, number), doc_ids, ends, ids = unpack_block(block)
+            wide = ids.astype("<u4")
             for low in range(0, ends.count, READ_DOCUMENTS):
                 high = min(low + READ_DOCUMENTS, ends.count)
                 upto = ends.part(low, high).astype(np.int64)
@@ -257,13 +313,14 @@ def _read_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 sums = [zlib.crc32(wide[a:b]) for a, b in zip(starts.tolist(), upto.tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([name] * len(upto)),
+                        pa.array([part] * len(upto), pa.int64()),
+                        pa.array([number] * len(upto), pa.int64()),
                         pa.array(doc_ids[low:high], pa.int64()),
                         pa.array(starts),
                         pa.array(upto - starts),
                         pa.array(sums, pa.int64()),
                     ],
-                    ["file", "doc_id", "start", "n_tokens", "ids_crc32"],
+                    ["part", "number", "doc_id", "start", "n_tokens", "ids_crc32"],
                 )
 
 
@@ -272,15 +329,15 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     ``start`` counts the token ids of all documents before it, in all files.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    files = spark.read.format("binaryFile").load(path).select("content")
     found = files.mapInArrow(
-        _read_documents, "file string, doc_id long, start long, n_tokens long, ids_crc32 long"
+        _read_documents, "part long, number long, doc_id long, start long, n_tokens long, ids_crc32 long"
     ).checkpoint()
     # One row for each file.
-    totals = found.groupBy("file").agg(F.sum("n_tokens").alias("_ids"))
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    bases = totals.select("file", F.coalesce(F.sum("_ids").over(earlier), F.lit(0)).alias("_base"))
-    return found.join(bases, "file").select("doc_id", (F.col("start") + F.col("_base")).alias("start"), "n_tokens", "ids_crc32")
+    totals = found.groupBy("part", "number").agg(F.sum("n_tokens").alias("ids"))
+    earlier = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
+    bases = totals.select("part", "number", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("base"))
+    return found.join(bases, ["part", "number"]).select("doc_id", (F.col("start") + F.col("base")).alias("start"), "n_tokens", "ids_crc32")
 
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -288,10 +345,13 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     return tokenized(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
-def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token files of ``docs`` in the shared scratch folder, read back by :func:`read_token_files`."""
+def tokenized(docs: DataFrame, tokenizer_dir: str | None = None, order: list[Column] | None = None) -> DataFrame:
+    """Token files of ``docs`` in the shared scratch folder, read back by :func:`read_token_files`.
+
+    Without documents there are no files and no rows.
+    """
     spark = docs.sparkSession
     path = scratch_path(spark, "tokens")
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    write_token_files(docs, path, tokenizer, by_word=True)
+    write_token_files(docs, path, tokenizer, by_word=True, order=order)
     return read_token_files(spark, path)

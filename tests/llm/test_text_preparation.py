@@ -195,6 +195,8 @@ def test_mix_meets_its_targets(spark, odd):
     assert abs(sum(t for t, _ in targets.values()) - 1.5 * total) < 1
     assert all(abs(got[s] - t) <= 1 and t <= 2 * n for s, (t, n) in targets.items())
     assert mix.count() == mix.select("position", "rank", "pass").distinct().count()
+    clashing = odd.withColumns({c: F.lit(1) for c in ("_id", "position", "copies", "rank", "row")})
+    assert mixing.mixed_documents(clashing).columns == clashing.columns and mixing.mixed_documents(clashing).count() > 0
     copies = mixing.mixed_documents(odd.union(odd))
     assert copies.columns == odd.columns and copies.count() > 0
     assert mixing.mixed_documents(odd.limit(0)).count() == 0
@@ -238,7 +240,7 @@ def test_boundaries_are_read_in_parts(monkeypatch):
     decoded = []
     part = tokenfiles.EliasFano.part
     monkeypatch.setattr(tokenfiles.EliasFano, "part", lambda self, a, b: decoded.append(b - a) or part(self, a, b))
-    batch = pa.RecordBatch.from_arrays([pa.array(["x/part-0"]), pa.array([block])], ["path", "content"])
+    batch = pa.RecordBatch.from_arrays([pa.array([block])], ["content"])
     found = pa.Table.from_batches(tokenfiles._read_documents([batch]))
     assert decoded[0] == 10_000 and len(decoded) > 2 and max(decoded[1:]) <= tokenfiles.READ_DOCUMENTS  # ids first, then boundaries
     assert found["start"].to_pylist() == (ends - sizes).tolist() and found["n_tokens"].to_pylist() == sizes.tolist()
@@ -257,3 +259,28 @@ def test_token_files_round_trip(spark, odd):
         assert found[i]["ids_crc32"] == zlib.crc32(np.array(ids, "<u4").tobytes())
         start += len(ids)
     assert tokenfiles.tokenized(odd.limit(0)).count() == 0
+
+
+def test_many_token_files_of_one_task(spark, tmp_path):
+    """Every document is a file of its own, 1,100 from one task; file names do not sort like that."""
+    name = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.range(1100).select(F.col("id").alias("doc_id"), F.concat(F.lit("word "), F.repeat(F.lit("x "), (F.col("id") % 7).cast("int"))).alias("text"))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tokenfiles, "slices", lambda batches, most: (b.slice(i, 1) for b in batches for i in range(b.num_rows)))
+        tokenfiles.write_token_files(docs.coalesce(1), f"{tmp_path}/files", name, by_word=True, file_tokens=1)
+    assert len([f for f in os.listdir(f"{tmp_path}/files") if f.startswith("part-00000")]) >= 1100
+    start = 0
+    for i, r in sorted(by_id(tokenfiles.read_token_files(spark, f"{tmp_path}/files")).items()):
+        assert r["start"] == start, i
+        start += r["n_tokens"]
+
+
+def test_token_files_keep_the_order_of_rows(spark, tmp_path):
+    docs = documents(spark, [prose(i, 5 + i) for i in range(60)] + [None]).withColumn("doc_id", F.expr("IF(doc_id % 9 = 0, NULL, doc_id)"))
+    mixed = docs.union(docs).repartition(5).orderBy(F.xxhash64("text", "shard"), "doc_id")
+    mixed.write.parquet(f"{tmp_path}/mixed")
+    written = [r["doc_id"] for r in mixed.collect()]
+    again = spark.read.parquet(f"{tmp_path}/mixed")
+    found = tokenfiles.tokenized(again, order=tokenfiles.row_order(again)).orderBy("start").collect()
+    assert [r["doc_id"] for r in found] == written
+    assert [r["doc_id"] for r in tokenfiles.tokenized(docs, order=tokenfiles.row_order(docs)).orderBy("start").collect()] == [r["doc_id"] for r in docs.collect()]
