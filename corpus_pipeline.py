@@ -11,7 +11,7 @@ from tallyloom.llm.decontamination import decontaminated
 from tallyloom.llm.languages import in_known_languages
 from tallyloom.llm.mixing import mixed_documents
 from tallyloom.llm.neardups import one_of_each
-from tallyloom.llm.tokenfiles import tokenized
+from tallyloom.llm.tokenfiles import row_order, tokenized
 from tallyloom.session import stored
 from tallyloom.sources.tables import read_table
 
@@ -37,8 +37,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token files, and each document's place in them."""
-    return tokenized(docs)
+    """Token files in the order of the mix, and each document's place in them."""
+    return tokenized(docs, order=row_order(docs))
 
 
 STAGES = [
