@@ -30,7 +30,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyloom.llm.textwords import slices
+from tallyloom.llm.textwords import slices, text_bytes
 from tallyloom.session import scratch_path
 from tallyloom.sources.tables import read_table
 
@@ -41,8 +41,8 @@ WIDE, ANY_ORDER = 1, 2
 FILE_TOKENS = 4 << 20
 #: Documents whose boundaries are decoded at a time.
 READ_DOCUMENTS = 4096
-#: Distinct words whose token ids a worker keeps, and bytes of text that it encodes at a time.
-KEPT_WORDS = 400_000
+#: Distinct parts of words whose token ids a worker keeps, and bytes of text that it encodes at a time.
+KEPT_PARTS = 800_000
 ENCODED_BYTES = 8 << 20
 #: Marks that never join the letters before them to one piece.
 CLOSING = "!#$%&)*,-./:;=?]}"
@@ -170,7 +170,7 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        """Known words have a number each; their ids stand end to end."""
+        """Known parts of words have a number each; their ids stand end to end."""
         self.number: dict[str, int] = {"": 0}
         self.ids, self.start, self.size = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(1, np.int64)
 
@@ -182,31 +182,38 @@ class TextEncoder:
             return _flat(found), np.fromiter(map(len, found), np.int64, len(found))
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        if len(self.number) > KEPT_WORDS:
+        if len(self.number) > KEPT_PARTS:
             self._forget()
-        if new := [w for w in distinct if w not in self.number]:
-            self._learn(new)
-        which = np.fromiter(map(self.number.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
-        ids = _gather(self.ids, self.start, self.size, which)
-        upto = np.concatenate([[0], np.cumsum(self.size[which])])
+        parts = np.stack([self._numbers(part) for part in _parts(words.dictionary)], axis=1)[words.indices.to_numpy()]
+        ids = _gather(self.ids, self.start, self.size, parts.ravel())
+        upto = np.concatenate([[0], np.cumsum(self.size[parts].sum(1))])
         at = split.offsets.to_numpy() - split.offsets[0].as_py()
         return ids, np.diff(upto[at])
 
-    def _learn(self, words: list[str]) -> None:
-        """Keep the ids of ``words``, and of the parts they are put together from."""
-        parts = [_parts(w) for w in words]
-        new = list(dict.fromkeys(p for ps in parts for p in ps if p not in self.number))
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        self._keep(new, _flat(found), np.fromiter(map(len, found), np.int64, len(found)))
-        joined = [(w, *ps) for w, ps in zip(words, parts) if w not in self.number]
-        both = np.array([self.number[p] for _, *ps in joined for p in ps], np.int64)
-        self._keep([w for w, *_ in joined], _gather(self.ids, self.start, self.size, both), self.size[both].reshape(-1, 2).sum(1))
-
-    def _keep(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
-        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
-        self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(sizes) - sizes])
-        self.size, self.ids = np.concatenate([self.size, sizes]), np.concatenate([self.ids, ids])
+    def _numbers(self, parts: pa.Array) -> np.ndarray:
+        """The number of each part; the ids of new ones are found first."""
+        coded = parts.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        if new := [p for p in distinct if p not in self.number]:
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            ids, sizes = _flat(found), np.fromiter(map(len, found), np.int64, len(found))
+            self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
+            self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(sizes) - sizes])
+            self.size, self.ids = np.concatenate([self.size, sizes]), np.concatenate([self.ids, ids])
+        return np.fromiter(map(self.number.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+
+
+def _parts(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Letters, with A-Z as a-z, and the punctuation after them; any other word whole, with an empty second part."""
+    core = pc.utf8_rtrim(words, characters=CLOSING)
+    lettered = pc.utf8_is_alpha(core)
+    first = pc.if_else(lettered, pc.ascii_lower(core), words)
+    # As many closing marks as were cut off: they are all ASCII, one byte each.
+    data, at = text_bytes(words)
+    size = np.where(lettered.to_numpy(zero_copy_only=False), np.diff(at) - pc.binary_length(core).to_numpy(), 0)
+    ends = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
+    tails = data[np.repeat(at[1:] - ends[1:], size) + np.arange(ends[-1])]
+    return first, pa.Array.from_buffers(pa.string(), len(words), [None, pa.py_buffer(ends), pa.py_buffer(tails)])
 
 
 @cache
@@ -215,14 +222,6 @@ def encoder_of(path: str, by_word: bool) -> TextEncoder:
     return TextEncoder(path, by_word)
 
 
-def _parts(word: str) -> tuple[str, str]:
-    """Letters in lower case and the punctuation after them; any other word stays as it is."""
-    core = word.rstrip(CLOSING)
-    if not core.isalpha():
-        return word, ""
-    return core.lower() if core.isascii() else core, word[len(core) :]
-
-
 def _flat(rows: list) -> np.ndarray:
     return np.fromiter(itertools.chain.from_iterable(rows), np.uint32)
 
