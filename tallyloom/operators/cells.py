@@ -105,17 +105,19 @@ def _max_versions_expr(policies: Mapping[str, FamilyPolicy]) -> Column:
     return expr.otherwise(F.lit(0))
 
 
-def newest_versions(cells: DataFrame, max_versions: int | Column = 1, limit: int = 1) -> DataFrame:
-    """Per cell, the ``max_versions`` newest distinct timestamps, each resolved
+def newest_versions(
+    cells: DataFrame, max_versions: int | Column = 1, limit: int = 1, key: Iterable[str] = CELL_KEY
+) -> DataFrame:
+    """Per cell (or other ``key``), the ``max_versions`` newest distinct timestamps, each resolved
     to its larger ``seq``.  ``limit`` is the largest ``max_versions`` of any
     row, a literal that lets Spark cut each cell map-side."""
     cols = cells.columns
     if limit == 1:
-        w = Window.partitionBy(*CELL_KEY).orderBy(F.desc("ts"), F.desc("seq"))
+        w = Window.partitionBy(*key).orderBy(F.desc("ts"), F.desc("seq"))
         return cells.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*cols)
-    by_ts = Window.partitionBy(*CELL_KEY).orderBy(F.desc("ts"))
+    by_ts = Window.partitionBy(*key).orderBy(F.desc("ts"))
     ranked = cells.withColumn("_dr", F.dense_rank().over(by_ts)).where(F.col("_dr") <= limit)
-    same_ts = Window.partitionBy(*CELL_KEY, "ts").orderBy(F.desc("seq"))
+    same_ts = Window.partitionBy(*key, "ts").orderBy(F.desc("seq"))
     mv = max_versions if isinstance(max_versions, Column) else F.lit(max_versions)
     return (
         ranked.withColumn("_rn", F.row_number().over(same_ts))
@@ -163,6 +165,41 @@ def cells_as_of(cells: DataFrame, policies: Mapping[str, FamilyPolicy], at: int)
     return visible_cells(cells.where(F.col("ts") <= F.lit(at)), policies, at).select(*CELL_COLS)
 
 
+def changed_cells(
+    cells: DataFrame, policies: Mapping[str, FamilyPolicy], then: int, then_seq: int, now: int
+) -> DataFrame:
+    """``row_key, family, qualifier, ts, value, change``: what differs between two states of a table.
+
+    The old state is what was visible at ``then``, when only versions with
+    ``seq <= then_seq`` were written; the new one is what is visible at
+    ``now``.  A version visible in the new state only is an ``add``, one
+    visible in the old state only a ``remove``.  Both states are ranked in one
+    pass: a version takes part in each state in which it is live.
+    """
+    old = F.when(live_predicate(policies, then) & (F.col("seq") <= then_seq), F.lit("remove"))
+    new = F.when(live_predicate(policies, now), F.lit("add"))
+    tagged = check_families(cells, policies).withColumn("change", F.explode(F.array_compact(F.array(old, new))))
+    limit = max(p.max_versions for p in policies.values())
+    seen = newest_versions(tagged, _max_versions_expr(policies), limit, [*CELL_KEY, "change"])
+    return (
+        seen.groupBy(*CELL_COLS)
+        .agg(F.count(F.lit(1)).alias("states"), F.min("change").alias("change"))
+        .where("states = 1")
+        .select(*CELL_COLS, "change")
+    )
+
+
+def with_changes(backup: DataFrame, changes: DataFrame) -> DataFrame:
+    """The cells of a full backup brought up to date with the changes since then."""
+    gone = changes.where("change = 'remove'")
+    same = [backup[c].eqNullSafe(gone[c]) for c in CELL_COLS]
+    condition = same[0]
+    for c in same[1:]:
+        condition = condition & c
+    kept = backup.join(gone, condition, "left_anti")
+    return kept.select(*CELL_COLS).unionByName(changes.where("change = 'add'").select(*CELL_COLS))
+
+
 def cells_to_rows(visible: DataFrame) -> DataFrame:
     """Wide rows: ``row_key, n_cells, cells`` with cells ordered by family,
     qualifier (byte order), then ts descending."""
@@ -323,13 +360,15 @@ def multi_get(
 
     The stored cells are semi-joined with the keys before versions are
     resolved, so only the requested rows are ranked; the key frame is shuffled
-    (or broadcast by AQE when its measured size is small).  The cells found
-    are returned as they are, and the keys without any are added to them.
+    (or broadcast by AQE when its measured size is small).  A key has a
+    visible cell exactly if it has a live version, so the keys without any are
+    found from the live versions, which need no ranking.
     """
     wanted = lookup_keys(keys)
     hits_in = cells.join(wanted, "row_key", "left_semi")
     hits = visible_cells(hits_in, policies, as_of, families).select(*CELL_COLS)
-    missing = wanted.join(hits.select("row_key"), "row_key", "left_anti")
+    live = expire_cells(select_family(cells, families), policies, as_of).select("row_key")
+    missing = wanted.join(live, "row_key", "left_anti")
     return hits.withColumn("found", F.lit(True)).unionByName(
         missing.withColumn("found", F.lit(False)), allowMissingColumns=True
     )

@@ -13,10 +13,10 @@ from tallyloom.operators import preference_model as PM
 from tallyloom.plans import AS_OF
 from tallyloom.plans.common import (
     cell_store,
+    layered_table,
     policies,
     read_table,
     registered_table,
-    stored_table,
 )
 from tallyloom.session import scratch_path
 from tallyloom.sources.widetable import BACKUP_SCHEMA
@@ -214,17 +214,17 @@ def wide_table_export_job(
 
 
 def wide_table_import_job(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
-    """Merge ``cell_backup`` into a writable copy of the stored table; returns
-    the visible cells afterwards.  The backup files are only read."""
-    table = stored_table(spark, data_dir, "import")
+    """Merge ``cell_backup`` into a table over the stored one; returns the
+    visible cells afterwards.  Both are only read."""
+    table = layered_table(spark, data_dir, "import")
     table.import_backup(table_path(data_dir, "cell_backup"))
     return table.visible(as_of).select(*C.CELL_COLS)
 
 
 def wide_table_compaction(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
-    """Compact a writable copy of the stored table to its visible versions;
-    returns the table afterwards, ``seq`` included."""
-    table = stored_table(spark, data_dir, "compaction")
+    """Compact a table over the stored one to its visible versions; returns the
+    table afterwards, ``seq`` included."""
+    table = layered_table(spark, data_dir, "compaction")
     table.compact(as_of)
     return table.stored()
 

@@ -41,6 +41,13 @@ def stored_table(spark: SparkSession, data_dir: str, label: str) -> WideTable:
     return WideTable.load(spark, f"{db}.cells", cell_store(spark, data_dir), policies(spark, data_dir))
 
 
+def layered_table(spark: SparkSession, data_dir: str, label: str, stored: str = "cell_store", **options) -> WideTable:
+    """A writable wide table in a new database over the versions in table
+    ``stored``, which are read where they are and never changed."""
+    db = scratch_database(spark, label)
+    return WideTable.over(spark, f"{db}.cells", table_path(data_dir, stored), policies(spark, data_dir), **options)
+
+
 def registered_table(spark: SparkSession, data_dir: str, label: str) -> WideTable:
     """The ``cell_store`` Parquet registered in the catalog as a wide table
     without copying it (for read-only jobs)."""

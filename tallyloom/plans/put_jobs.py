@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloom.operators import cells as C
 from tallyloom.operators import puts as P
 from tallyloom.plans import AS_OF
-from tallyloom.plans.common import policies, read_table, scratch_database, stored_table
+from tallyloom.plans.common import layered_table, policies, read_table, scratch_database
 from tallyloom.session import scratch_path
 from tallyloom.sources.tables import FamilyPolicy
 from tallyloom.sources.widetable import WideTable
@@ -60,9 +60,10 @@ def rebuild_from_puts(
 
 
 def preference_save_job(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
-    """Upsert the valid puts into a writable copy of the stored table; returns
-    every visible cell afterwards.  Rejected puts are set aside next to it."""
-    table = stored_table(spark, data_dir, "save")
+    """Upsert the valid puts into a table over the stored one, whose files stay
+    as they are; returns every visible cell afterwards.  Rejected puts are set
+    aside next to it."""
+    table = layered_table(spark, data_dir, "save")
     save_puts(table, favor_puts(spark, data_dir), scratch_path(spark, "rejected-puts"))
     return table.visible(as_of).select(*C.CELL_COLS)
 

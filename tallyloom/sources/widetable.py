@@ -11,6 +11,10 @@ properties, as does the next write number, so a write needs no scan.  One
 writer per table is assumed (as with any table without a transaction log).
 Managed tables are used so that ``DROP TABLE`` removes the data with the
 table; choose the folder by creating the database with a location.
+
+A table can lie over a folder of older versions that is only read
+(:meth:`WideTable.over`), and its keys and values can be plain bytes instead
+of text and doubles.
 """
 
 from __future__ import annotations
@@ -20,14 +24,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from tallyloom.operators import cells as C
 from tallyloom.sources.tables import FamilyPolicy
 
 POLICY_PROPERTY = "tallyloom.families"
 SEQ_PROPERTY = "tallyloom.next_seq"
+BASE_PROPERTY = "tallyloom.base"
 TABLE_COLUMNS = ["row_key", "qualifier", "ts", "value", "seq", "family"]
 BACKUP_SCHEMA = "row_key STRING, qualifier STRING, ts BIGINT, value DOUBLE, family STRING"
+BYTES_BACKUP_SCHEMA = "row_key BINARY, qualifier BINARY, ts BIGINT, value BINARY, family STRING"
 
 
 class TableMissing(RuntimeError):
@@ -46,6 +53,26 @@ def _sql_str(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+class Backup:
+    """A backup folder written by :meth:`WideTable.export` in this run."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        place, files = self._place()
+        self._made = [s.getPath().getName() for s in files.listStatus(place)]
+
+    def _place(self):
+        place = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return place, place.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def use_up(self) -> None:
+        """Delete what the export wrote; the folder itself stays."""
+        place, files = self._place()
+        for name in self._made:
+            files.delete(self.spark._jvm.org.apache.hadoop.fs.Path(place, name), True)
+        self._made = []
+
+
 class WideTable:
     """Handle on a wide table named ``name`` (``db.table``) in the catalog."""
 
@@ -63,16 +90,19 @@ class WideTable:
         *,
         drop_existing: bool = False,
         next_seq: int = 0,
+        plain_bytes: bool = False,
     ) -> "WideTable":
         """Create an empty table with the given families; with
-        ``drop_existing`` an existing table is dropped first (a full refresh)."""
+        ``drop_existing`` an existing table is dropped first (a full refresh),
+        and with ``plain_bytes`` row keys, qualifiers and values are bytes."""
         if not policies:
             raise ValueError("a wide table needs at least one column family")
         if drop_existing:
             spark.sql(f"DROP TABLE IF EXISTS {name}")
+        text, value = ("BINARY", "BINARY") if plain_bytes else ("STRING", "DOUBLE")
         spark.sql(
             f"""CREATE TABLE {name} (
-                  row_key STRING, qualifier STRING, ts BIGINT, value DOUBLE, seq BIGINT, family STRING)
+                  row_key {text}, qualifier {text}, ts BIGINT, value {value}, seq BIGINT, family STRING)
                 USING parquet PARTITIONED BY (family)
                 TBLPROPERTIES ({_sql_str(POLICY_PROPERTY)} = {_sql_str(_policies_json(policies))},
                                {_sql_str(SEQ_PROPERTY)} = '{int(next_seq)}')"""
@@ -105,6 +135,22 @@ class WideTable:
         )
         return cls(spark, name)
 
+    @classmethod
+    def over(
+        cls, spark: SparkSession, name: str, path: str, policies: Mapping[str, FamilyPolicy], *, plain_bytes: bool = False
+    ) -> "WideTable":
+        """Create a table that begins with the versions stored as Parquet at ``path``.
+
+        Those files are only read: what is written later goes to the table's
+        own, and reads see both.  Versions without a ``seq`` count as written
+        first.  :meth:`compact` and :meth:`erase` make the table independent.
+        """
+        base = spark.read.parquet(path)
+        top = base.agg(F.max("seq")).first()[0] if "seq" in base.columns else 0
+        t = cls.create(spark, name, policies, next_seq=0 if top is None else top + 1, plain_bytes=plain_bytes)
+        t._set_property(BASE_PROPERTY, path)
+        return t
+
     def _in_table_order(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the table's own column order (``insertInto`` matches
         columns by position, and partition columns come last)."""
@@ -146,14 +192,26 @@ class WideTable:
         top = self.spark.table(self.name).agg(F.max("seq")).first()[0]
         return 0 if top is None else top + 1
 
+    def _set_property(self, key: str, value: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({_sql_str(key)} = {_sql_str(value)})")
+
     def _set_next_seq(self, n: int) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{SEQ_PROPERTY}' = '{int(n)}')")
+        self._set_property(SEQ_PROPERTY, str(int(n)))
+
+    def _holds_bytes(self) -> bool:
+        return self.spark.table(self.name).schema["value"].dataType == BinaryType()
 
     # -- reads -----------------------------------------------------------
     def stored(self) -> DataFrame:
         """Every stored version: ``row_key, family, qualifier, ts, value, seq``."""
         self.require()
-        return self.spark.table(self.name).select(*C.STORED_COLS)
+        own = self.spark.table(self.name).select(*C.STORED_COLS)
+        path = self._property(BASE_PROPERTY)
+        if path is None:
+            return own
+        base = self.spark.read.parquet(path)
+        seq = F.col("seq") if "seq" in base.columns else F.lit(0).cast("bigint").alias("seq")
+        return base.select(*C.CELL_COLS, seq).unionByName(own)
 
     def visible(self, as_of: int, families=()) -> DataFrame:
         return C.visible_cells(self.stored(), self.policies, as_of, families)
@@ -197,7 +255,7 @@ class WideTable:
         if raw is not None:
             return int(raw)
         first = self.reserve(count)
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({_sql_str(key)} = '{first}')")
+        self._set_property(key, str(first))
         return first
 
     def append_numbered(self, cells: DataFrame) -> None:
@@ -207,42 +265,81 @@ class WideTable:
         rows = C.check_families(cells.select(*C.STORED_COLS), self.policies)
         self._in_table_order(rows).write.insertInto(self.name)
 
-    def export(self, path: str, as_of: int, mode: str = "errorifexists") -> None:
-        """Back up the visible cells with their timestamps into ``path``,
-        partitioned by family; files within a family hold disjoint, sorted
-        ranges of (row_key, qualifier)."""
+    def export(self, path: str, as_of: int) -> Backup:
+        """Back up the visible cells with their timestamps into the new folder
+        ``path``, partitioned by family; files within a family hold disjoint,
+        sorted ranges of (row_key, qualifier)."""
         vis = self.visible(as_of).select(*C.CELL_COLS)
         # No fixed partition count: AQE sizes the ranges from the data.
         (
             vis.repartitionByRange("family", "row_key", "qualifier")
             .sortWithinPartitions("family", "row_key", "qualifier", F.desc("ts"))
-            .write.mode(mode)
-            .partitionBy("family")
+            .write.partitionBy("family")
             .parquet(path)
         )
+        return Backup(self.spark, path)
 
-    def import_backup(self, path: str) -> int:
+    def export_changes(self, path: str, then: int, then_seq: int, now: int) -> None:
+        """Write what changed since a backup taken at ``then`` into the new folder
+        ``path``, partitioned by change (see :func:`tallyloom.operators.cells.changed_cells`)."""
+        changes = C.changed_cells(self.stored(), self.policies, then, then_seq, now)
+        changes.write.partitionBy("change").parquet(path)
+
+    def import_backup(self, backup: str | Backup, use_up: bool = False) -> int:
         """Merge a backup folder: its cells are appended with their own
-        timestamps, after every stored version.  The backup is kept."""
+        timestamps, after every stored version.
+
+        A cell of an undeclared family fails the whole import.  With
+        ``use_up`` the files of a :class:`Backup` are deleted once the import
+        has succeeded; a folder given by its path always stays.
+        """
+        if use_up and not isinstance(backup, Backup):
+            raise ValueError("only a backup made in this run can be used up")
         self.require()
-        backup = self.spark.read.schema(BACKUP_SCHEMA).parquet(path)
-        return self.append(backup.select(*C.CELL_COLS))
+        schema = BYTES_BACKUP_SCHEMA if self._holds_bytes() else BACKUP_SCHEMA
+        cells = self.spark.read.schema(schema).parquet(backup.path if isinstance(backup, Backup) else backup)
+        seq = self.append(cells.select(*C.CELL_COLS))
+        if use_up:
+            backup.use_up()
+        return seq
 
     def compact(self, as_of: int) -> None:
-        """Keep only the visible versions (with their ``seq``).
-
-        The new contents are written to a table beside this one, which then
-        takes its name; the old table is dropped last.  Whatever step fails,
-        the old or the new contents stand in full, and the next use of the
-        table ends the exchange (:meth:`exists`).  Reads at ``as_of`` return
-        the same before and after.
+        """Keep only the visible versions (with their ``seq``); reads at
+        ``as_of`` return the same before and after."""
+        self._replace(self.visible(as_of))
+
+    def erase(self, keys: DataFrame, record_path: str) -> None:
+        """Remove every version of the row keys in ``keys(row_key)``, in all families.
+
+        Keys are compared byte for byte; null names no row.  One record for
+        each requested key, with the number of its distinct versions, goes to
+        the new folder ``record_path`` before anything is changed.  The other
+        versions are then written to new files that replace the old ones, so
+        no file of the table holds an erased version.  A table over a folder
+        that is only read no longer uses it; the folder itself stays.
         """
         self.require()
-        kept = self.visible(as_of)
-        made = WideTable.create(self.spark, self._beside("next"), self.policies, drop_existing=True, next_seq=self._next_seq())
+        wanted = C.lookup_keys(keys)
+        versions = self.stored().join(wanted, "row_key", "left_semi").select(*C.CELL_KEY, "seq").distinct()
+        erased = versions.groupBy("row_key").agg(F.count(F.lit(1)).alias("versions"))
+        record = wanted.join(erased, "row_key", "left").select("row_key", F.coalesce("versions", F.lit(0)).cast("bigint").alias("versions"))
+        record.write.parquet(record_path)
+        self._replace(self.stored().join(wanted, "row_key", "left_anti"))
+
+    def _replace(self, kept: DataFrame) -> None:
+        """Make ``kept`` the contents of the table.
+
+        They are written to a table beside this one, which then takes its
+        name; the old table is dropped last.  Whatever step fails, the old or
+        the new contents stand in full, and the next use of the table ends the
+        exchange (:meth:`exists`).
+        """
+        made = WideTable.create(
+            self.spark, self._beside("next"), self.policies, drop_existing=True, next_seq=self._next_seq(), plain_bytes=self._holds_bytes()
+        )
         for key, value in self._properties().items():
-            if key.startswith("tallyloom."):
-                self.spark.sql(f"ALTER TABLE {made.name} SET TBLPROPERTIES ({_sql_str(key)} = {_sql_str(value)})")
+            if key.startswith("tallyloom.") and key != BASE_PROPERTY:
+                made._set_property(key, value)
         made._in_table_order(kept).write.insertInto(made.name)
         self._rename(self.name, self._beside("old"))
         self._rename(made.name, self.name)
@@ -255,7 +352,7 @@ class WideTable:
         self.spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
 
     def _end_exchange(self) -> None:
-        """Finish what an interrupted :meth:`compact` began.
+        """Finish what an interrupted :meth:`compact` or :meth:`erase` began.
 
         The table only gives up its name once its successor is complete.
         """
