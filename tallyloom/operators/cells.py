@@ -400,6 +400,27 @@ def preference_map(visible: DataFrame) -> DataFrame:
     )
 
 
+def preference_history(cells: DataFrame, ttl_seconds: int | None) -> DataFrame:
+    """``row_key, label, weight, valid_from, valid_to``: when each value of a cell held.
+
+    ``cells`` are the versions of one family.  A version holds until the next
+    one, for ``ttl_seconds`` at most (the last millisecond included), or for
+    ever (``valid_to`` null).  Periods that follow each other without a gap and
+    have the same value are one.
+    """
+    once = cells.groupBy("row_key", "qualifier", "ts").agg(F.max_by("value", "seq").alias("value"))
+    in_time = Window.partitionBy("row_key", "qualifier").orderBy("ts")
+    end = F.lead("ts").over(in_time)
+    if ttl_seconds is not None:
+        end = F.least(end, F.col("ts") + ttl_seconds * 1000 + 1)
+    follows = (F.lag("valid_to").over(in_time) == F.col("ts")) & F.lag("value").over(in_time).eqNullSafe(F.col("value"))
+    marked = once.withColumn("valid_to", end).withColumn("starts", F.when(F.coalesce(follows, F.lit(False)), None).otherwise(F.col("ts")))
+    periods = marked.withColumn("valid_from", F.last("starts", ignorenulls=True).over(in_time))
+    return periods.groupBy("row_key", F.col("qualifier").alias("label"), "valid_from").agg(
+        F.max_by("value", "ts").alias("weight"), F.max_by("valid_to", "ts").alias("valid_to")
+    ).select("row_key", "label", "weight", "valid_from", "valid_to")
+
+
 def label_popularity(visible: DataFrame) -> DataFrame:
     """``label, users, avg_weight, max_weight`` per qualifier."""
     return visible.groupBy(F.col("qualifier").alias("label")).agg(

@@ -90,6 +90,41 @@ def text_file_stats(lines: DataFrame) -> DataFrame:
     )
 
 
+def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """``file_name, rank, word, cnt, score``: the ``k`` words most characteristic of each file.
+
+    ``score`` is ``cnt * ln(files / files with the word)``, rounded to 6
+    decimals; ties go by word in byte order.  Only one number, that of the
+    files, reaches the driver.
+    """
+    counts = word_count_by_file(lines)
+    files = lines.select("file_name").distinct().count()
+    holding = counts.groupBy("word").agg(F.count(F.lit(1)).alias("holding"))
+    score = F.round(F.col("cnt") * F.ln(F.lit(float(files)) / F.col("holding")), 6)
+    best = Window.partitionBy("file_name").orderBy(F.desc("score"), "word")
+    return (
+        counts.join(holding, "word")
+        .withColumn("score", score)
+        .withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= k)
+        .select("file_name", F.col("rank").cast("int"), "word", "cnt", "score")
+    )
+
+
+def search_index(lines: DataFrame) -> DataFrame:
+    """``word, file_name, cnt, places``: where each word stands in each file.
+
+    Lines of a file are numbered from 1 in ``line_id`` order and tokens from 1
+    within their line; ``places`` holds ``(line, pos)`` in this order.  Empty
+    tokens take a number but are not indexed.
+    """
+    in_file = Window.partitionBy("file_name").orderBy("line_id")
+    numbered = lines.select("file_name", "line", F.row_number().over(in_file).alias("number"))
+    tokens = numbered.select("file_name", "number", F.posexplode(tokens_of()).alias("at", "word")).where("word <> ''")
+    place = F.struct(F.col("number").alias("line"), (F.col("at") + 1).alias("pos"))
+    return tokens.groupBy("word", "file_name").agg(F.count(F.lit(1)).alias("cnt"), F.array_sort(F.collect_list(place)).alias("places"))
+
+
 def merge_counts(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Stored ``word, cnt`` plus batch counts; new words are inserted."""
     both = stored.select("word", "cnt").unionByName(batch.select("word", "cnt"))

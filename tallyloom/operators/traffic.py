@@ -269,9 +269,7 @@ def late_visits(log: DataFrame) -> DataFrame:
     valid UTC time; other visits are skipped.
     """
     rows = log.where(is_visit()).select("line_id", "file_name", nth_field("line", "\t", 1).alias("_t"))
-    t = F.col("_t")
-    valid_shape = t.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
-    event_time = F.when(valid_shape, _utc_instant(t))
+    event_time = visit_time(F.col("_t"))
     start = _utc_instant(F.concat(day_of(), F.lit(" "), hour_of(), F.lit(":00:00")))
     out = rows.select(
         "line_id",
@@ -287,6 +285,11 @@ def late_visits(log: DataFrame) -> DataFrame:
     )
 
 
+def visit_time(field: Column) -> Column:
+    """Instant of a visit's first field; null unless it is exactly ``YYYY-MM-DD HH:MM:SS`` and a valid UTC time."""
+    return F.when(field.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), _utc_instant(field))
+
+
 def _utc_instant(text: Column) -> Column:
     """Instant of ``YYYY-MM-DD HH:MM:SS`` read as UTC whatever the session zone;
     null when it is not a valid time."""

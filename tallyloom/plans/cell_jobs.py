@@ -138,6 +138,16 @@ def preference_map_per_user(spark: SparkSession, data_dir: str, as_of: int = AS_
     return C.preference_map(_visible(spark, data_dir, as_of, ("favor",)))
 
 
+def preference_history_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the table ``row_key, label, weight, valid_from, valid_to`` of all
+    preferences to ``out_dir``: which weight held from when until when; returns
+    it read back."""
+    out_dir = out_dir or scratch_path(spark, "preference-history")
+    cells = C.select_family(cell_store(spark, data_dir), ("favor",))
+    C.preference_history(cells, policies(spark, data_dir)["favor"].ttl_seconds).write.parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def label_popularity(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
     """``label, users, avg_weight, max_weight`` over visible favor cells."""
     return C.label_popularity(_visible(spark, data_dir, as_of, ("favor",)))
@@ -158,17 +168,18 @@ def approx_weight_quantiles(spark: SparkSession, data_dir: str, as_of: int = AS_
     return C.weight_quantiles(_visible(spark, data_dir, as_of, ("favor",)))
 
 
-def preference_weight_model(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
-    """``row_key, label, weight, predicted`` for the held-out cells (row keys
-    ending in ``0``), predicted by a model fit on all other visible favor
-    cells; the shrinkage is chosen by leave-one-fold-out error over the
-    training keys, folded by their last character."""
-    cells = PM.training_cells(_visible(spark, data_dir, as_of, ("favor",)))
-    hold = F.col("row_key").endswith("0")
-    train, holdout = cells.where(~hold), cells.where(hold)
-    lam = PM.choose_lambda(train, F.substring(F.col("row_key"), -1, 1))
-    model = PM.fit(train, lam)
-    return model.predict(holdout).select("row_key", "label", "weight", "predicted")
+def preference_weight_model(
+    spark: SparkSession, data_dir: str, learned_at: int = 1750723200000, as_of: int = AS_OF, shrinkage: float = 5.0
+) -> DataFrame:
+    """``row_key, label, weight, predicted`` for the preferences of ``taste_store``
+    that are visible at ``as_of`` and new since ``learned_at``, predicted by a
+    model of those visible at that time."""
+    cells, pol = read_table(spark, data_dir, "taste_store"), policies(spark, data_dir)
+    known = C.visible_cells(cells.where(F.col("ts") <= learned_at), pol, learned_at, ("favor",))
+    now = C.visible_cells(cells, pol, as_of, ("favor",)).where(F.col("ts") > learned_at)
+    fresh = now.join(known.select("row_key", "qualifier"), ["row_key", "qualifier"], "left_anti")
+    model = PM.fit(PM.training_cells(known), shrinkage, rank=4)
+    return model.predict(PM.training_cells(fresh)).select("row_key", "label", "weight", "predicted")
 
 
 def label_recommendations(spark: SparkSession, data_dir: str, as_of: int = AS_OF, k: int = 5) -> DataFrame:
@@ -371,3 +382,17 @@ WIDE_TABLE_IMPORT_SQL = _visible_sql(
 ) + "SELECT row_key, family, qualifier, ts, value FROM visible"
 
 WIDE_TABLE_COMPACTION_SQL = VISIBLE_SQL + "SELECT * FROM visible"
+
+PREFERENCE_HISTORY_SQL = """
+WITH once AS (
+  SELECT * FROM cell_store WHERE family = 'favor'
+  QUALIFY row_number() OVER (PARTITION BY row_key, qualifier, ts ORDER BY seq DESC) = 1),
+held AS (
+  SELECT row_key, qualifier, value, ts, least(lead(ts) OVER cell, ts + (SELECT ttl_seconds * 1000 + 1 FROM column_families WHERE family = 'favor')) AS until
+  FROM once WINDOW cell AS (PARTITION BY row_key, qualifier ORDER BY ts)),
+marked AS (
+  SELECT *, CASE WHEN lag(until) OVER cell = ts AND lag(value) OVER cell IS NOT DISTINCT FROM value THEN 0 ELSE 1 END AS opens
+  FROM held WINDOW cell AS (PARTITION BY row_key, qualifier ORDER BY ts)),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY row_key, qualifier ORDER BY ts) AS number FROM marked)
+SELECT row_key, qualifier AS label, first(value ORDER BY ts) AS weight, min(ts) AS valid_from, max(until) AS valid_to
+FROM numbered GROUP BY row_key, qualifier, number"""

@@ -51,6 +51,25 @@ def word_count_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.word_count_by_file(text_lines(spark, data_dir))
 
 
+def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``file_name, rank, word, cnt, score``: ten words frequent in a file and rare in others."""
+    return X.file_keywords(text_lines(spark, data_dir))
+
+
+def text_search_index_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the index ``word, file_name, cnt, places`` of all texts to ``out_dir``,
+    in ranges of words; returns it read back."""
+    out_dir = out_dir or scratch_path(spark, "search-index")
+    index = X.search_index(text_lines(spark, data_dir))
+    index.repartitionByRange("word", "file_name").sortWithinPartitions("word", "file_name").write.parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def places_of(spark: SparkSession, index_dir: str, word: str) -> DataFrame:
+    """Where ``word`` stands, from a written index; only the files of its range are read."""
+    return spark.read.parquet(index_dir).where(F.col("word") == word)
+
+
 def word_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """``word, files, cnt``: files containing each token and its total count."""
     return X.word_document_frequency(text_lines(spark, data_dir))
@@ -200,3 +219,18 @@ FROM (SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE line = '') AS
       FROM tok GROUP BY file_name) f
 LEFT JOIN (SELECT file_name, count(*) AS tokens, count(DISTINCT word) AS distinct_words
            FROM words GROUP BY file_name) w USING (file_name)"""
+
+FILE_KEYWORDS_SQL = TOKENS_SQL + """
+, c AS (SELECT file_name, word, count(*) AS cnt FROM words GROUP BY file_name, word),
+scored AS (
+  SELECT file_name, word, cnt,
+         round(cnt * ln((SELECT count(DISTINCT file_name) FROM text_lines)::DOUBLE / count(*) OVER (PARTITION BY word)), 6) AS score
+  FROM c)
+SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word) AS INTEGER) AS rank, word, cnt, score
+FROM scored QUALIFY rank <= 10"""
+
+TEXT_SEARCH_INDEX_SQL = TOKENS_SQL + """
+, numbered AS (
+  SELECT line_id, CAST(row_number() OVER (PARTITION BY file_name ORDER BY line_id) AS INTEGER) AS number FROM text_lines)
+SELECT word, file_name, count(*) AS cnt, list({'line': number, 'pos': pos} ORDER BY number, pos) AS places
+FROM words JOIN numbered USING (line_id) WHERE word <> '' GROUP BY word, file_name"""
