@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators import cells as C
 from tallyloom.operators import preference_model as PM
+from tallyloom.operators.similar import most_similar
 from tallyloom.plans import AS_OF
 from tallyloom.plans.common import (
     cell_store,
@@ -192,6 +193,12 @@ def label_recommendations(spark: SparkSession, data_dir: str, as_of: int = AS_OF
     return PM.recommend(model, held, k)
 
 
+def similar_users(spark: SparkSession, data_dir: str, as_of: int = AS_OF, k: int = 5) -> DataFrame:
+    """``row_key, rank, other, similarity``: the ``k`` users with the most similar visible weights."""
+    held = _visible(spark, data_dir, as_of, ("favor",)).where(F.col("value").isNotNull() & ~F.isnan("value"))
+    return most_similar(held.select("row_key", F.col("qualifier").alias("label"), F.col("value").alias("weight")), k)
+
+
 def encode_cell_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest stored cells as raw byte cells."""
     return C.encode_cells(C.latest_versions(cell_store(spark, data_dir)))
