@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.session import checkpoint_root
+from tallyloom.session import checkpoint_root, short_lived_shuffles
 
 
 def visit_edges(visits: DataFrame) -> DataFrame:
@@ -34,7 +34,14 @@ def component_roots(links: DataFrame) -> DataFrame:
     costs one round at most.
     """
     checkpoint_root(links.sparkSession)
+    with short_lived_shuffles(links.sparkSession):
+        now = _stars(links)
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return nodes.join(now, nodes["node"] == now["a"], "left").select("node", F.coalesce("b", "node").alias("root"))
+
+
+def _stars(links: DataFrame) -> DataFrame:
+    """``a, b``: every node but the smallest of its component, with that one."""
     now = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     state = _state(now)
     while True:
@@ -46,8 +53,7 @@ def component_roots(links: DataFrame) -> DataFrame:
         now = small.unionByName(least.withColumnRenamed("root", "b")).distinct().checkpoint()
         before, state = state, _state(now)
         if state == before:
-            break
-    return nodes.join(now, nodes["node"] == now["a"], "left").select("node", F.coalesce("b", "node").alias("root"))
+            return now
 
 
 def _state(links: DataFrame) -> tuple:
