@@ -41,9 +41,11 @@ WIDE, ANY_ORDER = 1, 2
 FILE_TOKENS = 4 << 20
 #: Documents whose boundaries are decoded at a time.
 READ_DOCUMENTS = 4096
-#: Distinct parts of words whose token ids a worker keeps, and bytes of text that it encodes at a time.
-KEPT_PARTS = 800_000
-ENCODED_BYTES = 8 << 20
+#: Distinct parts of words whose token ids a worker keeps, parts that it hands to the tokenizer
+#: at a time (each takes about a kilobyte there), and bytes of text that it encodes at a time.
+KEPT_PARTS = 300_000
+NEW_PARTS = 8192
+ENCODED_BYTES = 4 << 20
 #: Marks that never join the letters before them to one piece.
 CLOSING = "!#$%&)*,-./:;=?]}"
 
@@ -167,12 +169,19 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.by_word = Tokenizer.from_file(path), by_word
-        self._forget()
-
-    def _forget(self) -> None:
-        """Known parts of words have a number each; their ids stand end to end."""
+        # Known parts of words have a number each, in their order; their ids stand end to end.
         self.number: dict[str, int] = {"": 0}
         self.ids, self.start, self.size = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(1, np.int64)
+        self.met_again = np.ones(1, bool)
+
+    def _forget(self) -> None:
+        """Drop the parts that were not met again since they were learned or last kept; most parts are rare."""
+        kept = np.flatnonzero(self.met_again)
+        names = list(self.number)
+        self.number = {names[i]: k for k, i in enumerate(kept.tolist())}
+        self.ids, self.size = _gather(self.ids, self.start, self.size, kept), self.size[kept]
+        self.start = np.cumsum(self.size) - self.size
+        self.met_again = np.arange(len(kept)) == 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token ids, and how many each text has."""
@@ -194,12 +203,19 @@ class TextEncoder:
         """The number of each part; the ids of new ones are found first."""
         coded = parts.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
+        known = np.fromiter(map(self.number.get, distinct, itertools.repeat(0)), np.int64, len(distinct))
+        self.met_again[known] = True
         if new := [p for p in distinct if p not in self.number]:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            found = [
+                e.ids
+                for low in range(0, len(new), NEW_PARTS)
+                for e in self.tokenizer.encode_batch_fast(new[low : low + NEW_PARTS], add_special_tokens=False)
+            ]
             ids, sizes = _flat(found), np.fromiter(map(len, found), np.int64, len(found))
             self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
             self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(sizes) - sizes])
             self.size, self.ids = np.concatenate([self.size, sizes]), np.concatenate([self.ids, ids])
+            self.met_again = np.concatenate([self.met_again, np.zeros(len(new), bool)])
         return np.fromiter(map(self.number.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
 
 
