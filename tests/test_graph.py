@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from tallyloom.operators.graph import connected_components, visit_edges
+from tallyloom.operators.graph import component_roots, connected_components, visit_edges
 from tallyloom.plans import traffic_jobs as TJ
 
 
@@ -59,3 +59,20 @@ def test_long_chains_settle_in_few_rounds(spark):
         rows = [(f"u{names[i]:05d}", f"a{j:05d}") for i in range(n) for j in (i, i + 1)]
         found = connected_components(spark.createDataFrame(rows, "uid string, ip string")).collect()
         assert len(found) == n and {(r["component"], r["size"]) for r in found} == {("u00000", n)}
+
+
+def test_links_over_many_tasks(spark):
+    """Random links, a chain, a node linked with itself and nulls, in tasks of few links each."""
+    dice = random.Random(3)
+    links = [(dice.randrange(300), dice.randrange(300)) for _ in range(180)]
+    links += [(1000 - i, 999 - i) for i in range(60)] + [(5000, 5000), (None, 6000), (None, None)]
+    smallest = {node: node for link in links for node in link if node is not None}
+    for _ in smallest:
+        for a, b in links:
+            if None not in (a, b):
+                smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    frame = spark.createDataFrame(links, "a long, b long")
+    for size in (70, 1_000_000):
+        found = component_roots(frame, links_per_task=size).collect()
+        assert len(found) == len(smallest) and {r["node"]: r["root"] for r in found} == smallest
+    assert component_roots(frame.limit(0)).count() == 0
