@@ -48,6 +48,22 @@ def test_shards_hold_nearly_equal_bytes_and_gapless_slots(spark, odd):
     assert sharding.shard_by_bytes(odd.limit(0)).count() == 0
 
 
+def test_large_groups_of_equal_texts_stay_whole(spark):
+    """Groups of a quarter to nine tenths of a shard stay whole; one of two shards is parted."""
+    texts = [prose(i, 40) for i in range(800)]
+    shard_size = sum(len(t) + 1 for t in texts) / 4
+    texts += [t for n, share in enumerate((0.25, 0.3, 0.9, 2)) for t in [f"group {n} " + "x" * 991] * round(share * shard_size / 1000)]
+    rows = sharding.shard_by_bytes(documents(spark, texts), 8).collect()
+    held, sizes, slots = {}, Counter(), {}
+    for r in rows:
+        held.setdefault(texts[r["doc_id"]], set()).add(r["shard"])
+        sizes[r["shard"]] += r["size"]
+        slots.setdefault(r["shard"], []).append(r["slot"])
+    assert {t[:7] for t, shards in held.items() if len(shards) > 1} == {"group 3"}
+    assert len(rows) == len(texts) and all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert len(sizes) == 8 and max(sizes.values()) - min(sizes.values()) < 0.1 * sum(sizes.values()) / 8
+
+
 def test_url_rules(spark):
     cases = {
         "https://a.example.org/es/1": ("example.org/es/", "block"),
