@@ -10,11 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm.textwords import FOLDED, slices, split_words, windows
+from tallyloom.llm.sieve import sieve_of
+from tallyloom.llm.textwords import FOLDED, mixed, slices, split_words, windows
 from tallyloom.session import stored
 from tallyloom.sources.tables import read_table
 
-#: Words of test items in one automaton.  More items make more automata, each with its own pass.
+#: Words of test items in one automaton.  More items make more automata, which only documents that
+#: may hold a test item go through.
 AUTOMATON_WORDS = 200_000
 
 
@@ -151,6 +153,64 @@ def _marker(index, last: bool):
     return mark
 
 
+class _Suspects:
+    """Tells texts that may hold a window of some test item from those that hold none.
+
+    A window of n words is looked for as a run of phrases of half its length,
+    each of which stands in windows of that length of the test items.
+    """
+
+    def __init__(self, benchmark: DataFrame, window: int):
+        def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for piece in slices(batches):
+                words = split_words(piece.column("text"), FOLDED)
+                sizes = np.minimum(words.counts, window)
+                for size in np.unique(sizes[sizes > 0]).tolist():
+                    begin, found = self._phrases(words, size)
+                    own = found[sizes[np.searchsorted(words.first, begin, side="right") - 1] == size]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(own), size, np.int32)), pa.array(own.view(np.int64))], ["size", "phrase"]
+                    )
+
+        found = stored(benchmark.select("text").mapInArrow(phrases, "size int, phrase long").distinct(), "phrases")
+        #: At most ``window`` numbers.
+        self.sizes = [r["size"] for r in found.select("size").distinct().collect()]
+        self.sieve = sieve_of(found.select("phrase"), lambda batch: batch.column("phrase").to_numpy().view(np.uint64))
+
+    @staticmethod
+    def _phrases(words, size: int) -> tuple[np.ndarray, np.ndarray]:
+        begin, found = windows(words.hashes, words.first, (size + 1) // 2)
+        return begin, mixed(found + np.uint64(size))
+
+    def among(self, words) -> np.ndarray:
+        """For each text, whether it may hold a window."""
+        out = np.zeros(len(words.first) - 1, bool)
+        for size in self.sizes:
+            begin, found = self._phrases(words, size)
+            misses = np.ones(len(words.hashes) + 1, np.int64)
+            misses[begin] = ~self.sieve.passes(found)
+            missed = np.concatenate([[0], np.cumsum(misses)])
+            at, _ = windows(words.hashes, words.first, size)
+            run = size - (size + 1) // 2 + 1
+            held = at[missed[at + run] == missed[at]]
+            out[np.searchsorted(words.first, held, side="right") - 1] = True
+        return out
+
+
+def _only(suspects, wanted: bool):
+    """The rows whose texts may hold a test item, or the others as the last pass leaves clean texts."""
+
+    def only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in slices(batches):
+            words = split_words(piece.column("text"), FOLDED)
+            text = piece.column("text") if wanted else pa.nulls(piece.num_rows, pa.string())
+            columns = [piece.column("row"), text, pa.array(words.counts, pa.int64()), piece.column("spans"), piece.column("items")]
+            made = pa.RecordBatch.from_arrays(columns, ["row", "text", "n_words", "spans", "items"])
+            yield made.filter(pa.array(suspects.value.among(words) == wanted))
+
+    return only
+
+
 def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     out: list[tuple[int, int]] = []
     for low, high in sorted(spans):
@@ -184,6 +244,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, carry: list[str],
 
     Null and empty texts have no words; test items without words match
     nothing; repeated rows are judged alike.
+
+    Test items beyond ``AUTOMATON_WORDS`` words are spread over several
+    automata.  The corpus is then read twice, however many there are: only
+    documents that may hold a test item are written and go through all of them.
     """
     spark = docs.sparkSession
     named = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
@@ -196,6 +260,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, carry: list[str],
         F.array().cast("array<long>").alias("spans"),
         F.array().cast("array<string>").alias("items"),
     )
+    clean = None
+    if parts > 1:
+        suspects = spark.sparkContext.broadcast(_Suspects(named, window))
+        clean = found.mapInArrow(_only(suspects, False), found.schema)
+        found = stored(found.mapInArrow(_only(suspects, True), found.schema), "decontamination")
     for part in range(parts):
         texts = named.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
         words = split_words(texts["text"].combine_chunks(), FOLDED)
@@ -208,7 +277,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, carry: list[str],
         found = found.mapInArrow(_marker(index, part == parts - 1), found.schema)
         if part < parts - 1:
             found = stored(found, "decontamination")
-    return found
+    return found if clean is None else found.unionByName(clean)
 
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame, most_covered: float = 0.5, **options) -> DataFrame:

@@ -15,6 +15,8 @@ from tallyloom.sources.tables import read_table
 
 LOWER_ASCII = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 TRIE_BYTES = 64 << 20
+#: What a node takes in memory beside the bytes of its label.
+NODE_BYTES = 320
 
 
 class Trie:
@@ -27,16 +29,21 @@ class Trie:
     def __init__(self, merge: Callable[[Any, Any], Any]):
         self.merge = merge
         self.root: list = [b"", {}, None]
-        #: Bytes of labels below each first byte.
+        #: Bytes in memory, in all and below each first byte.
+        self.size = 0
         self.held: dict[int, int] = {}
 
+    def _grow(self, first: int, size: int) -> None:
+        self.size += size
+        self.held[first] = self.held.get(first, 0) + size
+
     def put(self, key: bytes, value: Any) -> None:
         node, at = self.root, 0
         while at < len(key):
             child = node[1].get(key[at])
             if child is None:
                 node[1][key[at]] = [key[at:], {}, value]
-                self.held[key[0]] = self.held.get(key[0], 0) + len(key) - at
+                self._grow(key[0], NODE_BYTES + len(key) - at)
                 return
             label = child[0]
             if not key.startswith(label, at):
@@ -44,12 +51,13 @@ class Trie:
                 child = [label[:shared], {label[shared]: [label[shared:], *child[1:]]}, None]
                 node[1][key[at]] = child
                 label = child[0]
+                self._grow(key[0], NODE_BYTES)
             node, at = child, at + len(label)
         node[2] = value if node[2] is None else self.merge(node[2], value)
 
     def take(self, first: int) -> Iterator[tuple[bytes, Any]]:
         """Remove the subtree of strings that begin with byte ``first`` and return its entries."""
-        self.held.pop(first, None)
+        self.size -= self.held.pop(first)
         yield from _entries(self.root[1].pop(first), b"")
 
     def take_all(self) -> Iterator[tuple[bytes, Any]]:
@@ -105,8 +113,8 @@ def _owners(keep_largest: bool, limit: int) -> Callable:
             texts, owners, copies = (c.to_pylist() for c in piece.columns)
             for text, owner, n in zip(texts, owners, copies):
                 trie.put((text or b"").translate(LOWER_ASCII), (owner, n))
-            while sum(trie.held.values()) > limit:
-                yield from _batches(trie.take(max(trie.held, key=trie.held.get)))
+                while trie.size > limit:
+                    yield from _batches(trie.take(max(trie.held, key=trie.held.get)))
         yield from _batches(trie.take_all())
 
     return fold

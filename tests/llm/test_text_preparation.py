@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -97,6 +98,18 @@ def test_exact_duplicates(spark, odd):
     assert exactdedup.exact_duplicates(odd.limit(0)).count() == 0
 
 
+def test_tries_take_no_more_memory_than_they_count():
+    tracemalloc.start()
+    trie = exactdedup.Trie(exactdedup._merge_owners(True))
+    before = tracemalloc.get_traced_memory()[0]
+    for i in range(50_000):
+        trie.put(hashlib.md5(str(i).encode()).hexdigest()[:20].encode(), (i + 1000, 1))
+    held = tracemalloc.get_traced_memory()[0] - before
+    tracemalloc.stop()
+    assert held <= trie.size <= 1.5 * held
+    assert len(list(trie.take_all())) == 50_000 and trie.size == 0
+
+
 def test_decontamination_by_several_automata(spark, odd, monkeypatch):
     items = [prose(50 + i, 14) for i in range(30)] + ["Short item", "one", "", None, prose(50, 14) + " tail"]
     texts = [*ODD, "x " + items[0].upper() + " y", "a short ITEM, one", " ".join(items[1].split()[2:13]), items[2] + " " + items[3]]
@@ -126,6 +139,26 @@ def test_decontamination_by_several_automata(spark, odd, monkeypatch):
     assert decontamination.decontaminated(odd.limit(0), benchmark.limit(0)).count() == 0
 
 
+def test_larger_benchmarks_read_the_corpus_no_more_often(spark, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    items = [prose(100 + i, 30, 200) for i in range(60)]
+    texts = [prose(i, 300, 200) for i in range(40)] + [prose(i, 50, 200) + " " + items[i] for i in range(20)]
+    docs = documents(spark, texts)
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    for limit, times in ((3000, 1), (500, 2), (150, 2)):
+        monkeypatch.setattr(decontamination, "AUTOMATON_WORDS", limit)
+        before = read.value
+        found = decontamination.find_contamination(docs.mapInArrow(counted, docs.schema), benchmark, ["doc_id"]).collect()
+        assert {r["row"]["doc_id"]: r["items"] for r in found if r["items"]} == {40 + i: [str(i)] for i in range(20)}
+        assert len(found) == 60 and read.value - before == times * 60
+
+
 def test_repeated_passages(spark, odd):
     shared = prose(9, 50)
     texts = [*ODD, prose(3, 30) + " " + shared, shared + "  " + prose(4, 30), prose(5, 80)]
