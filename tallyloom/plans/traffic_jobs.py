@@ -149,34 +149,32 @@ def day_traffic_all_hours_job(spark: SparkSession, data_dir: str, day: str = "20
 
 
 def access_log_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse every raw line into ``<out_dir>/visits`` (partitioned by day and
-    hour) and set the others aside in ``<out_dir>/rejected``.
+    """Parse every raw line into the folder ``out_dir``, partitioned by day and hour.
 
-    Partitions are overwritten dynamically, so rerunning the same input
-    replaces its partitions instead of adding copies.  Returns the visits
-    table read back: ``line_id, day, hour, ip, uid``.
+    Visits have ``ip`` and ``uid``; lines that are none keep their file name,
+    their text and the number of their ``fields`` (null for visits).  Partitions are
+    overwritten dynamically, so an hour that is ingested again has its visits
+    and its rejected lines replaced together.  Returns the visits read back:
+    ``line_id, day, hour, ip, uid``.
     """
     out_dir = out_dir or scratch_path(spark, "access-log-ingest")
     log = access_log(spark, data_dir)
-    visits = T.parse_access_log(log, VISIT_KEEP).select(
-        "line_id", "ip", "uid", T.day_of().alias("day"), T.hour_of().alias("hour")
-    )
-    rejected = T.rejected_lines(log).select(
-        "line_id", "file_name", "line", "fields", T.day_of().alias("day"), T.hour_of().alias("hour")
-    )
-    for frame, name in ((visits, "visits"), (rejected, "rejected")):
-        (
-            frame.hint("rebalance", "day", "hour")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day", "hour")
-            .parquet(f"{out_dir}/{name}")
-        )
-    return (
-        spark.read.schema("line_id BIGINT, ip STRING, uid STRING, day STRING, hour STRING")
-        .parquet(f"{out_dir}/visits")
-        .select("line_id", "day", "hour", "ip", "uid")
+    lines = T.parse_access_log(log, VISIT_KEEP).unionByName(T.rejected_lines(log), allowMissingColumns=True)
+    (
+        lines.withColumns({"day": T.day_of(), "hour": T.hour_of()})
+        .hint("rebalance", "day", "hour")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day", "hour")
+        .parquet(out_dir)
     )
+    return read_ingested_log(spark, out_dir).where("fields IS NULL").select("line_id", "day", "hour", "ip", "uid")
+
+
+def read_ingested_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every line that :func:`access_log_ingest_job` keeps in ``out_dir``."""
+    schema = "line_id BIGINT, file_name STRING, ip STRING, uid STRING, line STRING, fields INT, day STRING, hour STRING"
+    return spark.read.schema(schema).parquet(out_dir)
 
 
 def visitor_address_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -170,7 +170,6 @@ def start_preference_upsert(
     source_dir: str,
     checkpoint_dir: str,
     table: WideTable,
-    applied_dir: str,
     rejected_dir: str,
     max_files: int | None = None,
     available_now: bool = True,
@@ -178,45 +177,28 @@ def start_preference_upsert(
 ) -> StreamingQuery:
     """Apply each put to ``table`` once.
 
-    Every batch records its put ids under ``applied_dir/batch_id=<id>`` and
-    skips ids recorded by other batches, so a put id seen again, in the same
-    batch or after a restart, writes nothing.  A replayed batch appends the
-    same cells again, which leaves every read unchanged (equal ts and value).
+    The stream's state holds the put ids seen so far, so that a put id that
+    comes again, in the same batch or after a restart, writes nothing, and a
+    batch looks up only its own ids.  A replayed batch appends the same cells
+    again, which leaves every read unchanged (equal ts and value).
 
     The stream's cells take write numbers from one range reserved on the
     first start (``stream_id`` names it), ordered by written_at within its
     millisecond and then put_id: two puts of one cell with equal ts resolve
     the same way whichever batch each arrived in.
     """
-    puts = _source(spark, source_dir, PUT_SCHEMA, max_files)
+    puts = P.distinct_puts(_source(spark, source_dir, PUT_SCHEMA, max_files))
     base = table.stream_base(stream_id, P.STREAM_SEQ_RANGE)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        distinct = P.distinct_puts(batch).persist()
+        fresh = batch.persist()
         try:
-            try:
-                seen = spark_.read.schema("put_id BIGINT, batch_id BIGINT").parquet(applied_dir).where(
-                    F.col("batch_id") != batch_id
-                )
-                fresh = distinct.join(seen.select("put_id"), "put_id", "left_anti")
-            except Exception as exc:
-                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                    raise
-                fresh = distinct
-            fresh = fresh.checkpoint(eager=True)
             P.rejected_puts(fresh).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
                 "partitionOverwriteMode", "dynamic"
             ).partitionBy("batch_id").parquet(rejected_dir)
-            cells = P.puts_to_cells(fresh).join(
-                fresh.select("put_id", (F.lit(base) + P.put_order_offset(fresh)).alias("seq")), "put_id"
-            )
-            table.append_numbered(cells)
-            fresh.select("put_id").withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode(
-                "overwrite"
-            ).option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(applied_dir)
+            table.append_numbered(P.puts_to_cells(fresh).withColumn("seq", F.lit(base) + P.put_order_offset(fresh)))
         finally:
-            distinct.unpersist()
+            fresh.unpersist()
 
     return _start(puts, "append", sink, checkpoint_dir, available_now, "preference_upsert")
 

@@ -56,12 +56,12 @@ def test_streamed_puts_order_ties_across_batches(spark, tmp_path):
     schema = "put_id bigint, uid string, favors array<struct<label:string,weight:double>>, written_at timestamp_ntz"
     t = dt.datetime(2025, 6, 1, 12, 0, 0)
     src, ck = str(tmp_path / "src"), str(tmp_path / "ck")
-    applied, rejected = str(tmp_path / "applied"), str(tmp_path / "rejected")
+    rejected = str(tmp_path / "rejected")
     # Same millisecond: the first batch's put was written later (700 us > 300 us).
     spark.createDataFrame([(5, "u1", [("a", 1.0)], t + dt.timedelta(microseconds=700))], schema).write.parquet(f"{src}/1")
-    S.start_preference_upsert(spark, f"{src}/*", ck, table, applied, rejected).awaitTermination()
+    S.start_preference_upsert(spark, f"{src}/*", ck, table, rejected).awaitTermination()
     spark.createDataFrame([(9, "u1", [("a", 2.0)], t + dt.timedelta(microseconds=300)),
                            (10, "u1", [("b", 3.0)], t)], schema).write.parquet(f"{src}/2")
-    S.start_preference_upsert(spark, f"{src}/*", ck, table, applied, rejected).awaitTermination()
+    S.start_preference_upsert(spark, f"{src}/*", ck, table, rejected).awaitTermination()
     got = {r["qualifier"]: r["value"] for r in table.visible(10 ** 13).collect()}
     assert got == {"a": 1.0, "b": 3.0}

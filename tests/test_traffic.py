@@ -103,11 +103,23 @@ def test_ingest_rerun_replaces(spark, sf_dir, tmp_path):
     out = str(tmp_path / "ingest")
     first = TJ.access_log_ingest_job(spark, sf_dir, out).count()
     second = TJ.access_log_ingest_job(spark, sf_dir, out).count()
-    rejected = spark.read.parquet(f"{out}/rejected").count()
+    rejected = TJ.read_ingested_log(spark, out).where("fields IS NOT NULL").count()
     total = spark.read.parquet(f"{sf_dir}/access_log.parquet").count()
     assert first == second and first + rejected == total
 
 
+def test_ingest_of_a_corrected_hour_drops_its_rejected_lines(spark, tmp_path):
+    out = str(tmp_path / "ingest")
+    # Made-up log lines: the second delivery of the hour has no bad line any more.
+    for n, lines in enumerate((["t\t1.1.1.1\tu1", "t\t1.1.1.2"], ["t\t1.1.1.1\tu1", "t\t1.1.1.2\tu2"])):
+        rows = [(i, "2025-06-01/07.txt", line) for i, line in enumerate(lines)]
+        spark.createDataFrame(rows, "line_id long, file_name string, line string").write.parquet(f"{tmp_path}/{n}/access_log.parquet")
+        visits = TJ.access_log_ingest_job(spark, f"{tmp_path}/{n}", out)
+        kept = rows_of(TJ.read_ingested_log(spark, out).select("line_id", "line", "fields"))
+        assert visits.count() == n + 1
+        assert kept == ([(0, None, None), (1, "t\t1.1.1.2", 2)] if n == 0 else [(0, None, None), (1, None, None)])
+
+
 def test_scan_reads_two_columns_only(spark, sf_dir):
     plan = TJ.traffic_stats_by_hour(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "line_id" not in plan.split("ReadSchema")[1].split("\n")[0]
