@@ -1,6 +1,6 @@
 """Words of Arrow text columns as flat numpy arrays: where they lie, their hashes and their windows.
 
-A task works through its rows in slices of a few megabytes of text, so memory
+A task works through its rows in slices of about a megabyte of text, so memory
 stays bounded whatever the partition holds (one text longer than a slice is a
 slice of its own).
 """
@@ -15,7 +15,7 @@ import pyarrow as pa
 import xxhash
 
 U64 = np.uint64
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

@@ -45,7 +45,7 @@ READ_DOCUMENTS = 4096
 #: at a time (each takes about a kilobyte there), and bytes of text that it encodes at a time.
 KEPT_PARTS = 300_000
 NEW_PARTS = 8192
-ENCODED_BYTES = 4 << 20
+ENCODED_BYTES = 2 << 20
 #: Marks that never join the letters before them to one piece.
 CLOSING = "!#$%&)*,-./:;=?]}"
 
