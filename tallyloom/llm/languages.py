@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.textwords import Alphabet, mixed, slices, split_words, text_bytes
+from tallyloom.llm.workers import reused
 from tallyloom.sources.tables import read_table
 
 #: Words are runs of ASCII letters and of characters beyond ASCII.
@@ -31,12 +31,11 @@ def _trigrams(texts: pa.Array) -> np.ndarray:
     data, _ = text_bytes(texts)
     padded = np.zeros(len(data) + 2, np.uint32)
     padded[1:-1] = _FOLD[data]
-    return _bucket_of()[padded[:-2] << 16 | padded[1:-1] << 8 | padded[2:]]
+    return reused("trigrams", _bucket_of)[padded[:-2] << 16 | padded[1:-1] << 8 | padded[2:]]
 
 
-@cache
 def _bucket_of() -> np.ndarray:
-    """The bucket of every three bytes (32 MB), made piece by piece when a process first asks for it."""
+    """The bucket of every three bytes (32 MB), made piece by piece."""
     found = np.empty(1 << 24, np.uint16)
     for low in range(0, len(found), 1 << 18):
         found[low : low + (1 << 18)] = mixed(np.arange(low, low + (1 << 18))) % np.uint64(BUCKETS)

@@ -20,7 +20,6 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +31,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.textwords import slices, text_bytes
 from tallyloom.session import scratch_path
+from tallyloom.llm.workers import reused
 from tallyloom.sources.tables import read_table
 
 MAGIC = b"TOKF"
@@ -232,10 +232,9 @@ def _parts(words: pa.Array) -> tuple[pa.Array, pa.Array]:
     return first, pa.Array.from_buffers(pa.string(), len(words), [None, pa.py_buffer(ends), pa.py_buffer(tails)])
 
 
-@cache
 def encoder_of(path: str, by_word: bool) -> TextEncoder:
-    """One encoder for all tasks of a worker process, with the words it knows."""
-    return TextEncoder(path, by_word)
+    """One encoder for successive tasks of a worker process, with the words it knows."""
+    return reused((path, by_word), lambda: TextEncoder(path, by_word))
 
 
 def _flat(rows: list) -> np.ndarray:

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.llm import decontamination, exactdedup, languages, mixing, neardups, sharding, substrings, tokenfiles, toxicity, urls
+from tallyloom.llm import decontamination, exactdedup, languages, mixing, neardups, sharding, substrings, tokenfiles, toxicity, urls, workers
 
 from .helpers import ODD, documents, prose
 
@@ -333,3 +333,13 @@ def test_token_files_keep_the_order_of_rows(spark, tmp_path):
     found = tokenfiles.tokenized(again, order=tokenfiles.row_order(again)).orderBy("start").collect()
     assert [r["doc_id"] for r in found] == written
     assert [r["doc_id"] for r in tokenfiles.tokenized(docs, order=tokenfiles.row_order(docs)).orderBy("start").collect()] == [r["doc_id"] for r in docs.collect()]
+
+
+def test_a_worker_keeps_only_what_it_used_last():
+    made = []
+
+    def maker(name):
+        return lambda: made.append(name) or name
+
+    assert [workers.reused(k, maker(k)) for k in ("a", "a", "b", "b", "a")] == ["a", "a", "b", "b", "a"]
+    assert made == ["a", "b", "a"] and len(workers._held) == 1
