@@ -4,33 +4,31 @@ A user's weights, divided by their length, are a direction.  Users with the
 same direction share their neighbours, so directions are compared, not users,
 and each stands for its first users in key order.
 
-For a direction ``u`` whose best neighbours so far have a cosine of ``least``
-or more, two bounds skip most others:
-
-- The angles between a label's axis and two directions differ by no more than
-  the directions themselves.  So only directions whose weight on a label of
-  ``u`` lies in a small range around that of ``u`` can be near.
-- Directions that share none of the heaviest labels of ``u`` have a cosine of
-  at most the length of what is left of ``u``.  So labels are looked up from the
-  heaviest on, only as long as that length is ``least`` or more.
-
-Where directions lie close together, ``least`` is close to 1, and the ranges
-shrink as directions grow in number.
+Directions with the same heaviest labels lie in the same blocks.  Every block
+meets every other one within a task, which keeps only the best neighbours of
+each direction: pairs are neither shuffled nor stored.  A direction skips a
+block if even the largest weights on each label there would give a cosine
+below those of the neighbours that it has already.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.session import stored
 
-#: Directions in one range of a label's weight, on average over the most frequent label.
-IN_RANGE = 64
-#: Neighbours in key order that give a first bound, on each side.
-AROUND = 8
+#: Directions in a block; a power of two.
+BLOCK = 4096
+#: Blocks that one task compares a block with.
+BLOCKS_PER_TASK = 64
+#: Directions of a block that are compared at once.
+ROWS = 512
 #: More than rounding can change a cosine by.
 SLACK = 1e-9
 
@@ -59,41 +57,103 @@ def directions(weights: DataFrame, keep: int) -> tuple[DataFrame, DataFrame]:
     return users.select("row_key", "id"), stored(members, "directions")
 
 
-def candidate_pairs(found: DataFrame, keep: int) -> DataFrame:
-    """``id, least, vec, other, other_vec, members``: the pairs of directions that the bounds do not rule out.
-
-    Directions with ``keep`` users of their own need no others.
-    """
-    labels = found.select(F.explode("vec.label").alias("label")).groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    ranges = max(16, (labels.agg(F.max("n")).first()[0] or 0) // IN_RANGE)
-    step = math.pi / ranges
-
-    def angle(w: Column) -> Column:
-        return F.acos(F.greatest(F.least(w, F.lit(1.0)), F.lit(-1.0)))
-
-    def range_of(a: Column) -> Column:
-        return F.floor(a / step)
-
-    heaviest = F.array_max(F.transform("vec", lambda x: F.struct(F.abs(x["w"]).alias("size"), x["label"].alias("label"), x["w"].alias("w"))))
-    beside = Window.partitionBy("top.label", range_of(angle(F.col("top.w")))).orderBy("vec.label", "vec").rowsBetween(-AROUND, AROUND)
-    cosines = F.sort_array(F.transform("near", lambda v: _dot(F.col("vec"), v)), asc=False)
-    bounded = found.withColumn("top", heaviest).withColumn("near", F.collect_list("vec").over(beside)).where(F.size("members") < keep).select(
-        "id", "vec", (F.coalesce(F.get(cosines, F.lit(keep - 1)), F.lit(-1.0)) - SLACK).alias("least")
-    )
+def _blocks(found: DataFrame, keep: int) -> DataFrame:
+    """``block, held``: the directions in blocks, each in the order of its directions' first users."""
     by_weight = F.array_sort("vec", lambda a, b: F.when(F.abs(a["w"]) > F.abs(b["w"]), -1).when(F.abs(a["w"]) < F.abs(b["w"]), 1).otherwise(0))
+    order = [F.transform(by_weight, lambda x: x["label"]), F.col("vec"), F.col("id")]
+    one = F.struct(F.col("members")[0].alias("first"), "id", (F.size("members") < keep).alias("asks"), "vec")
+    near = found.repartitionByRange(*order).sortWithinPartitions(*order).select(one.alias("one"), F.monotonically_increasing_id().alias("at"))
+    return stored(near.groupBy(F.shiftright("at", BLOCK.bit_length() - 1).alias("block")).agg(F.array_sort(F.collect_list("one")).alias("held")), "direction-blocks")
 
-    def rest(i: Column) -> Column:
-        """Length of a direction without its ``i`` heaviest labels."""
-        return F.sqrt(F.aggregate(F.slice("ordered", i + 1, F.size("ordered")), F.lit(0.0), lambda sum_, x: sum_ + x["w"] * x["w"]))
 
-    asked = bounded.withColumn("ordered", by_weight).withColumn("ask", F.explode(F.filter("ordered", lambda x, i: rest(i) >= F.col("least"))))
-    at, wide = angle(F.col("ask.w")), angle(F.col("least"))
-    low, high = range_of(F.greatest(at - wide, F.lit(0.0))), range_of(F.least(at + wide, F.lit(math.pi)))
-    asked = asked.select("id", "vec", "least", F.col("ask.label").alias("label"), F.explode(F.sequence(low, high)).alias("range"))
-    held = found.select(F.col("id").alias("other"), F.col("vec").alias("other_vec"), "members", F.explode("vec").alias("on")).select(
-        "other", "other_vec", "members", F.col("on.label").alias("label"), range_of(angle(F.col("on.w"))).alias("range")
-    )
-    return asked.join(held, ["label", "range"]).drop("label", "range")
+def candidate_pairs(found: DataFrame, keep: int) -> DataFrame:
+    """``id, other, similarity``: for each direction, at least its ``keep`` nearest ones, itself included.
+
+    Only directions that share a label are near.  Equal cosines go by the
+    first user.  Directions with ``keep`` users of their own need no others.
+    """
+    blocks = _blocks(found, keep)
+    n = blocks.count() or 1
+    others = blocks.select(F.col("block").alias("other_block"), F.col("held").alias("other_held")).repartition(-(-n // BLOCKS_PER_TASK))
+    met = blocks.repartition(n).join(others.hint("shuffle_replicate_nl"))
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now = None
+        for batch in batches:
+            block, held, other_block, other_held = batch.columns
+            for i in range(batch.num_rows):
+                if block[i] != now:
+                    now, own = block[i], _Directions(held.slice(i, 1))
+                    best = np.full((len(own.ids), keep), -np.inf)
+                    for at, _, cosine, place in own.nearest(own, best[:, 0], keep):
+                        best[at, place] = cosine
+                    best.sort(axis=1)
+                same = other_block[i] == now
+                other = own if same else _Directions(other_held.slice(i, 1))
+                for at, to, cosine, place in own.nearest(other, best[:, 0].copy(), keep):
+                    if not same:
+                        rows, row = np.unique(at, return_inverse=True)
+                        more = np.full((len(rows), keep), -np.inf)
+                        more[row, place] = cosine
+                        best[rows] = np.sort(np.hstack([best[rows], more]), axis=1)[:, -keep:]
+                    yield pa.RecordBatch.from_arrays([pa.array(own.ids[at]), pa.array(other.ids[to]), pa.array(cosine)], ["id", "other", "similarity"])
+
+    return met.mapInArrow(nearest, "id long, other long, similarity double")
+
+
+class _Directions:
+    """The directions of one block: their ids, and the direction, label and weight of each entry."""
+
+    def __init__(self, held: pa.ListArray):
+        _, ids, asks, vecs = held.flatten().flatten()
+        self.ids, self.asks = ids.to_numpy(), asks.to_numpy(zero_copy_only=False)
+        self.at = np.repeat(np.arange(len(ids)), pc.list_value_length(vecs).to_numpy())
+        self.label, w = vecs.flatten().flatten()
+        self.w = w.to_numpy()
+
+    def nearest(self, other: _Directions, least: np.ndarray, keep: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Positions here and in ``other``, cosine and place of the up to ``keep`` nearest with a cosine of ``least`` or more."""
+        labels = pc.unique(self.label)
+        labels = labels.take(pc.sort_indices(labels))
+        mine = pc.index_in(self.label, labels).to_numpy()
+        theirs = pc.fill_null(pc.index_in(other.label, labels), len(labels)).to_numpy()
+        high, low = np.zeros(len(labels) + 1), np.zeros(len(labels) + 1)
+        np.maximum.at(high, theirs, other.w)
+        np.minimum.at(low, theirs, other.w)
+        most = np.bincount(self.at, np.maximum(self.w * high[mine], self.w * low[mine]), len(self.ids))
+        asking = np.flatnonzero(self.asks & (most >= least - SLACK))
+        order = np.argsort(theirs, kind="stable")
+        ends = np.searchsorted(theirs[order], np.arange(len(labels) + 1))
+        for start in range(0, len(asking), ROWS):
+            rows = asking[start : start + ROWS]
+            row_of = np.full(len(self.ids), -1)
+            row_of[rows] = np.arange(len(rows))
+            entries = np.flatnonzero(row_of[self.at] >= 0)
+            entries = entries[np.argsort(mine[entries], kind="stable")]
+            starts = np.searchsorted(mine[entries], np.arange(len(labels) + 1))
+            # Label by label, so that each sum has the order of the labels; what shares none stays at minus infinity.
+            cosines = np.full((len(rows), len(other.ids)), -np.inf)
+            for k in range(len(labels)):
+                a, b = entries[starts[k] : starts[k + 1]], order[ends[k] : ends[k + 1]]
+                if len(a) and len(b):
+                    cell = np.ix_(row_of[self.at[a]], other.at[b])
+                    so_far = cosines[cell]
+                    so_far[so_far == -np.inf] = 0.0
+                    cosines[cell] = so_far + np.outer(self.w[a], other.w[b])
+            some = np.flatnonzero(cosines.max(axis=1) >= np.maximum(least[rows], -2.0))
+            if not len(some):
+                continue
+            rows, cosines = rows[some], cosines[some]
+            last = np.maximum(least[rows], -2.0)
+            if cosines.shape[1] > keep:
+                last = np.maximum(last, np.partition(cosines, -keep, axis=1)[:, -keep])
+            at, to = np.nonzero(cosines >= last[:, None])
+            cosine = cosines[at, to]
+            by_place = np.lexsort((to, -cosine, at))
+            at, to, cosine = at[by_place], to[by_place], cosine[by_place]
+            place = np.arange(len(at)) - np.searchsorted(at, at)
+            kept = place < keep
+            yield rows[at[kept]], to[kept], cosine[kept], place[kept]
 
 
 def most_similar(weights: DataFrame, k: int = 5) -> DataFrame:
@@ -105,8 +165,7 @@ def most_similar(weights: DataFrame, k: int = 5) -> DataFrame:
     """
     keep = k + 1  # a user may stand among the first of its own direction
     users, found = directions(weights, keep)
-    pairs = candidate_pairs(found, keep).withColumn("similarity", _dot(F.col("vec"), F.col("other_vec"))).where("similarity >= least")
-    near = pairs.select("id", "other", "members", "similarity").dropDuplicates(["id", "other"])
+    near = candidate_pairs(found, keep).join(found.select(F.col("id").alias("other"), "members"), "other").select("id", "other", "members", "similarity")
     alone = found.where(F.size("members") >= keep).select("id", F.col("id").alias("other"), "members", _dot(F.col("vec"), F.col("vec")).alias("similarity"))
     each = near.unionByName(alone).select("id", "similarity", F.explode("members").alias("other"))
     best = Window.partitionBy("id").orderBy(F.desc("similarity"), "other")

@@ -67,3 +67,17 @@ def test_most_pairs_are_skipped(spark):
         _, found = S.directions(spark.createDataFrame(rows, "row_key string, label string, weight double"), 6)
         compared.append(S.candidate_pairs(found, 6).count())
     assert compared[1] < 4.5 * compared[0] and compared[1] < 0.03 * 9000**2
+
+
+@pytest.mark.parametrize("block", [16, 4096])
+def test_only_the_nearest_leave_a_task(spark, monkeypatch, block):
+    """Pairs are neither shuffled nor stored, and blocks of any size give the same neighbours."""
+    monkeypatch.setattr(S, "BLOCK", block)
+    monkeypatch.setattr(S, "BLOCKS_PER_TASK", 3)
+    pick = random.Random(10)
+    rows = [(f"u{i:03d}", label, pick.uniform(-2, 10)) for i in range(300) for label in pick.sample("abcdefgh", 1 + i % 4)]
+    df = spark.createDataFrame(rows, "row_key string, label string, weight double")
+    assert {tuple(r) for r in S.most_similar(df).collect()} == brute(rows)
+    _, found = S.directions(df, 6)
+    if block > 300:
+        assert S.candidate_pairs(found, 6).count() <= 6 * found.count()
