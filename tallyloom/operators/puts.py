@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.sources.tables import epoch_micros, epoch_millis
+from tallyloom.sources.tables import epoch_millis
 
 FAVOR = "favor"
 
@@ -90,22 +90,28 @@ def preferences_to_cells(puts: DataFrame, family: str = FAVOR) -> DataFrame:
     return puts_to_cells(puts, family).drop("written_at")
 
 
-# Write numbers of streamed puts: base + (microsecond within the millisecond
-# << PUT_ID_BITS) + put_id, so that two puts of one cell in the same
-# millisecond order by written_at, then put_id, whichever batch they came in.
-PUT_ID_BITS = 40
-STREAM_SEQ_RANGE = 1000 << PUT_ID_BITS
+def written_or_rejected(puts: DataFrame, family: str = FAVOR) -> DataFrame:
+    """What a stream of puts has written so far: one row per cell version or rejected put.
 
-
-def put_order_offset(puts: DataFrame) -> Column:
-    """Offset of a put's cells inside a stream's write-number range; fails
-    for a put_id outside ``[0, 2^40)``."""
-    micros = epoch_micros(puts, "written_at")
-    pid = F.col("put_id")
-    ok = (pid >= 0) & (pid < F.lit(1 << PUT_ID_BITS))
-    return F.when(
-        ok, F.shiftleft(F.pmod(micros, F.lit(1000)), PUT_ID_BITS) + pid
-    ).otherwise(F.raise_error(F.concat(F.lit("put_id out of range: "), pid.cast("string"))).cast("bigint"))
+    ``row_key, family, qualifier, ts, value`` is the later write of a cell's
+    millisecond (later ``written_at``, then larger ``put_id``), whichever
+    batch it came in.  A rejected put has its ``reason``, its ``put_id`` and
+    its uid as ``row_key``.  ``puts`` holds each ``put_id`` once.
+    """
+    reason = reject_reason()
+    none = F.lit(None)
+    rejected = F.array(F.struct(none.cast("string").alias("label"), none.cast("int").alias("neg_pos"), none.cast("double").alias("weight")))
+    rows = puts.withColumn("reason", reason).select(
+        F.col("uid").alias("row_key"),
+        F.when(F.col("reason").isNull(), epoch_millis(puts, "written_at")).alias("ts"),
+        F.when(F.col("reason").isNotNull(), F.col("put_id")).alias("rejected_id"),
+        "reason", "put_id", "written_at",
+        F.inline(F.when(F.col("reason").isNull(), _last_per_label(F.col("favors"))).otherwise(rejected)),
+    )
+    last = rows.groupBy("row_key", F.col("label").alias("qualifier"), "ts", F.col("rejected_id").alias("put_id"), "reason").agg(
+        F.max(F.struct("written_at", "put_id", F.col("weight").alias("value"))).alias("last")
+    )
+    return last.select("row_key", F.lit(family).alias("family"), "qualifier", "ts", "last.value", "put_id", "reason")
 
 
 def collapse_write_batch(cells: DataFrame) -> DataFrame:

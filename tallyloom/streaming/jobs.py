@@ -26,6 +26,8 @@ PUT_SCHEMA = (
     "put_id BIGINT, uid STRING, favors ARRAY<STRUCT<label: STRING, weight: DOUBLE>>, "
     "written_at TIMESTAMP_NTZ"
 )
+#: Write numbers reserved for a stream of puts; one batch a millisecond would take 34 years.
+MOST_BATCHES = 1 << 40
 
 
 def _source(spark: SparkSession, source_dir: str, schema: str, max_files: int | None) -> DataFrame:
@@ -178,29 +180,30 @@ def start_preference_upsert(
     """Apply each put to ``table`` once.
 
     The stream's state holds the put ids seen so far, so that a put id that
-    comes again, in the same batch or after a restart, writes nothing, and a
-    batch looks up only its own ids.  A replayed batch appends the same cells
-    again, which leaves every read unchanged (equal ts and value).
-
-    The stream's cells take write numbers from one range reserved on the
-    first start (``stream_id`` names it), ordered by written_at within its
-    millisecond and then put_id: two puts of one cell with equal ts resolve
-    the same way whichever batch each arrived in.
+    comes again, in the same batch or after a restart, writes nothing.  It
+    also holds the last write of each cell and millisecond, by written_at and
+    then put_id: two puts of one cell with equal ts resolve the same way
+    whichever batch each arrived in, and put ids can be any numbers.
+
+    Each batch takes its own write number from a range reserved on the first
+    start (``stream_id`` names it), so a replayed batch appends the same cells
+    again, which leaves every read unchanged.
     """
     puts = P.distinct_puts(_source(spark, source_dir, PUT_SCHEMA, max_files))
-    base = table.stream_base(stream_id, P.STREAM_SEQ_RANGE)
+    base = table.stream_base(stream_id, MOST_BATCHES)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.persist()
         try:
-            P.rejected_puts(fresh).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+            rejected = fresh.where("reason IS NOT NULL").select("put_id", F.col("row_key").alias("uid"), "reason")
+            rejected.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
                 "partitionOverwriteMode", "dynamic"
             ).partitionBy("batch_id").parquet(rejected_dir)
-            table.append_numbered(P.puts_to_cells(fresh).withColumn("seq", F.lit(base) + P.put_order_offset(fresh)))
+            table.append_numbered(fresh.where("reason IS NULL").withColumn("seq", F.lit(base + batch_id).cast("bigint")))
         finally:
             fresh.unpersist()
 
-    return _start(puts, "append", sink, checkpoint_dir, available_now, "preference_upsert")
+    return _start(P.written_or_rejected(puts), "update", sink, checkpoint_dir, available_now, "preference_upsert")
 
 
 def visible_after_stream(table: WideTable, as_of: int) -> DataFrame:

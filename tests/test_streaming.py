@@ -65,3 +65,23 @@ def test_streamed_puts_order_ties_across_batches(spark, tmp_path):
     S.start_preference_upsert(spark, f"{src}/*", ck, table, rejected).awaitTermination()
     got = {r["qualifier"]: r["value"] for r in table.visible(10 ** 13).collect()}
     assert got == {"a": 1.0, "b": 3.0}
+
+
+def test_streamed_puts_take_any_put_id(spark, tmp_path):
+    import datetime as dt
+
+    from tallyloom.plans.common import scratch_database
+    from tallyloom.sources.tables import FamilyPolicy
+    from tallyloom.sources.widetable import WideTable
+
+    table = WideTable.create(spark, f"{scratch_database(spark, 'stream_ids')}.prefs", {"favor": FamilyPolicy("favor", None, 1)})
+    schema = "put_id bigint, uid string, favors array<struct<label:string,weight:double>>, written_at timestamp_ntz"
+    t = dt.datetime(2025, 6, 1, 12, 0, 0)
+    src, ck, rejected = (str(tmp_path / name) for name in ("src", "ck", "rejected"))
+    # Made-up puts of one moment: the largest id wins, though it comes first.
+    batches = [[(2**62, "u1", [("a", 1.0)], t), (-5, "u2", [("b", 2.0)], t)], [(2**41, "u1", [("a", 3.0)], t), (-(2**63), None, [], t)]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).write.parquet(f"{src}/{i}")
+        S.start_preference_upsert(spark, f"{src}/*", ck, table, rejected).awaitTermination()
+    assert {(r["row_key"], r["qualifier"], r["value"]) for r in table.visible(10**13).collect()} == {("u1", "a", 1.0), ("u2", "b", 2.0)}
+    assert [(r["put_id"], r["uid"], r["reason"]) for r in spark.read.parquet(rejected).collect()] == [(-(2**63), None, "null_uid")]
