@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.session import checkpoint_root, short_lived_shuffles
+from tallyloom.session import checkpoint_root, short_lived_shuffles, small_join_parts
 
 #: Bounds what one task holds: two values and two numbers for each link.
 LINKS_PER_TASK = 1_000_000
@@ -45,7 +45,7 @@ def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> D
     lost executor costs one round at most.
     """
     checkpoint_root(links.sparkSession)
-    with short_lived_shuffles(links.sparkSession):
+    with short_lived_shuffles(links.sparkSession), small_join_parts(links.sparkSession):
         now = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a IS NOT NULL").checkpoint()
         while True:
             tasks = -(-now.count() // links_per_task) or 1

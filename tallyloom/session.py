@@ -49,6 +49,25 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+@contextmanager
+def small_join_parts(spark: SparkSession) -> Iterator[None]:
+    """Joins run inside split what one key brings to a task from 64 MB on.
+
+    Spark's own limit of 256 MB counts compressed bytes: links of one node
+    repeat it and take little, so that a task would sort well over ten million
+    of them.  A limit that the session sets itself stays.
+    """
+    name = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, "64m")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once as Parquet below the checkpoint root and read back.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from tallyloom.operators import graph
 from tallyloom.operators.graph import component_roots, connected_components, visit_edges
 from tallyloom.plans import traffic_jobs as TJ
 
@@ -76,3 +77,12 @@ def test_links_over_many_tasks(spark):
         found = component_roots(frame, links_per_task=size).collect()
         assert len(found) == len(smallest) and {r["node"]: r["root"] for r in found} == smallest
     assert component_roots(frame.limit(0)).count() == 0
+
+
+def test_joins_split_the_links_of_one_node_early(spark, monkeypatch):
+    name = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+    before, seen, step = spark.conf.get(name), [], graph._star_step
+    monkeypatch.setattr(graph, "_star_step", lambda links: seen.append(spark.conf.get(name)) or step(links))
+    found = component_roots(spark.range(1, 200).selectExpr("id AS a", "0L AS b"), links_per_task=50).collect()
+    assert len(found) == 200 and {r["root"] for r in found} == {0}
+    assert set(seen) == {"64m"} and spark.conf.get(name) == before
