@@ -43,10 +43,12 @@ def hour_of(file_name="file_name") -> Column:
 
 def is_visit(line="line") -> Column:
     """True when a line has at least three fields: two tabs remain once the
-    trailing tabs are trimmed.  A plain ``LIKE`` needs no array, and keeping
-    the split out of the filter stops Catalyst from computing it twice."""
-    c = F.col(line) if isinstance(line, str) else line
-    return F.rtrim(c, F.lit("\t")).like("%\t%\t%")
+    trailing tabs are trimmed, so something is cut at the second one.  This
+    needs no array and no pattern (``LIKE`` goes back over the line for each
+    tab), and keeping the split out of the filter stops Catalyst from
+    computing it twice."""
+    c = F.rtrim(F.col(line) if isinstance(line, str) else line, F.lit("\t"))
+    return F.substring_index(c, "\t", 2) != c
 
 
 def parse_access_log(log: DataFrame, keep: Iterable[str] = ("line_id", "file_name")) -> DataFrame:

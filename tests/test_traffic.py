@@ -183,3 +183,14 @@ def test_sketch_rollup_within_bounds(spark, sf_dir):
         e = exact[r["day"]]
         assert r["pv"] == e["pv"]
         assert abs(r["ip"] - e["ip"]) <= 0.05 * e["ip"] and abs(r["uv"] - e["uv"]) <= 0.05 * e["uv"]
+
+
+def test_visits_are_told_without_a_pattern(spark):
+    """Three fields make a visit, wherever tabs, line ends and empty fields stand; no pattern runs over a line."""
+    # Made-up lines for the test.
+    lines = ["a\tb\tc", "a\tb\t", "a\tb", "\t\tc", "\t\t\t", "", None, "a\n\tb\n\tc\n", "a\tb\t\t\td\t", "a\t\t", "游\t戏\tx"]
+    frame = spark.createDataFrame([(line,) for line in lines], "line string").select("line", T.is_visit().alias("ok"))
+    want = [line and len(line.rstrip("\t").split("\t")) >= 3 for line in lines]
+    assert [r["ok"] for r in frame.collect()] == [None if line is None else bool(ok) for line, ok in zip(lines, want)]
+    plan = frame._jdf.queryExecution().optimizedPlan().toString()
+    assert "LIKE" not in plan.upper()
