@@ -121,11 +121,17 @@ def grouped_figures(rows: DataFrame, keys: list[str]) -> DataFrame:
     """``keys, pv, ip, uv`` from rows holding ``keys``, ``ok`` (is a visit),
     ``ip`` and ``uid``.
 
-    Two-level and without distinct aggregates: each visit becomes an address
-    row and a visitor row, counted per ``(keys, kind, value)`` (map-side
-    partial counts fold hot values), then each group's figures are plain
-    counts.  A row with ``ok`` false only makes its group exist, with zeros.
+    Two-level and without distinct aggregates: values are counted first
+    (:func:`value_counts`), then each group's figures are plain counts.  A row
+    with ``ok`` false only makes its group exist, with zeros.
     """
+    return figures_of_counts(value_counts(rows, keys), keys)
+
+
+def value_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, is_ip, value, n``: each visit becomes an address row and a
+    visitor row, counted per value (map-side partial counts fold hot values);
+    ``is_ip`` is null for rows that are no visits."""
     pair = F.when(
         F.col("ok"),
         F.array(
@@ -135,9 +141,11 @@ def grouped_figures(rows: DataFrame, keys: list[str]) -> DataFrame:
     ).otherwise(
         F.array(F.struct(F.lit(None).cast("boolean").alias("is_ip"), F.lit(None).cast("string").alias("value")))
     )
-    per_value = rows.select(*keys, F.inline(pair)).groupBy(*keys, "is_ip", "value").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    return rows.select(*keys, F.inline(pair)).groupBy(*keys, "is_ip", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def figures_of_counts(per_value: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, pv, ip, uv`` from :func:`value_counts`, one row per value."""
     return per_value.groupBy(*keys).agg(
         F.coalesce(F.sum(F.when(F.col("is_ip"), F.col("n"))), F.lit(0)).cast("bigint").alias("pv"),
         F.count(F.when(F.col("is_ip"), F.lit(1))).alias("ip"),

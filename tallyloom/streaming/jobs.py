@@ -28,6 +28,8 @@ PUT_SCHEMA = (
 )
 #: Write numbers reserved for a stream of puts; one batch a millisecond would take 34 years.
 MOST_BATCHES = 1 << 40
+#: Distinct addresses and visitors that one task counts at a time.
+VALUES_A_TASK = 1_000_000
 
 
 def _source(spark: SparkSession, source_dir: str, schema: str, max_files: int | None) -> DataFrame:
@@ -59,31 +61,41 @@ def start_file_traffic(
 ) -> StreamingQuery:
     """Keep ``day, hour, pv, ip, uv`` per log file current.
 
-    Distinct addresses and visitors come from streaming deduplication of
-    ``(file, kind, value)`` followed by a count, so state holds each distinct
-    pair once.  Changed files are upserted into ``output_dir``, partitioned by
-    day and hour (one row per partition).
+    The distinct addresses and visitors of each batch are kept, with their
+    counts, as Parquet files in the ``values`` folder of ``checkpoint_dir``;
+    the figures of the files that a batch touches are then counted from there.
+    So memory holds no value between batches, and within one a task takes about
+    ``VALUES_A_TASK`` of them, however many there are.  A replayed batch
+    overwrites its own values.  Changed files are upserted into ``output_dir``,
+    partitioned by day and hour (one row per partition).
     """
     lines = _source(spark, source_dir, LINE_SCHEMA, max_files)
-    visits = T.parse_access_log(lines, ("file_name",))
-    views = visits.select("file_name", F.lit("pv").alias("kind"), F.lit(None).cast("string").alias("value"))
-    firsts = visits.select(
-        "file_name",
-        F.inline(F.array(
-            F.struct(F.lit("ip").alias("kind"), F.col("ip").alias("value")),
-            F.struct(F.lit("uv").alias("kind"), F.col("uid").alias("value")),
-        )),
-    ).dropDuplicates(["file_name", "kind", "value"])
-    # A file whose lines are all rejected still gets a row of zeros.
-    empty = lines.select("file_name", F.lit("line").alias("kind"), F.lit(None).cast("string").alias("value"))
-    per_file = views.unionByName(firsts).unionByName(empty).groupBy("file_name").agg(
-        F.count(F.when(F.col("kind") == "pv", 1)).alias("pv"),
-        F.count(F.when(F.col("kind") == "ip", 1)).alias("ip"),
-        F.count(F.when(F.col("kind") == "uv", 1)).alias("uv"),
-    )
-    out = per_file.select(T.day_of().alias("day"), T.hour_of().alias("hour"), "pv", "ip", "uv")
-    return _start(out, "update", partition_upsert(output_dir, ["day", "hour"]), checkpoint_dir,
-                  available_now, "file_traffic")
+    values = f"{checkpoint_dir}/values"
+    keep, upsert = versioned_upsert(values), partition_upsert(output_dir, ["day", "hour"])
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        own = batch.sparkSession  # the stream's own copy of the session
+        own.conf.set("spark.sql.shuffle.partitions", str(_parts(own, 2 * batch.count())))
+        keep(T.value_counts(T.visit_rows(batch, ["file_name"]), ["file_name"]), batch_id)
+        kept = own.read.schema("file_name STRING, is_ip BOOLEAN, value STRING, n BIGINT, batch_id BIGINT").parquet(values)
+        changed = kept.where(F.col("batch_id") == batch_id).select(F.col("file_name").alias("name")).distinct()
+        # The range lets Parquet skip the values of other times.
+        first, last = changed.agg(F.min("name"), F.max("name")).first()
+        name = F.col("file_name")
+        near = kept.where((F.col("batch_id") <= batch_id) & (name.between(first, last) | name.isNull()))
+        touched = near.join(F.broadcast(changed), name.eqNullSafe(F.col("name")), "left_semi")
+        # A batch holds a value once, so there is nothing to fold before the shuffle.
+        keys = ["file_name", "is_ip", "value"]
+        per_value = touched.repartition(_parts(own, near.count()), *keys).groupBy(*keys).agg(F.sum("n").alias("n"))
+        figures = T.figures_of_counts(per_value, ["file_name"])
+        upsert(figures.select(T.day_of().alias("day"), T.hour_of().alias("hour"), "pv", "ip", "uv"), batch_id)
+
+    return _start(lines, "append", sink, checkpoint_dir, available_now, "file_traffic")
+
+
+def _parts(session: SparkSession, values: int) -> int:
+    """Tasks for ``values``, about ``VALUES_A_TASK`` each."""
+    return max(session.sparkContext.defaultParallelism, -(-values // VALUES_A_TASK))
 
 
 def read_file_traffic(spark: SparkSession, output_dir: str) -> DataFrame:

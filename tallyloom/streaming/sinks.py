@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 def partition_upsert(path: str, partition_cols: Sequence[str]) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        # One writer per output partition; AQE merges the small ones.
+        # One writer per output partition.  The number is given, or AQE would
+        # let a single task write the files of many small partitions.
         (
-            batch.hint("rebalance", *partition_cols)
+            batch.repartition(batch.sparkSession.sparkContext.defaultParallelism, *partition_cols)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_cols)

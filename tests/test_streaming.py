@@ -44,6 +44,28 @@ def test_file_traffic_survives_restart(spark, tmp_path):
     assert ("2025-06-01", "07", 4, 2, 2) in rows_of(batch)
 
 
+def test_file_traffic_holds_no_values_in_memory(spark, tmp_path, monkeypatch):
+    """Seen addresses and visitors lie in files, and a batch done twice counts once."""
+    monkeypatch.setattr(S, "VALUES_A_TASK", 2)
+    src, ck, out = (str(tmp_path / name) for name in ("src", "ck", "out"))
+    # Made-up log lines for the test.
+    batches = [[(10 * i + j, f"2025-06-0{1 + j % 2}/0{j % 3}.txt", f"t\t{j % 4}.{i}.1.1\tu{j % 5}") for j in range(10)] for i in range(3)]
+    batches[1] += [(90, None, "t\t1.1.1.1\tu1"), (91, "2025-07-01/00.txt", "bad line")]
+    for i, rows in enumerate(batches):
+        _write(spark, rows, f"{src}/{i}")
+        query = S.start_file_traffic(spark, f"{src}/*", ck, out)
+        query.awaitTermination()
+        assert query.lastProgress["numInputRows"] > 0 and not query.lastProgress["stateOperators"]
+    batch = rows_of(T.traffic_stats_by_file(spark.createDataFrame(sum(batches, []), SCHEMA)))
+    assert rows_of(S.read_file_traffic(spark, out)) == batch
+    # As if the job had stopped after the last batch was written, before it was marked as done.
+    for mark in (tmp_path / "ck" / "commits").glob("*2*"):
+        mark.unlink()
+    S.start_file_traffic(spark, f"{src}/*", ck, out).awaitTermination()
+    assert (tmp_path / "ck" / "commits" / "2").exists()
+    assert rows_of(S.read_file_traffic(spark, out)) == batch
+
+
 def test_streamed_puts_order_ties_across_batches(spark, tmp_path):
     import datetime as dt
 
